@@ -152,3 +152,128 @@ SELECT contact_id, CAST(time_to AS DATE) AS day,
        max(CASE WHEN contact_state_id IN (110, 111, 112, 113, 114, 115, 121) THEN time_to END) AS closed
 FROM d GROUP BY 1, 2
 """
+
+
+# --- Linking dialer attempts to call legs -----------------------------------
+
+def _legs_starting_in(legs: DataFrame, begin: datetime, end: datetime) -> DataFrame:
+    """Legs whose start (end - duration) lies in [begin, end).
+
+    The start is derived, so it cannot reach the Parquet scan; the extra
+    ``date_time >= begin OR duration < 0`` is implied by it and can, which
+    lets the scan skip row groups that ended before the period.
+    """
+    from callgrid.operators.legs import leg_start
+    start = leg_start()
+    pushable = (F.col("date_time") >= ts_lit(begin)) | (F.col("duration") < 0)
+    return legs.where(pushable & (start >= ts_lit(begin)) & (start < ts_lit(end)))
+
+
+def link_attempts_to_legs(spark: SparkSession, data_dir: str,
+                          begin: datetime | str = REPORT_BEGIN, end: datetime | str = REPORT_END) -> DataFrame:
+    """Every dialer log row with the legs it produced, linked across the two clocks."""
+    from callgrid.operators.linking import link_attempts_to_legs as link
+    cat = Catalog(spark, data_dir)
+    legs = cat.call_legs.where((F.col("date_time") >= ts_lit(parse_ts(begin)))
+                               & (F.col("date_time") < ts_lit(parse_ts(end))))
+    linked = link(cat.dial_log, legs, cat.agents)
+    return linked.select("contact_log_id", "recovery_key", "router_call_key_day", "router_call_key", "anchor")
+
+
+_LINK_SQL_PARTS = r"""
+k AS (SELECT l.*, a.anchor, ag.peripheral_number,
+        coalesce(TRY_CAST(nullif(regexp_extract(l.variable4, '^\s*([+-]?[0-9]+)\s*$', 1), '') AS BIGINT), 0) AS leg_contact,
+        right(l.ani, 10) AS p10
+      FROM l JOIN a ON a.router_call_key_day = l.router_call_key_day AND a.router_call_key = l.router_call_key
+      JOIN agents ag ON ag.agent_id = l.agent_id),
+d AS (SELECT DISTINCT * FROM dial_log),
+x AS (SELECT d.*, k.recovery_key, k.router_call_key_day, k.router_call_key, k.anchor, k.talk_time
+      FROM d LEFT JOIN k ON k.peripheral_number = d.agent_peripheral AND k.leg_contact = d.contact_id
+        AND k.p10 = right(d.phone_number, 10)
+        AND d.client_dial_end - INTERVAL 2 SECOND <= k.anchor AND k.anchor < d.agent_distributed + INTERVAL 2 SECOND)
+"""
+
+LINK_ATTEMPTS_TO_LEGS_SQL = r"""
+WITH l AS (SELECT DISTINCT * FROM call_legs
+           WHERE date_time >= TIMESTAMP '2025-03-01' AND date_time < TIMESTAMP '2025-04-01'),
+a AS (SELECT router_call_key_day, router_call_key, min(date_time - to_seconds(duration)) AS anchor
+      FROM l GROUP BY 1, 2),
+""" + _LINK_SQL_PARTS + """
+SELECT contact_log_id, recovery_key, router_call_key_day, router_call_key, anchor FROM x
+"""
+
+
+def campaign_call_duration(spark: SparkSession, data_dir: str,
+                           begin: datetime | str = REPORT_BEGIN, end: datetime | str = REPORT_END) -> DataFrame:
+    """Talk minutes of linked dialer calls by macro-region, branch and client type."""
+    from callgrid.operators.linking import link_attempts_to_legs as link
+    cat = Catalog(spark, data_dir)
+    legs = _legs_starting_in(cat.call_legs, parse_ts(begin), parse_ts(end))
+    linked = link(cat.dial_log, legs, cat.agents, leg_cols=["talk_time"]).where(F.col("leg_talk_time") > 0)
+    contacts = cat.contacts.select(F.col("contact_id").alias("_c"), F.col("first_name").alias("macro_region"),
+                                   F.col("middle_name").alias("branch"))
+    names = dialer.campaign_names(cat.name_lookup).withColumnRenamed("campaign_id", "_cmp")
+    rows = (linked.join(contacts, linked["contact_id"] == contacts["_c"], "left")
+            .join(names, linked["campaign_id"] == names["_cmp"], "left")
+            .select("macro_region", "branch", client_type("campaign_name").alias("client_type"),
+                    "leg_talk_time"))
+    agg = rows.groupBy("macro_region", "branch", "client_type").agg(
+        F.count(F.lit(1)).alias("calls"), F.sum("leg_talk_time").alias("_talk"))
+    minutes = F.round(F.col("_talk").cast("decimal(38,0)") / F.lit(60), 2).cast("decimal(38,2)")
+    return agg.select("macro_region", "branch", "client_type", "calls", minutes.alias("talk_minutes"))
+
+
+CAMPAIGN_CALL_DURATION_SQL = r"""
+WITH l AS (SELECT DISTINCT * FROM call_legs
+           WHERE date_time - to_seconds(duration) >= TIMESTAMP '2025-03-01'
+             AND date_time - to_seconds(duration) < TIMESTAMP '2025-04-01'),
+a AS (SELECT router_call_key_day, router_call_key, min(date_time - to_seconds(duration)) AS anchor
+      FROM l GROUP BY 1, 2),
+""" + _LINK_SQL_PARTS + """
+SELECT c.first_name AS macro_region, c.middle_name AS branch,
+  CASE WHEN upper(n.name) LIKE '%MIX%' OR upper(n.name) LIKE '%B2C%' THEN 'ФЛ'
+       WHEN upper(n.name) LIKE '%B2B%' OR upper(n.name) LIKE '%В2В%' THEN 'ЮЛ' ELSE '' END AS client_type,
+  count(*) AS calls, CAST(round(sum(x.talk_time) / 60.0, 2) AS DECIMAL(38, 2)) AS talk_minutes
+FROM x LEFT JOIN contacts c ON c.contact_id = x.contact_id
+LEFT JOIN name_lookup n ON n.kind = 'campaign' AND n.code = x.campaign_id
+WHERE x.talk_time > 0
+GROUP BY 1, 2, 3
+"""
+
+
+def outbound_campaign_calls(spark: SparkSession, data_dir: str,
+                            begin: datetime | str = REPORT_BEGIN, end: datetime | str = REPORT_END) -> DataFrame:
+    """Each dialer log row with its longest exactly matched leg and derived end time."""
+    from callgrid.functions.columns import add_seconds
+    from callgrid.operators.linking import link_attempts_exact, longest_leg
+    cat = Catalog(spark, data_dir)
+    log = cat.dial_log.where((F.col("time_from") >= ts_lit(parse_ts(begin)))
+                             & (F.col("time_from") < ts_lit(parse_ts(end))))
+    named = cat.contacts.where(F.col("last_name").isNotNull() & F.col("middle_name").isNotNull()) \
+        .select(F.col("contact_id").alias("_c"))
+    log = log.join(named, log["contact_id"] == named["_c"], "left_semi")
+    linked = link_attempts_exact(log, cat.call_legs, ["recovery_key", "duration"])
+    best = longest_leg(linked, "contact_log_id", "leg_duration")
+    names = dialer.campaign_names(cat.name_lookup).withColumnRenamed("campaign_id", "_cmp")
+    out = best.join(names, best["campaign_id"] == names["_cmp"], "left")
+    return out.select("contact_log_id", F.col("leg_recovery_key").alias("recovery_key"), "contact_id",
+                      "campaign_name", "phone_number", "phone_result_id",
+                      F.col("leg_duration"), add_seconds("time_to", F.col("leg_duration")).alias("end_ts"))
+
+
+OUTBOUND_CAMPAIGN_CALLS_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM dial_log
+           WHERE time_from >= TIMESTAMP '2025-03-01' AND time_from < TIMESTAMP '2025-04-01'
+             AND contact_id IN (SELECT contact_id FROM contacts WHERE last_name IS NOT NULL AND middle_name IS NOT NULL)),
+l AS (SELECT DISTINCT * FROM call_legs),
+k AS (SELECT recovery_key, duration, ani,
+        coalesce(TRY_CAST(nullif(regexp_extract(variable4, '^\s*([+-]?[0-9]+)\s*$', 1), '') AS BIGINT), 0) AS leg_contact
+      FROM l),
+x AS (SELECT d.*, k.recovery_key, k.duration AS leg_duration,
+        max(k.duration) OVER (PARTITION BY d.contact_log_id) AS top
+      FROM d LEFT JOIN k ON k.leg_contact = d.contact_id AND k.ani = d.phone_number)
+SELECT x.contact_log_id, x.recovery_key, x.contact_id, n.name AS campaign_name, x.phone_number,
+  x.phone_result_id, x.leg_duration, x.time_to + to_seconds(x.leg_duration) AS end_ts
+FROM x LEFT JOIN name_lookup n ON n.kind = 'campaign' AND n.code = x.campaign_id
+WHERE x.top IS NULL OR x.leg_duration = x.top
+"""

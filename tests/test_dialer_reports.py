@@ -43,3 +43,23 @@ def test_client_type_rules(spark):
     df = spark.createDataFrame([(n,) for n in names], "name string")
     got = [r[0] for r in df.select(client_type("name")).collect()]
     assert got == ["ФЛ", "ФЛ", "ЮЛ", "ЮЛ", "", "", "ФЛ"]
+
+
+LINK_CASES = [
+    (dr.link_attempts_to_legs, dr.LINK_ATTEMPTS_TO_LEGS_SQL),
+    (dr.campaign_call_duration, dr.CAMPAIGN_CALL_DURATION_SQL),
+    (dr.outbound_campaign_calls, dr.OUTBOUND_CAMPAIGN_CALLS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", LINK_CASES, ids=[q.__name__ for q, _ in LINK_CASES])
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_linking_matches_sql(spark, request, which, query, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(query(spark, data_dir), sql, data_dir)
+
+
+def test_links_exist(spark, small_dir):
+    from pyspark.sql import functions as F
+    linked = dr.link_attempts_to_legs(spark, small_dir)
+    assert linked.where(F.col("recovery_key").isNotNull()).count() > 0
