@@ -103,8 +103,8 @@ def _key_cond(a: DataFrame, b: DataFrame, prefix: str):
 def _merge(stored: DataFrame, source: DataFrame, since: datetime) -> DataFrame:
     """Merged rows with a ``_changed`` flag and the row's previous partition."""
     finished = source.where(F.col("end_dt").isNotNull())
-    order = F.struct(F.col("end_dt"), F.col("region"), F.col("region_id"),
-                     *[F.col(c) for c in LABEL_COLUMNS])
+    order = F.struct(F.col("end_dt").alias("_o_end"), F.col("region").alias("_o_region"),
+                     F.col("region_id").alias("_o_region_id"), *[F.col(c) for c in LABEL_COLUMNS])
     best = (finished.groupBy(*LABEL_KEY).agg(F.max(order).alias("_best"))
             .select(*[F.col(k).alias(f"_s_{k}") for k in LABEL_KEY], "_best"))
     joined = stored.join(best, _key_cond(stored, best, "_s_"), "left")
@@ -248,3 +248,10 @@ def last_label_per_call(labels: DataFrame) -> DataFrame:
     return (labels.withColumn("_last", F.max("event_dt").over(w))
             .where((F.col("event_dt") == F.col("_last")) & F.col("event").isNotNull())
             .drop("_last"))
+
+
+def sync_ivr_labels(store: LabelTable, elements: DataFrame, details: DataFrame, as_of: datetime,
+                    lookback_days: int = 3) -> None:
+    """The scheduled sync: merge labels of calls from the lookback window into ``store``."""
+    since = lookback_start(as_of, lookback_days)
+    store.upsert(stage_label_source(elements, details, since), since)

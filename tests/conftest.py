@@ -6,17 +6,13 @@ odd) comes from the TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from callgrid.session import build_session
-from callgrid.sources.tables import SCHEMAS, table_path
+from rowcompare import assert_same_rows, duck
 
 
 def data_root() -> str:
@@ -44,54 +40,4 @@ def small_dir() -> str:
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
 
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in SCHEMAS:
-        path = table_path(data_dir, name)
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 9)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if hasattr(v, "to_pydatetime"):
-        v = v.to_pydatetime()
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None).isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    return v
-
-
-def _key(row):
-    return tuple((x is None, "" if x is None else str(type(x)), x if x is not None else 0) for x in row)
-
-
-def rows_of(records, columns):
-    return sorted((tuple(_norm(r[c]) for c in columns) for r in records), key=_key)
-
-
-def assert_same_rows(spark_df, sql: str, data_dir: str):
-    """The Spark result equals the SQL result as a multiset of rows."""
-    columns = spark_df.columns
-    got = rows_of([r.asDict() for r in spark_df.collect()], columns)
-    con = duck(data_dir)
-    rel = con.sql(sql)
-    names = rel.columns
-    missing = [c for c in columns if c not in names]
-    assert not missing, f"oracle lacks columns {missing}"
-    want = rows_of([dict(zip(names, t)) for t in rel.fetchall()], columns)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for a, b in zip(got, want):
-        assert a == b, f"first difference:\n spark  {a}\n oracle {b}"
+__all__ = ["assert_same_rows", "duck"]

@@ -4,7 +4,7 @@ import pytest
 
 from callgrid.operators import agent_time
 from callgrid.plans import agent_reports as ar
-from conftest import assert_same_rows
+from rowcompare import assert_same_rows
 
 CASES = [
     (ar.open_sessions, ar.OPEN_SESSIONS_SQL),

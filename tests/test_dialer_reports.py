@@ -4,7 +4,7 @@ import pytest
 
 from callgrid.functions.columns import period_start
 from callgrid.plans import dialer_reports as dr
-from conftest import assert_same_rows
+from rowcompare import assert_same_rows
 
 CASES = [
     (dr.campaign_daily_attempts, dr.CAMPAIGN_DAILY_ATTEMPTS_SQL),

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from callgrid.functions import rules
 from callgrid.plans import ivr_reports as ir
-from conftest import assert_same_rows, duck
+from rowcompare import assert_same_rows, duck
 
 CASES = [
     (ir.build_ivr_labels, ir.BUILD_IVR_LABELS_SQL),

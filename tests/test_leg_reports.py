@@ -1,7 +1,7 @@
 import pytest
 
 from callgrid.plans import leg_reports as lr
-from conftest import assert_same_rows, duck
+from rowcompare import assert_same_rows, duck
 
 CASES = [
     (lr.classify_legs, lr.CLASSIFY_LEGS_SQL),
