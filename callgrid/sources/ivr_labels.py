@@ -92,30 +92,52 @@ def stage_label_source(elements: DataFrame, details: DataFrame, since: datetime)
     return flatten_ivr_labels(el, de)
 
 
-def _key_cond(a: DataFrame, b: DataFrame, prefix: str):
+def _best_rows(finished: DataFrame, keys: list[str], prefix: str, name: str) -> DataFrame:
+    """Per key, the finished source row with the latest end (then greatest region, region id)."""
+    order = F.struct(F.col("end_dt").alias("_o_end"), F.col("region").alias("_o_region"),
+                     F.col("region_id").alias("_o_region_id"), *[F.col(c) for c in LABEL_COLUMNS])
+    return (finished.groupBy(*keys).agg(F.max(order).alias(name))
+            .select(*[F.col(k).alias(f"{prefix}{k}") for k in keys], name))
+
+
+def _null_safe(a: DataFrame, b: DataFrame, keys: list[str], prefix: str):
     cond = None
-    for k in LABEL_KEY:
+    for k in keys:
         c = a[k].eqNullSafe(b[f"{prefix}{k}"])
         cond = c if cond is None else cond & c
     return cond
 
 
-def _merge(stored: DataFrame, source: DataFrame, since: datetime) -> DataFrame:
-    """Merged rows with a ``_changed`` flag and the row's previous partition."""
+def _merge(stored: DataFrame, source: DataFrame, since: datetime | None,
+           match_region: bool = False) -> DataFrame:
+    """Merged rows with a ``_changed`` flag and the row's previous partition.
+
+    With ``match_region`` a stored row first takes the finished source row
+    of its own region pair, so a call with several regions keeps one
+    completed row per region; otherwise, and as the fallback, it takes the
+    key's best row.
+    """
     finished = source.where(F.col("end_dt").isNotNull())
-    order = F.struct(F.col("end_dt").alias("_o_end"), F.col("region").alias("_o_region"),
-                     F.col("region_id").alias("_o_region_id"), *[F.col(c) for c in LABEL_COLUMNS])
-    best = (finished.groupBy(*LABEL_KEY).agg(F.max(order).alias("_best"))
-            .select(*[F.col(k).alias(f"_s_{k}") for k in LABEL_KEY], "_best"))
-    joined = stored.join(best, _key_cond(stored, best, "_s_"), "left")
-    take = F.col("end_dt").isNull() & F.col("_best").isNotNull()
-    updated = joined.select(*[F.when(take, F.col(f"_best.{c}")).otherwise(F.col(c)).alias(c)
+    best = _best_rows(finished, LABEL_KEY, "_s_", "_best")
+    joined = stored.join(best, _null_safe(stored, best, LABEL_KEY, "_s_"), "left")
+    chosen = F.col("_best")
+    if match_region:
+        region_key = LABEL_KEY + ["region", "region_id"]
+        same = _best_rows(finished, region_key, "_r_", "_same")
+        joined = joined.join(same, _null_safe(joined, same, region_key, "_r_"), "left")
+        chosen = F.coalesce(F.col("_same"), F.col("_best"))
+    joined = joined.withColumn("_chosen", chosen)
+    take = F.col("end_dt").isNull() & F.col("_chosen").isNotNull()
+    updated = joined.select(*[F.when(take, F.col(f"_chosen.{c}")).otherwise(F.col(c)).alias(c)
                               for c in LABEL_COLUMNS],
                             take.alias("_changed"), F.lit(True).alias("_stored"),
                             F.to_date("event_dt").alias("_old_part"))
     keys = stored.select(*[F.col(k).alias(f"_t_{k}") for k in LABEL_KEY]).distinct()
-    fresh = (source.where(F.col("call_guid").isNotNull() & (F.col("start_dt") >= ts_lit(since)))
-             .join(keys, _key_cond(source, keys, "_t_"), "left_anti")
+    insertable = F.col("call_guid").isNotNull()
+    if since is not None:
+        insertable = insertable & (F.col("start_dt") >= ts_lit(since))
+    fresh = (source.where(insertable)
+             .join(keys, _null_safe(source, keys, LABEL_KEY, "_t_"), "left_anti")
              .select(*LABEL_COLUMNS, F.lit(True).alias("_changed"), F.lit(False).alias("_stored"),
                      F.lit(None).cast("date").alias("_old_part")))
     return updated.unionByName(fresh)
@@ -160,7 +182,7 @@ class LabelTable:
 
     def create(self, labels: DataFrame) -> None:
         """Write ``labels`` as a new table (fails if the table exists)."""
-        (with_partition(labels).write.format("parquet").partitionBy(PARTITION)
+        (with_partition(labels.select(*LABEL_COLUMNS)).write.format("parquet").partitionBy(PARTITION)
          .mode("errorifexists").saveAsTable(self.name))
 
     def read(self) -> DataFrame:
