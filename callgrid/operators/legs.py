@@ -123,6 +123,7 @@ def attach_route_to_leg(legs: DataFrame, routes: DataFrame) -> DataFrame:
                      F.col("instrument_port").cast("string").alias("_port"))
     rt = routes.select(*[F.col(k).alias(f"_r_{k}") for k in CALL_KEY],
                        F.col("recovery_key").alias("route_key"), "router_queue_time",
+                       F.col("call_type_id").alias("route_call_type_id"),
                        F.col("label").alias("_label"), F.col("date_time").alias("route_time"))
     cond = ([lg[k] == rt[f"_r_{k}"] for k in CALL_KEY]
             + [lg["_port"] == rt["_label"], rt["route_time"] >= lg["_from"],
@@ -130,17 +131,20 @@ def attach_route_to_leg(legs: DataFrame, routes: DataFrame) -> DataFrame:
     return lg.join(rt, cond, "left").drop(*[f"_r_{k}" for k in CALL_KEY], "_from", "_port", "_label")
 
 
-def transfer_source_skill(legs: DataFrame) -> DataFrame:
+def transfer_source_skill(legs: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Per (call, target skill): skill(s) of the latest transferred leg before the target.
 
     Sources must end strictly before the latest target leg of that skill in
     the call; ties at the latest source end give one row per distinct source
-    skill.  Pairs without a source are absent.
+    skill.  Pairs without a source are absent.  Targets come from ``legs``;
+    sources from ``history`` when given (a report limits its targets to the
+    period but looks for sources in all stored legs), else from ``legs``.
     """
+    history = legs if history is None else history
     targets = (legs.where(F.col("skill_id").isNotNull())
                .groupBy(*CALL_KEY, F.col("skill_id").alias("target_skill_id"))
                .agg(F.max("date_time").alias("_last_target")))
-    sources = legs.where(is_transfer() & F.col("skill_id").isNotNull()).select(
+    sources = history.where(is_transfer() & F.col("skill_id").isNotNull()).select(
         *[F.col(k).alias(f"_s_{k}") for k in CALL_KEY],
         F.col("skill_id").alias("source_skill_id"), F.col("date_time").alias("source_end"))
     cond = [targets[k] == sources[f"_s_{k}"] for k in CALL_KEY] + [
@@ -156,3 +160,71 @@ def transfer_source_skill(legs: DataFrame) -> DataFrame:
 def leg_seconds_from(start: str | Column, end: str | Column) -> Column:
     """Whole seconds between two stamps after dropping milliseconds."""
     return epoch_seconds(end) - epoch_seconds(start)
+
+
+def with_neighbour_ends(legs: DataFrame, eligible: Column | None = None) -> DataFrame:
+    """Add ``prev_end`` and ``next_eligible_end`` to every leg.
+
+    prev_end: the latest end of a leg of the same call strictly before this
+    leg's end.  next_eligible_end: the earliest strictly later end of an
+    eligible leg of the call (default: legs with a skill).  Both are range
+    frames over one window partitioned by the call key, so Spark sorts each
+    call once for the pair.
+    """
+    eligible = F.col("skill_id").isNotNull() if eligible is None else eligible
+    order = Window.partitionBy(*CALL_KEY).orderBy(_micros("date_time"))
+    before = order.rangeBetween(Window.unboundedPreceding, -1)
+    after = order.rangeBetween(1, Window.unboundedFollowing)
+    return legs.select("*", F.max("date_time").over(before).alias("prev_end"),
+                       F.min(F.when(eligible, F.col("date_time"))).over(after).alias("next_eligible_end"))
+
+
+def transfer_targets(marked: DataFrame, sources: DataFrame, eligible: Column | None = None) -> DataFrame:
+    """Each source leg with the eligible legs of its call at ``next_eligible_end``.
+
+    ``marked`` is the output of :func:`with_neighbour_ends` over all legs of
+    the period; ``sources`` a subset of it.  Adds ``target_key``,
+    ``target_end``, ``target_skill_id`` and ``wait_seconds``: whole seconds
+    from the source leg's end to the latest leg end before the target's end
+    (null without a target).  Ties at the target end give one row each.
+    """
+    eligible = F.col("skill_id").isNotNull() if eligible is None else eligible
+    targets = marked.where(eligible).select(
+        *[F.col(k).alias(f"_t_{k}") for k in CALL_KEY],
+        F.col("recovery_key").alias("target_key"), F.col("date_time").alias("target_end"),
+        F.col("skill_id").alias("target_skill_id"), F.col("prev_end").alias("_target_prev"))
+    cond = ([sources[k] == targets[f"_t_{k}"] for k in CALL_KEY]
+            + [sources["next_eligible_end"] == targets["target_end"]])
+    return (sources.join(targets, cond, "left")
+            .withColumn("wait_seconds", epoch_seconds("_target_prev") - epoch_seconds("date_time"))
+            .drop(*[f"_t_{k}" for k in CALL_KEY], "_target_prev"))
+
+
+def call_full_duration(legs: DataFrame) -> DataFrame:
+    """Per call key: the longest leg's duration, which spans the whole call."""
+    return legs.groupBy(*CALL_KEY).agg(F.max("duration").alias("full_duration"))
+
+
+def minute_number(ts: Column) -> Column:
+    """Whole minutes since the epoch (the minute boundary a stamp lies after)."""
+    return F.floor(ts / F.lit(60))
+
+
+def multi_leg_callers(legs: DataFrame, min_span: int = 1, max_span: int = 1439) -> DataFrame:
+    """Callers (ani) with a call of more than one leg spanning a bounded number of minutes.
+
+    A call's span counts the minute boundaries between its earliest leg start
+    (end - duration) and its latest leg end; it must lie in
+    [``min_span``, ``max_span``].  Null callers are never returned.  The
+    per-call aggregate is partial before the shuffle, and only distinct
+    callers leave it, so a caller with a huge number of calls costs one row.
+    """
+    end_s = epoch_seconds("date_time")
+    calls = (legs.where(F.col("ani").isNotNull())
+             .groupBy("ani", *CALL_KEY)
+             .agg(F.count(F.lit(1)).alias("_legs"),
+                  F.min(minute_number(end_s - F.col("duration"))).alias("_first"),
+                  F.max(minute_number(end_s)).alias("_last")))
+    span = F.col("_last") - F.col("_first")
+    return (calls.where((F.col("_legs") > 1) & (span >= min_span) & (span <= max_span))
+            .select("ani").distinct())
