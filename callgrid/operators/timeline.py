@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from callgrid.functions import rules
-from callgrid.functions.columns import add_seconds, drop_millis, epoch_seconds
+from callgrid.functions.columns import add_seconds, drop_millis, epoch_seconds, zero
 
 # Sort order of timeline events that share a second.
 EVENT_ORDER = {"LOGIN": 1, "CALLIN": 3, "CALLOUT": 3, "CALLOTHER": 3, "CALLEND": 4,
@@ -107,7 +107,8 @@ def call_events(legs: DataFrame) -> DataFrame:
     """Two timeline rows per agent leg: the call's start and its end (before wrap).
 
     Manual calls show the dialed digits, plain inbound calls the caller,
-    others ``digits/caller``.  Both stamps are whole seconds.
+    others ``digits/caller``.  Both stamps are whole seconds; a missing wrap
+    time counts as none.
     """
     kind = (F.when(F.col("peripheral_call_type") == rules.CALL_TYPE_MANUAL_OUT, F.lit("CALLOUT"))
             .when(F.col("peripheral_call_type") == 2, F.lit("CALLIN"))
@@ -117,7 +118,7 @@ def call_events(legs: DataFrame) -> DataFrame:
               .otherwise(F.concat(F.col("digits_dialed"), F.lit("/"), F.col("ani"))))
     pair = F.array(
         F.struct(drop_millis(add_seconds("date_time", -F.col("duration"))).alias("ts"), kind.alias("event")),
-        F.struct(drop_millis(add_seconds("date_time", -F.col("work_time"))).alias("ts"),
+        F.struct(drop_millis(add_seconds("date_time", -zero("work_time"))).alias("ts"),
                  F.lit("CALLEND").alias("event")))
     return (legs.select("agent_id", detail.alias("detail"), F.explode(pair).alias("_e"))
             .select("agent_id", F.col("_e.ts").alias("ts"), F.col("_e.event").alias("event"), "detail"))
