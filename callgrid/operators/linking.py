@@ -23,16 +23,22 @@ from callgrid.functions.columns import add_seconds, last_chars, whole_number
 from callgrid.operators.legs import CALL_KEY, leg_start
 
 
-def anchor_calls(legs: DataFrame, anchor: str = "start") -> DataFrame:
-    """Add ``anchor``: the earliest leg start (or end) of each call among ``legs``."""
+def anchor_calls(legs: DataFrame, anchor: str = "start", extra_keys: list[str] | None = None) -> DataFrame:
+    """Add ``anchor``: the earliest leg start (or end) of each call among ``legs``.
+
+    ``extra_keys`` (say, a day column) split a call's legs into groups that
+    are anchored separately.
+    """
+    keys = CALL_KEY + (extra_keys or [])
     point = leg_start() if anchor == "start" else F.col("date_time")
-    anchors = legs.groupBy(*CALL_KEY).agg(F.min(point).alias("anchor"))
-    return legs.join(anchors, CALL_KEY)
+    anchors = legs.groupBy(*keys).agg(F.min(point).alias("anchor"))
+    return legs.join(anchors, keys)
 
 
 def link_attempts_to_legs(log: DataFrame, legs: DataFrame, agents: DataFrame,
                           tolerance: int = rules.LINK_TOLERANCE_SECONDS,
-                          anchor: str = "start", leg_cols: list[str] | None = None) -> DataFrame:
+                          anchor: str = "start", leg_cols: list[str] | None = None,
+                          anchor_keys: list[str] | None = None) -> DataFrame:
     """Every log row with every leg it links to; unlinked rows once with null leg columns.
 
     ``legs`` must already be limited to the report's staged slice: the
@@ -40,7 +46,7 @@ def link_attempts_to_legs(log: DataFrame, legs: DataFrame, agents: DataFrame,
     carry (prefixed ``leg_`` when they clash with log columns).
     """
     leg_cols = leg_cols or []
-    anchored = anchor_calls(legs, anchor)
+    anchored = anchor_calls(legs, anchor, anchor_keys)
     peripherals = agents.select(F.col("agent_id").alias("_agent"),
                                 F.col("peripheral_number").alias("_periph"))
     lk = (anchored.join(peripherals, anchored["agent_id"] == peripherals["_agent"])

@@ -246,24 +246,42 @@ def _scoped(agents: DataFrame, teams: list[int] | None) -> DataFrame:
     return agents.where(F.col("team_id").isin(list(teams))) if teams else agents
 
 
-def channel_metrics(log: DataFrame, legs: DataFrame, agents: DataFrame, begin: datetime, end: datetime,
-                    teams: list[int] | None = None) -> list[DataFrame]:
+def leg_local_start() -> Column:
+    """A leg's switch start on the local clock."""
+    return F.timestamp_add("HOUR", F.lit(rules.UTC_OFFSET_HOURS), F.col("start_utc"))
+
+
+def channel_metrics(log: DataFrame, legs: DataFrame, agents: DataFrame, begin: datetime | None,
+                    end: datetime | None, teams: list[int] | None = None,
+                    by_day: bool = False) -> list[DataFrame]:
     """Per-agent aggregates of dialer attempts, linked dialer calls, manual and inbound calls.
 
     Log rows count for the agent whose peripheral took them; legs (by
-    switch start in [begin, end]) for the agent on the leg.
+    switch start in [begin, end]) for the agent on the leg.  With
+    ``by_day`` every aggregate is also keyed by day (the log row's day, the
+    leg's local start day; legs without a switch start belong to no day) and
+    calls are anchored within their day; with no bounds the inputs are taken
+    whole.
     """
     scope = _scoped(agents, teams)
     periph = scope.select(F.col("peripheral_number").alias("_per"), F.col("agent_id").alias("log_agent_id"))
-    tcl = stage_attempts(log, begin, end)
+    if begin is None:
+        tcl, tcd = log.withColumn("day", F.to_date("time_from")), legs
+    else:
+        tcl, tcd = stage_attempts(log, begin, end), stage_legs_by_utc_start(legs, begin, end)
     tcl = tcl.join(periph, tcl["agent_peripheral"] == periph["_per"]).drop("_per")
-    tcd = stage_legs_by_utc_start(legs, begin, end).join(scope.select("agent_id"), "agent_id", "left_semi")
-    linked = link_attempts_to_legs(tcl, tcd, agents, anchor="start", leg_cols=["agent_id", "talk_time"])
-    tries = ch.attempt_counts(tcl.withColumnRenamed("log_agent_id", "agent_id"), ["agent_id"]) \
-        .select("agent_id", "successes")
+    tcd = tcd.join(scope.select("agent_id"), "agent_id", "left_semi").withColumn("leg_day", F.to_date(leg_local_start()))
+    if by_day:
+        tcd = tcd.where(F.col("leg_day").isNotNull())
+    keys = ["day", "agent_id"] if by_day else ["agent_id"]
+    linked = link_attempts_to_legs(tcl, tcd, agents, anchor="start", leg_cols=["agent_id", "talk_time"],
+                                   anchor_keys=["leg_day"] if by_day else None)
+    tries = ch.attempt_counts(tcl.withColumnRenamed("log_agent_id", "agent_id"), keys) \
+        .select(*keys, "successes")
     dialed = ch.linked_talk(linked.where(F.col("leg_agent_id").isNotNull())
-                            .withColumnRenamed("leg_agent_id", "agent_id"), ["agent_id"])
-    return [tries, dialed, ch.manual_calls(tcd, ["agent_id"]), ch.inbound_calls(tcd, ["agent_id"])]
+                            .withColumnRenamed("leg_agent_id", "agent_id"), keys)
+    tcd = tcd.withColumnRenamed("leg_day", "day")
+    return [tries, dialed, ch.manual_calls(tcd, keys), ch.inbound_calls(tcd, keys)]
 
 
 def _channel_columns() -> list[Column]:
@@ -310,24 +328,26 @@ TODAY_REASONS = {"break_time": 10, "lunch_time": 20, "mentoring_time": 50,
                  "post_processing_time": rules.REASON_POST_PROCESSING, "outbound_time": rules.REASON_OUTBOUND}
 
 
-def state_metrics(events: DataFrame, slots: DataFrame, agents: DataFrame, begin: datetime, end: datetime,
-                  teams: list[int] | None = None) -> list[DataFrame]:
+def state_metrics(events: DataFrame, slots: DataFrame, agents: DataFrame, begin: datetime | None,
+                  end: datetime | None, teams: list[int] | None = None, by_day: bool = False) -> list[DataFrame]:
     """Per-agent reason times (event durations) and logged-on / not-ready seconds (counters).
 
     Agent-level counters repeat on every skill row of a slot, so each slot
-    contributes its largest value once.
+    contributes its largest value once.  ``by_day`` keys both by day.
     """
     scope = _scoped(agents, teams).select("agent_id")
-    ev = (events.where((F.col("date_time") >= ts_lit(begin)) & (F.col("date_time") < ts_lit(end)))
-          .join(scope, "agent_id", "left_semi"))
-    reasons = ev.groupBy("agent_id").agg(*[
+    if begin is not None:
+        events = events.where((F.col("date_time") >= ts_lit(begin)) & (F.col("date_time") < ts_lit(end)))
+        slots = slots.where((F.col("date_time") >= ts_lit(begin)) & (F.col("date_time") < ts_lit(end)))
+    keys = ["day", "agent_id"] if by_day else ["agent_id"]
+    ev = events.join(scope, "agent_id", "left_semi").withColumn("day", F.to_date("date_time"))
+    reasons = ev.groupBy(*keys).agg(*[
         F.coalesce(F.sum(F.when(F.col("reason_code") == code, F.col("duration"))), F.lit(0)).cast("bigint").alias(name)
         for name, code in TODAY_REASONS.items()])
-    per_slot = (slots.where((F.col("date_time") >= ts_lit(begin)) & (F.col("date_time") < ts_lit(end)))
-                .join(scope, "agent_id", "left_semi")
-                .groupBy("agent_id", "date_time")
+    per_slot = (slots.join(scope, "agent_id", "left_semi").withColumn("day", F.to_date("date_time"))
+                .groupBy(*keys, "date_time")
                 .agg(F.max(zero("logged_on_time")).alias("_lo"), F.max(zero("not_ready_time")).alias("_nr")))
-    time = per_slot.groupBy("agent_id").agg(F.sum("_lo").cast("bigint").alias("logged_on_time"),
+    time = per_slot.groupBy(*keys).agg(F.sum("_lo").cast("bigint").alias("logged_on_time"),
                                             F.sum("_nr").cast("bigint").alias("not_ready_time"))
     return [reasons, time]
 
@@ -348,6 +368,26 @@ def agent_team_today_report(log: DataFrame, legs: DataFrame, events: DataFrame,
         ratio(F.col("not_ready_time"), logged).alias("not_ready_share"))
 
 
+def daily_agent_scorecard_report(log: DataFrame, legs: DataFrame, events: DataFrame, slots: DataFrame,
+                                 agents: DataFrame, name_lookup: DataFrame, begin: datetime | None = None,
+                                 end: datetime | None = None, teams: list[int] | None = None) -> DataFrame:
+    """The since-midnight scorecard for every whole day at once, keyed by (day, agent).
+
+    Each day's row equals :func:`agent_team_today_report` run at that day's
+    end.  Without bounds the inputs are taken whole (the stream twin passes
+    only the rows of the days it recomputes).
+    """
+    frames = (channel_metrics(log, legs, agents, begin, end, teams, by_day=True)
+              + state_metrics(events, slots, agents, begin, end, teams, by_day=True))
+    comb = ch.combine_metrics(["day", "agent_id"], *frames)
+    logged = F.col("logged_on_time")
+    return _agent_labels(comb, agents, name_lookup).select(
+        "day", "team", "agent", "agent_id", *_channel_columns(), *TODAY_REASONS, "logged_on_time",
+        "not_ready_time", ratio(F.col("post_processing_time"), logged).alias("post_processing_share"),
+        ratio(F.col("outbound_time"), logged).alias("outbound_share"),
+        ratio(F.col("not_ready_time"), logged).alias("not_ready_share"))
+
+
 def agent_team_today(spark: SparkSession, data_dir: str, as_of=LIVE_AS_OF,
                      teams: list[int] | None = None) -> DataFrame:
     """Since-midnight scorecard per agent: dialer, manual and inbound calls, reason times, shares."""
