@@ -388,6 +388,14 @@ def daily_agent_scorecard_report(log: DataFrame, legs: DataFrame, events: DataFr
         ratio(F.col("not_ready_time"), logged).alias("not_ready_share"))
 
 
+def daily_agent_scorecard(spark: SparkSession, data_dir: str, begin=REPORT_BEGIN, end=REPORT_END,
+                          teams: list[int] | None = None) -> DataFrame:
+    """The since-midnight agent scorecard of every whole day of the period, keyed by (day, agent)."""
+    cat = Catalog(spark, data_dir)
+    return daily_agent_scorecard_report(cat.dial_log, cat.call_legs, cat.agent_events, cat.agent_skill_intervals,
+                                        cat.agents, cat.name_lookup, parse_ts(begin), parse_ts(end), teams)
+
+
 def agent_team_today(spark: SparkSession, data_dir: str, as_of=LIVE_AS_OF,
                      teams: list[int] | None = None) -> DataFrame:
     """Since-midnight scorecard per agent: dialer, manual and inbound calls, reason times, shares."""

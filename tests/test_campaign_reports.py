@@ -48,3 +48,13 @@ def test_combine_metrics_pads_and_sums(spark):
     b = spark.createDataFrame([(2, 5.5), (3, 1.0)], "k int, y double")
     got = sorted(tuple(r) for r in combine_metrics(["k"], a, b).collect())
     assert got == [(1, 2, 0.0), (2, 3, 5.5), (3, 0, 1.0)]
+
+
+def test_daily_scorecard_day_equals_since_midnight_report(spark, odd_dir):
+    from datetime import datetime
+    day = datetime(2025, 3, 12)
+    whole_day = cr.daily_agent_scorecard(spark, odd_dir).where(F.col("day") == day.date()).drop("day")
+    just_before_midnight = cr.agent_team_today(spark, odd_dir, as_of=datetime(2025, 3, 12, 23, 59, 59, 999999))
+    got = sorted((tuple(r) for r in whole_day.collect()), key=repr)
+    want = sorted((tuple(r) for r in just_before_midnight.select(*whole_day.columns).collect()), key=repr)
+    assert got and got == want
