@@ -38,24 +38,27 @@ def feed_day(feed: str) -> Column:
     return F.to_date("date_time")
 
 
-def _landed(spark: SparkSession, landing: str, feed: str, days: DataFrame) -> DataFrame:
+def _landed(spark: SparkSession, landing: str, feed: str, days: list) -> DataFrame:
+    """Landed rows of ``feed`` for ``days``, repeats removed; only those day partitions are read."""
     path = f"{landing}/{feed}"
     schema = T.StructType(SCHEMAS[feed].fields + [T.StructField("day", T.DateType()),
                                                   T.StructField("epoch", T.LongType())])
     if not _exists(spark, path):
         return spark.createDataFrame([], SCHEMAS[feed])
-    rows = spark.read.schema(schema).parquet(path).join(days, "day", "left_semi")
+    rows = spark.read.schema(schema).parquet(path).where(F.col("day").isin(days))
     return drop_repeats(rows.select(*SCHEMAS[feed].fieldNames()), feed)
 
 
-def recompute_days(spark: SparkSession, out_dir: str, days: DataFrame, agents: DataFrame,
+def recompute_days(spark: SparkSession, out_dir: str, days: list, agents: DataFrame,
                    name_lookup: DataFrame) -> None:
-    """Rebuild the scorecard of ``days`` (one column ``day``) from the landed rows."""
+    """Rebuild the scorecard of ``days`` (a list of dates) from the landed rows."""
+    if not days:
+        return
     landing = f"{out_dir}/landing"
     rows = {feed: _landed(spark, landing, feed, days) for feed in FEEDS}
     card = daily_agent_scorecard_report(rows["dial_log"], rows["call_legs"], rows["agent_events"],
                                         rows["agent_skill_intervals"], agents, name_lookup)
-    _overwrite_partitions(card.join(days, "day", "left_semi"), f"{out_dir}/daily", "day")
+    _overwrite_partitions(card.where(F.col("day").isin(days)), f"{out_dir}/daily", "day")
 
 
 def start_agent_today(spark: SparkSession, feed: str, source_dir: str, out_dir: str, checkpoint: str,
@@ -68,7 +71,8 @@ def start_agent_today(spark: SparkSession, feed: str, source_dir: str, out_dir:
         rows = batch.withColumn("day", feed_day(feed)).withColumn("epoch", F.lit(epoch).cast("bigint"))
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day", "epoch").parquet(landing))
-        days = rows.where(F.col("day").isNotNull()).select("day").distinct()
+        # the days one batch touches: a handful of dates, used as a partition filter
+        days = [r[0] for r in rows.where(F.col("day").isNotNull()).select("day").distinct().collect()]
         recompute_days(spark, out_dir, days, agents, name_lookup)
 
     return _run(read_stream(spark, feed, source_dir, files_per_batch), handle, checkpoint, available_now)
