@@ -81,23 +81,24 @@ def attempt_ordinal(attempts: DataFrame) -> DataFrame:
 
     A single number (a test line, a hot prospect) may carry a large share of
     all dials, so the rank is not taken over one window per number.  Each
-    (number, day) group is ranked on its own, and the count of that number's
-    dials on earlier days comes from a small per-(number, day) aggregate.
-    Rows with a null number never enter a window.
+    (number, hour) group is ranked on its own, and the count of that
+    number's dials in earlier hours comes from a small per-(number, hour)
+    aggregate (at most one row per hour of the period per number).  Rows
+    with a null number never enter a window.
     """
     keyed = F.col("phone_number").isNotNull() & F.col("client_dial_start").isNotNull()
-    base = attempts.where(keyed).withColumn("_day", F.to_date("client_dial_start"))
-    per_day = base.groupBy("phone_number", "_day").agg(F.count(F.lit(1)).alias("_n"))
-    prior = per_day.select(
-        "phone_number", "_day",
+    base = attempts.where(keyed).withColumn("_hour", F.date_trunc("hour", F.col("client_dial_start")))
+    per_hour = base.groupBy("phone_number", "_hour").agg(F.count(F.lit(1)).alias("_n"))
+    prior = per_hour.select(
+        "phone_number", "_hour",
         F.coalesce(F.sum("_n").over(
-            Window.partitionBy("phone_number").orderBy("_day")
+            Window.partitionBy("phone_number").orderBy("_hour")
             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_prior"))
-    in_day = Window.partitionBy("phone_number", "_day").orderBy("client_dial_start")
-    ranked = (base.withColumn("_rank", F.rank().over(in_day))
-              .join(prior, ["phone_number", "_day"])
+    in_hour = Window.partitionBy("phone_number", "_hour").orderBy("client_dial_start")
+    ranked = (base.withColumn("_rank", F.rank().over(in_hour))
+              .join(prior, ["phone_number", "_hour"])
               .withColumn("ordinal", (F.col("_prior") + F.col("_rank")).cast("bigint"))
-              .drop("_day", "_rank", "_prior"))
+              .drop("_hour", "_rank", "_prior"))
     unkeyed = attempts.where(~keyed | keyed.isNull()).withColumn("ordinal", F.lit(1).cast("bigint"))
     return ranked.unionByName(unkeyed)
 

@@ -3,10 +3,40 @@
 ``data_dir`` is a folder holding one Parquet table per raw log.  Report
 parameters (period, run time) are keyword arguments; their defaults describe
 the reporting month of the bundled examples and are meant to be overridden.
+
+The bound helpers below state, on stored columns, a condition implied by a
+report's period.  Report wrappers pass them to ``Catalog.table(name, where)``
+so the Parquet scan skips what the report can never use.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from callgrid.functions import rules
+from callgrid.functions.columns import parse_ts, ts_lit
 
 # Default reporting period [REPORT_BEGIN, REPORT_END) and run time.
 REPORT_BEGIN = datetime(2025, 3, 1)
 REPORT_END = datetime(2025, 4, 1)
+
+
+def in_range(c: str, begin, end) -> Column:
+    """``begin <= c < end`` on a stored timestamp column."""
+    return (F.col(c) >= ts_lit(parse_ts(begin))) & (F.col(c) < ts_lit(parse_ts(end)))
+
+
+def since(c: str, begin) -> Column:
+    """``c >= begin`` on a stored timestamp column."""
+    return F.col(c) >= ts_lit(parse_ts(begin))
+
+
+def legs_ended_since(begin) -> Column:
+    """Stored leg ends implied by "the leg started at or after ``begin``"."""
+    return (F.col("date_time") >= ts_lit(parse_ts(begin))) | (F.col("duration") < 0)
+
+
+def switch_start_from(begin) -> Column:
+    """Stored UTC starts implied by "the local switch start is at or after ``begin``"."""
+    return F.col("start_utc") >= ts_lit(parse_ts(begin) - timedelta(hours=rules.UTC_OFFSET_HOURS))

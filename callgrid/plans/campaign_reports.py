@@ -21,7 +21,7 @@ from callgrid.operators import channels as ch
 from callgrid.operators import dialer
 from callgrid.operators.legs import leg_start
 from callgrid.operators.linking import link_attempts_to_legs
-from callgrid.plans import REPORT_BEGIN, REPORT_END
+from callgrid.plans import REPORT_BEGIN, REPORT_END, in_range, legs_ended_since, since, switch_start_from
 from callgrid.sources.loaded_records import daily_counts
 from callgrid.sources.tables import Catalog
 
@@ -116,7 +116,8 @@ def campaign_performance(spark: SparkSession, data_dir: str, begin=REPORT_BEGIN,
                          campaigns: list[int] | None = None) -> DataFrame:
     """Per day and campaign: records, agents, successes, lost calls, agent time and talk share."""
     cat = Catalog(spark, data_dir)
-    return campaign_performance_report(cat.dial_log, cat.call_legs, cat.agents, cat.contacts,
+    return campaign_performance_report(cat.table("dial_log", in_range("time_from", begin, end)),
+                                       cat.table("call_legs", legs_ended_since(begin)), cat.agents, cat.contacts,
                                        cat.name_lookup, parse_ts(begin), parse_ts(end), campaigns)
 
 
@@ -157,7 +158,8 @@ def campaign_call_summary(spark: SparkSession, data_dir: str, begin=REPORT_BEGIN
                           campaigns: list[int] | None = None) -> DataFrame:
     """Per day and campaign: loaded records, attempts, outcomes, talk, average talk plus hold, shares."""
     cat = Catalog(spark, data_dir)
-    return campaign_call_summary_report(cat.dial_log, cat.call_legs, cat.agents, cat.contacts,
+    return campaign_call_summary_report(cat.table("dial_log", in_range("time_from", begin, end)),
+                                        cat.table("call_legs", legs_ended_since(begin)), cat.agents, cat.contacts,
                                         cat.name_lookup, parse_ts(begin), parse_ts(end), campaigns)
 
 
@@ -236,7 +238,8 @@ def campaign_calls_by_agent(spark: SparkSession, data_dir: str, begin=REPORT_BEG
                             campaigns: list[int] | None = None) -> DataFrame:
     """Each dialer log row with its matched legs, milestones, durations, ordinal and day lifecycle."""
     cat = Catalog(spark, data_dir)
-    return campaign_calls_by_agent_report(cat.dial_log, cat.call_legs, cat.agents, cat.contacts,
+    return campaign_calls_by_agent_report(cat.table("dial_log", in_range("time_from", begin, end)),
+                                          cat.table("call_legs", legs_ended_since(begin)), cat.agents, cat.contacts,
                                           cat.name_lookup, parse_ts(begin), parse_ts(end), campaigns)
 
 
@@ -317,7 +320,9 @@ def agent_channel_performance(spark: SparkSession, data_dir: str, begin=REPORT_B
                               teams: list[int] | None = None) -> DataFrame:
     """Per-agent dialer, manual and inbound call counts and talk time with thresholds and totals."""
     cat = Catalog(spark, data_dir)
-    return agent_channel_performance_report(cat.dial_log, cat.call_legs, cat.agents, cat.name_lookup,
+    return agent_channel_performance_report(cat.table("dial_log", in_range("time_from", begin, end)),
+                                            cat.table("call_legs", switch_start_from(begin)), cat.agents,
+                                            cat.name_lookup,
                                             parse_ts(begin), parse_ts(end), teams)
 
 
@@ -392,7 +397,10 @@ def daily_agent_scorecard(spark: SparkSession, data_dir: str, begin=REPORT_BEGIN
                           teams: list[int] | None = None) -> DataFrame:
     """The since-midnight agent scorecard of every whole day of the period, keyed by (day, agent)."""
     cat = Catalog(spark, data_dir)
-    return daily_agent_scorecard_report(cat.dial_log, cat.call_legs, cat.agent_events, cat.agent_skill_intervals,
+    return daily_agent_scorecard_report(cat.table("dial_log", in_range("time_from", begin, end)),
+                                        cat.table("call_legs", switch_start_from(begin)),
+                                        cat.table("agent_events", in_range("date_time", begin, end)),
+                                        cat.table("agent_skill_intervals", in_range("date_time", begin, end)),
                                         cat.agents, cat.name_lookup, parse_ts(begin), parse_ts(end), teams)
 
 
@@ -400,7 +408,12 @@ def agent_team_today(spark: SparkSession, data_dir: str, as_of=LIVE_AS_OF,
                      teams: list[int] | None = None) -> DataFrame:
     """Since-midnight scorecard per agent: dialer, manual and inbound calls, reason times, shares."""
     cat = Catalog(spark, data_dir)
-    return agent_team_today_report(cat.dial_log, cat.call_legs, cat.agent_events, cat.agent_skill_intervals,
+    run = parse_ts(as_of)
+    midnight = datetime(run.year, run.month, run.day)
+    return agent_team_today_report(cat.table("dial_log", in_range("time_from", midnight, run)),
+                                   cat.table("call_legs", switch_start_from(midnight)),
+                                   cat.table("agent_events", in_range("date_time", midnight, run)),
+                                   cat.table("agent_skill_intervals", in_range("date_time", midnight, run)),
                                    cat.agents, cat.name_lookup, parse_ts(as_of), teams)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from callgrid.functions import rules
 from callgrid.functions.columns import client_type, parse_ts, period_start, ts_lit
 from callgrid.operators import dialer
-from callgrid.plans import REPORT_BEGIN, REPORT_END
+from callgrid.plans import REPORT_BEGIN, REPORT_END, in_range, legs_ended_since
 from callgrid.sources.tables import Catalog
 
 
@@ -41,7 +41,9 @@ def campaign_daily_attempts(spark: SparkSession, data_dir: str,
                             as_of: datetime | str = REPORT_END, period: str = "month") -> DataFrame:
     """Month-to-date dialer attempts per day and campaign, with outcome counts and shares."""
     cat = Catalog(spark, data_dir)
-    return campaign_daily_attempts_report(cat.dial_log, cat.name_lookup, parse_ts(as_of), period)
+    run = parse_ts(as_of)
+    log = cat.table("dial_log", in_range("time_from", period_start(run, period), run))
+    return campaign_daily_attempts_report(log, cat.name_lookup, run, period)
 
 
 def _classes_sql() -> str:
@@ -119,9 +121,8 @@ def attempt_ordinal(spark: SparkSession, data_dir: str,
                     begin: datetime | str = REPORT_BEGIN, end: datetime | str = REPORT_END) -> DataFrame:
     """Ordinal of each dial among dials to the same number within the period."""
     cat = Catalog(spark, data_dir)
-    rows = cat.dial_log.where(
-        (F.col("time_from") >= ts_lit(parse_ts(begin))) & (F.col("time_from") < ts_lit(parse_ts(end)))
-        & F.col("client_dial_start").isNotNull()
+    rows = cat.table("dial_log", in_range("time_from", begin, end)).where(
+        F.col("client_dial_start").isNotNull()
     ).select("contact_log_id", "phone_number", "client_dial_start")
     return dialer.attempt_ordinal(rows)
 
@@ -174,8 +175,7 @@ def link_attempts_to_legs(spark: SparkSession, data_dir: str,
     """Every dialer log row with the legs it produced, linked across the two clocks."""
     from callgrid.operators.linking import link_attempts_to_legs as link
     cat = Catalog(spark, data_dir)
-    legs = cat.call_legs.where((F.col("date_time") >= ts_lit(parse_ts(begin)))
-                               & (F.col("date_time") < ts_lit(parse_ts(end))))
+    legs = cat.table("call_legs", in_range("date_time", begin, end))
     linked = link(cat.dial_log, legs, cat.agents)
     return linked.select("contact_log_id", "recovery_key", "router_call_key_day", "router_call_key", "anchor")
 
@@ -208,7 +208,7 @@ def campaign_call_duration(spark: SparkSession, data_dir: str,
     """Talk minutes of linked dialer calls by macro-region, branch and client type."""
     from callgrid.operators.linking import link_attempts_to_legs as link
     cat = Catalog(spark, data_dir)
-    legs = _legs_starting_in(cat.call_legs, parse_ts(begin), parse_ts(end))
+    legs = _legs_starting_in(cat.table("call_legs", legs_ended_since(begin)), parse_ts(begin), parse_ts(end))
     linked = link(cat.dial_log, legs, cat.agents, leg_cols=["talk_time"]).where(F.col("leg_talk_time") > 0)
     contacts = cat.contacts.select(F.col("contact_id").alias("_c"), F.col("first_name").alias("macro_region"),
                                    F.col("middle_name").alias("branch"))
@@ -247,8 +247,7 @@ def outbound_campaign_calls(spark: SparkSession, data_dir: str,
     from callgrid.functions.columns import add_seconds
     from callgrid.operators.linking import link_attempts_exact, longest_leg
     cat = Catalog(spark, data_dir)
-    log = cat.dial_log.where((F.col("time_from") >= ts_lit(parse_ts(begin)))
-                             & (F.col("time_from") < ts_lit(parse_ts(end))))
+    log = cat.table("dial_log", in_range("time_from", begin, end))
     named = cat.contacts.where(F.col("last_name").isNotNull() & F.col("middle_name").isNotNull()) \
         .select(F.col("contact_id").alias("_c"))
     log = log.join(named, log["contact_id"] == named["_c"], "left_semi")

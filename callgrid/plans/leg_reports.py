@@ -77,7 +77,7 @@ def manual_outbound_calls(spark: SparkSession, data_dir: str,
                           begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
     """Manual outbound legs: number prefix and ten-digit number, begin, connect, disconnect."""
     cat = Catalog(spark, data_dir)
-    legs = cat.call_legs.where((F.col("peripheral_call_type") == rules.CALL_TYPE_MANUAL_OUT)
+    legs = cat.table("call_legs", (F.col("peripheral_call_type") == rules.CALL_TYPE_MANUAL_OUT)
                                & _in_period("date_time", begin, end))
     digits = F.rtrim("digits_dialed")
     begin_ts = add_seconds("date_time", -F.col("duration"))
@@ -111,7 +111,7 @@ def manual_talk_thresholds(spark: SparkSession, data_dir: str,
                            begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
     """Per agent: manual calls with talk of at least 1 s and 5 s, and talk of the former."""
     cat = Catalog(spark, data_dir)
-    legs = cat.call_legs.where((F.col("peripheral_call_type") == rules.CALL_TYPE_MANUAL_OUT)
+    legs = cat.table("call_legs", (F.col("peripheral_call_type") == rules.CALL_TYPE_MANUAL_OUT)
                                & _in_period("date_time", begin, end))
     t = F.col("talk_time")
     agg = legs.groupBy("agent_id").agg(
@@ -175,7 +175,7 @@ FROM n LEFT JOIN l c ON c.router_call_key_day = n.router_call_key_day
 def attach_route_to_leg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent leg with the routing decision(s) that delivered it."""
     cat = Catalog(spark, data_dir)
-    legs = cat.call_legs.where(F.col("agent_id").isNotNull()).select(
+    legs = cat.table("call_legs", F.col("agent_id").isNotNull()).select(
         "recovery_key", *lg.CALL_KEY, "date_time", "instrument_port",
         "ring_time", "talk_time", "hold_time", "work_time")
     return lg.attach_route_to_leg(legs, cat.route_calls).select(
@@ -233,7 +233,7 @@ def inbound_service_level(spark: SparkSession, data_dir: str,
                           begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
     """Per skill: routed legs entered, handled, handled within 30 s, and talk averages."""
     cat = Catalog(spark, data_dir)
-    legs = cat.call_legs.where(_in_period("date_time", begin, end) & F.col("skill_id").isNotNull())
+    legs = cat.table("call_legs", _in_period("date_time", begin, end) & F.col("skill_id").isNotNull())
     routes = cat.route_calls.select(*[F.col(k).alias(f"_r_{k}") for k in lg.CALL_KEY],
                                     "router_queue_time", "dialed_number_string").distinct()
     cond = ([legs[k] == routes[f"_r_{k}"] for k in lg.CALL_KEY]
@@ -278,7 +278,7 @@ FROM g LEFT JOIN name_lookup n ON n.kind = 'skill' AND n.code = g.skill_id
 def outbound_legs_by_slot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outbound legs assigned to the agent-skill counter slot they ended in."""
     cat = Catalog(spark, data_dir)
-    legs = cat.call_legs.where(lg.is_outbound() & F.col("agent_id").isNotNull()
+    legs = cat.table("call_legs", lg.is_outbound() & F.col("agent_id").isNotNull()
                                & F.col("skill_id").isNotNull()).select(
         "agent_id", "skill_id", floor_to_seconds("date_time", rules.SLOT_SECONDS).alias("slot"), "talk_time")
     slots = cat.agent_skill_intervals.select(

@@ -23,7 +23,7 @@ from callgrid.operators.agent_time import daily_login_bounds
 from callgrid.operators.counters import TALK_COUNTERS
 from callgrid.operators.dialer import lookup_names
 from callgrid.operators.state_time import period_key, state_time_pivot
-from callgrid.plans import REPORT_BEGIN, REPORT_END
+from callgrid.plans import REPORT_BEGIN, REPORT_END, in_range, since
 from callgrid.sources.tables import Catalog
 
 # Reason codes summed by the period scorecard: column -> code.  Code 0 counts
@@ -134,12 +134,26 @@ def agent_performance(spark: SparkSession, data_dir: str, begin=REPORT_BEGIN, en
                       teams: list[int] | None = None, agent_ids: list[int] | None = None) -> DataFrame:
     """Per-agent period scorecard: state times, reason sums, per-call averages, occupancy, utilization."""
     cat = Catalog(spark, data_dir)
-    return agent_performance_report(cat.agent_events, cat.agent_skill_intervals, cat.agents,
+    return agent_performance_report(cat.table("agent_events", in_range("date_time", begin, end)),
+                                    cat.table("agent_skill_intervals", in_range("date_time", begin, end)),
+                                    cat.agents,
                                     parse_ts(begin), parse_ts(end), teams, agent_ids)
 
 
 # --- Agent x skill with agent summary rows ------------------------------------
 
+# How far before the period the event log is read: not-ready pieces and
+# sessions that began before the period but overlap it.
+EVENT_LOOKBACK = timedelta(days=2)
+
+
+def _scorecard_inputs(cat: Catalog, begin: datetime, end: datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Events from the lookback on (logouts after the period close sessions that overlap it),
+    counters of the period, and legs up to the repeat-call look-ahead."""
+    return (cat.table("agent_events", since("date_time", begin - EVENT_LOOKBACK)),
+            cat.table("agent_skill_intervals", in_range("date_time", begin, end)),
+            cat.table("call_legs", in_range("date_time", begin, end + timedelta(minutes=480))))
+
 def _handling(df: DataFrame) -> list[Column]:
     busy = (F.col("ready_time") + F.col("hold_time") + F.col("reserved_state_time") + F.col("wrap_time")
             + sum(F.col(c) for c in TALK_COUNTERS))
@@ -196,7 +210,7 @@ def agent_skill_report(events: DataFrame, slots: DataFrame, legs: DataFrame, age
         chosen = chosen.join(members, "agent_id", "left_semi")
     all_skills = in_period.join(members, "agent_id", "left_semi")
 
-    ev = events.join(members, "agent_id", "left_semi").where(F.col("date_time") >= ts_lit(begin - timedelta(days=2)))
+    ev = events.join(members, "agent_id", "left_semi").where(F.col("date_time") >= ts_lit(begin - EVENT_LOOKBACK))
     states = state_time_pivot(ev, 0, begin, end, as_of).drop("period")
     breaks = states.select("agent_id", *REASON_COLUMNS)
 
@@ -232,7 +246,8 @@ def agent_skill_performance(spark: SparkSession, data_dir: str, begin=REPORT_BEG
                             as_of=REPORT_END) -> DataFrame:
     """Agent x skill rows plus an agent summary row: state times, handling KPIs, repeat-call shares."""
     cat = Catalog(spark, data_dir)
-    return agent_skill_report(cat.agent_events, cat.agent_skill_intervals, cat.call_legs, cat.agents,
+    events, slots, legs = _scorecard_inputs(cat, parse_ts(begin), parse_ts(end))
+    return agent_skill_report(events, slots, legs, cat.agents,
                               cat.name_lookup, parse_ts(begin), parse_ts(end), parse_ts(as_of), skills, agent_ids)
 
 
@@ -242,7 +257,8 @@ def team_skill_performance(spark: SparkSession, data_dir: str, begin=REPORT_BEGI
     """The agent x skill report scoped by team: default skill hidden, open sessions not counted,
     and agents without events in the period left out."""
     cat = Catalog(spark, data_dir)
-    return agent_skill_report(cat.agent_events, cat.agent_skill_intervals, cat.call_legs, cat.agents,
+    events, slots, legs = _scorecard_inputs(cat, parse_ts(begin), parse_ts(end))
+    return agent_skill_report(events, slots, legs, cat.agents,
                               cat.name_lookup, parse_ts(begin), parse_ts(end), None, skills, agent_ids,
                               teams, hide_default=True, require_events=True)
 
@@ -300,7 +316,7 @@ def team_intervals_report(events: DataFrame, slots: DataFrame, legs: DataFrame,
         F.countDistinct(F.when(success, F.col("digits_dialed"))).alias("numbers_reached"))
 
     ev = events.join(members, "agent_id", "left_semi").where(
-        (F.col("date_time") >= ts_lit(begin - timedelta(days=2))))
+        (F.col("date_time") >= ts_lit(begin - EVENT_LOOKBACK)))
     states = state_time_pivot(ev, grain, begin, end, as_of)
     bounds = (daily_login_bounds(events.where(_between("date_time", begin, end)).join(members, "agent_id", "left_semi"))
               .select(F.col("agent_id").alias("_b_agent"), F.col("day").alias("_b_day"), "first_login", "last_logout"))
@@ -346,6 +362,7 @@ def team_intervals_by_location(spark: SparkSession, data_dir: str, begin=REPORT_
                                as_of=REPORT_END) -> DataFrame:
     """Period x agent report by location: inbound and outbound KPIs, clipped state time, login bounds."""
     cat = Catalog(spark, data_dir)
-    return team_intervals_report(cat.agent_events, cat.agent_skill_intervals, cat.call_legs, cat.agents,
+    events, slots, legs = _scorecard_inputs(cat, parse_ts(begin), parse_ts(end))
+    return team_intervals_report(events, slots, legs, cat.agents,
                                  cat.name_lookup, parse_ts(begin), parse_ts(end), grain, parse_ts(as_of),
                                  locations, teams, agent_ids)

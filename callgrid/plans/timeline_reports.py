@@ -11,10 +11,14 @@ from callgrid.functions.columns import parse_ts, ts_lit
 from callgrid.operators import timeline
 from callgrid.operators.dialer import lookup_names
 from callgrid.operators.legs import leg_start
-from callgrid.plans import REPORT_BEGIN, REPORT_END
+from callgrid.plans import REPORT_BEGIN, REPORT_END, in_range, legs_ended_since
 from callgrid.sources.tables import Catalog
 
 
+# How far before the period not-ready pieces are searched for a spell's start.
+LOOKBACK = timedelta(days=2)
+
+
 def stitch_not_ready(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole not-ready spells rebuilt from their quarter-hour pieces, with each spell's true start."""
     return timeline.stitch_not_ready(Catalog(spark, data_dir).agent_events)
@@ -32,7 +36,7 @@ def scope_agents(agents: DataFrame, teams: list[int] | None = None,
 
 def activity_timeline(events: DataFrame, legs: DataFrame, agents: DataFrame, name_lookup: DataFrame,
                       begin: datetime, end: datetime, teams: list[int] | None = None,
-                      agent_ids: list[int] | None = None, lookback: timedelta = timedelta(days=2)) -> DataFrame:
+                      agent_ids: list[int] | None = None, lookback: timedelta | None = None) -> DataFrame:
     """Per-agent timeline of state changes and calls in [begin, end).
 
     Logins and logouts at their stamp; each not-ready spell closing in the
@@ -42,6 +46,7 @@ def activity_timeline(events: DataFrame, legs: DataFrame, agents: DataFrame, nam
     ranks rows that share a second (login, call start, call end, not-ready,
     ready, logout).
     """
+    lookback = LOOKBACK if lookback is None else lookback
     scope = scope_agents(agents, teams, agent_ids)
     members = scope.select("agent_id")
     ev = (events.where((F.col("date_time") >= ts_lit(begin - lookback)) & (F.col("date_time") < ts_lit(end)))
@@ -76,5 +81,7 @@ def agent_activity_timeline(spark: SparkSession, data_dir: str, begin=REPORT_BEG
                             agent_ids: list[int] | None = None) -> DataFrame:
     """Per-agent timeline of logins, logouts, whole not-ready spells, READY moments and calls."""
     cat = Catalog(spark, data_dir)
-    return activity_timeline(cat.agent_events, cat.call_legs, cat.agents, cat.name_lookup,
-                             parse_ts(begin), parse_ts(end), teams, agent_ids)
+    b, e = parse_ts(begin), parse_ts(end)
+    return activity_timeline(cat.table("agent_events", in_range("date_time", b - LOOKBACK, e)),
+                             cat.table("call_legs", legs_ended_since(b)), cat.agents, cat.name_lookup,
+                             b, e, teams, agent_ids)

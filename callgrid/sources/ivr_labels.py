@@ -26,7 +26,6 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from callgrid.functions import rules
 from callgrid.functions.columns import ts_lit
@@ -274,11 +273,16 @@ def lookback_start(as_of: datetime, days: int = 3) -> datetime:
 
 
 def last_label_per_call(labels: DataFrame) -> DataFrame:
-    """Labels at each call guid's latest event time; a null label there gives none."""
-    w = Window.partitionBy("call_guid")
-    return (labels.withColumn("_last", F.max("event_dt").over(w))
-            .where((F.col("event_dt") == F.col("_last")) & F.col("event").isNotNull())
-            .drop("_last"))
+    """Labels at each call guid's latest event time; a null label there gives none.
+
+    The latest time is a grouped maximum (partial before the shuffle) joined
+    back, so a call with a huge trace is split by adaptive skew handling
+    instead of being sorted whole in one task.
+    """
+    last = labels.groupBy(F.col("call_guid").alias("_g")).agg(F.max("event_dt").alias("_last"))
+    return (labels.join(last, (labels["call_guid"] == last["_g"]) & (labels["event_dt"] == last["_last"]))
+            .where(F.col("event").isNotNull())
+            .drop("_g", "_last"))
 
 
 def sync_ivr_labels(store: LabelTable, elements: DataFrame, details: DataFrame, as_of: datetime,

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 L, I, S, TS, D = T.LongType(), T.IntegerType(), T.StringType(), T.TimestampNTZType(), T.DateType()
@@ -93,7 +93,7 @@ DEDUP_KEYS: dict[str, list[str] | None] = {
     "dial_log": ["contact_log_id"],
     "agent_events": None,
     "agent_skill_intervals": None,
-    "skill_intervals": None,
+    "skill_intervals": ["date_time", "skill_id"],
     "agent_states": None,
     "ivr_details": None,
 }
@@ -131,7 +131,18 @@ class Catalog:
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.data_dir, name)
 
-    def table(self, name: str) -> DataFrame:
+    def table(self, name: str, where: Column | None = None) -> DataFrame:
+        """Table ``name`` without repeated rows; with ``where``, only the rows it keeps.
+
+        Copies share every column, so filtering before removing repeats gives
+        the same rows as filtering after.  Filtering first lets the predicate
+        reach the Parquet scan: Spark cannot push a filter on a non-key column
+        below a de-duplication by key, so a report that filters the
+        de-duplicated table afterwards would read the whole table.
+        """
+        if where is not None:
+            df = self.raw(name).where(where)
+            return df if self.clean else drop_repeats(df, name)
         if name not in self._cache:
             df = self.raw(name)
             self._cache[name] = df if self.clean else drop_repeats(df, name)
