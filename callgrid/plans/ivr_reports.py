@@ -159,3 +159,59 @@ def ivr_conversion(spark: SparkSession, data_dir: str,
     return ratios.select("location_id", "location", "entered", "out_of_hours", "client_to_agent",
                          "installer_to_agent", *rules.IVR_TOPICS, "p_transferred",
                          *[f"p_{t}" for t in rules.IVR_TOPICS])
+
+
+def _milestone_sql(alias: str = "p") -> str:
+    cols = []
+    for name, pattern, exact in rules.IVR_MILESTONES:
+        test = f"lower({alias}.event) = lower('{pattern}')" if exact else f"{alias}.event ILIKE '{pattern}'"
+        cols.append(f"count(*) FILTER (WHERE {test}) AS {name}")
+    return ",\n       ".join(cols)
+
+
+_MILESTONE_COUNTS_CTE = """
+WITH """ + _LABELS_SQL + """,
+l AS (SELECT DISTINCT call_guid, element_id, event, start_dt, end_dt, event_dt, script_name, ani, dnis, session_id
+      FROM le WHERE event_dt >= TIMESTAMP '2025-03-01' AND event_dt < TIMESTAMP '2025-04-01'),
+p AS (SELECT b.* FROM l m JOIN l b ON b.call_guid = m.call_guid AND b.event_dt >= m.event_dt
+      WHERE m.event ILIKE 'Begin_NPP_%_Welcome'),
+c AS (SELECT p.script_name, p.dnis,
+       """ + _milestone_sql() + """
+      FROM p GROUP BY 1, 2),
+nums AS (SELECT s.name AS dnis, s.parent_code AS location_id, loc.name AS location,
+           (SELECT min(x.name) FROM name_lookup x WHERE x.kind = 'location_number' AND x.detail = 'pstn'
+              AND x.parent_code = s.parent_code) AS pstn_dnis
+         FROM name_lookup s LEFT JOIN name_lookup loc ON loc.kind = 'location' AND loc.code = s.parent_code
+         WHERE s.kind = 'location_number' AND s.detail = 'script')
+"""
+
+IVR_MILESTONE_COUNTS_SQL = _MILESTONE_COUNTS_CTE + "SELECT * FROM c"
+
+
+def _ratio_sql(num: str, den: str) -> str:
+    return f"CASE WHEN ({den}) = 0 THEN 0.0 ELSE ({num}) * 1.0 / ({den}) END"
+
+
+_TOPICS_SUM = " + ".join(rules.IVR_TOPICS)
+
+IVR_FUNNEL_BY_REGION_SQL = _MILESTONE_COUNTS_CTE + f"""
+SELECT nums.location_id, nums.location, nums.pstn_dnis, c.*,
+  {_ratio_sql("client_to_agent + installer_to_agent", "entered - out_of_hours")} AS p_transferred,
+  {", ".join(f"{_ratio_sql(t, _TOPICS_SUM)} AS p_{t}" for t in rules.IVR_TOPICS)}
+FROM c JOIN nums ON nums.dnis = c.dnis
+WHERE c.script_name IS DISTINCT FROM '{rules.FUNNEL_EXCLUDED_SCRIPT}' AND c.script_name IS NOT NULL
+  AND nums.location_id IS NOT NULL
+"""
+
+IVR_CONVERSION_SQL = _MILESTONE_COUNTS_CTE + f""",
+g AS (SELECT nums.location_id, nums.location,
+        {", ".join(f"sum({name}) AS {name}" for name, _, _ in rules.IVR_MILESTONES)}
+      FROM c JOIN nums ON nums.dnis = c.dnis
+      WHERE c.script_name <> '{rules.FUNNEL_EXCLUDED_SCRIPT}'
+      GROUP BY 1, 2)
+SELECT location_id, location, entered, out_of_hours, client_to_agent, installer_to_agent,
+  {", ".join(rules.IVR_TOPICS)},
+  {_ratio_sql("client_to_agent + installer_to_agent", "entered - out_of_hours")} AS p_transferred,
+  {", ".join(f"{_ratio_sql(t, _TOPICS_SUM)} AS p_{t}" for t in rules.IVR_TOPICS)}
+FROM g
+"""

@@ -9,6 +9,9 @@ CASES = [
     (ir.build_ivr_labels, ir.BUILD_IVR_LABELS_SQL),
     (ir.labels_after_marker, ir.LABELS_AFTER_MARKER_SQL),
     (ir.last_ivr_label, ir.LAST_IVR_LABEL_SQL),
+    (ir.ivr_milestone_counts, ir.IVR_MILESTONE_COUNTS_SQL),
+    (ir.ivr_funnel_by_region, ir.IVR_FUNNEL_BY_REGION_SQL),
+    (ir.ivr_conversion, ir.IVR_CONVERSION_SQL),
 ]
 
 
