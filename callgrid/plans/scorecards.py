@@ -366,3 +366,59 @@ def team_intervals_by_location(spark: SparkSession, data_dir: str, begin=REPORT_
     return team_intervals_report(events, slots, legs, cat.agents,
                                  cat.name_lookup, parse_ts(begin), parse_ts(end), grain, parse_ts(as_of),
                                  locations, teams, agent_ids)
+
+
+def _int_div_sql(num: str, den: str) -> str:
+    return f"CASE WHEN ({den}) = 0 THEN 0 ELSE CAST(trunc(({num}) / ({den})) AS BIGINT) END"
+
+
+def _agent_performance_sql() -> str:
+    reasons = []
+    for name, code in SCORECARD_REASONS.items():
+        extra = " AND event = 3" if code == 0 else ""
+        reasons.append(f"sum(CASE WHEN reason_code = {code}{extra} THEN duration ELSE 0 END) AS {name}")
+    sums = [f"sum(coalesce({c}, 0)) AS {c}" for c in SKILL_COUNTERS]
+    n = "(calls_handled + agent_out_calls)"
+    in_talk = "(talk_in_time + talk_other_time + talk_reserve_time)"
+    out_talk = "(talk_out_time + talk_auto_out_time + talk_preview_time)"
+    work = f"(hold_time + wrap_time + post_processing_time + outbound_time + {in_talk} + {out_talk})"
+
+    def share(num: str, den: str) -> str:
+        return f"CASE WHEN ({den}) = 0 THEN 0.0 ELSE ({num}) * 1.0 / ({den}) END"
+
+    return f"""
+WITH s AS (SELECT DISTINCT * FROM agent_skill_intervals
+           WHERE date_time >= TIMESTAMP '2025-03-01' AND date_time < TIMESTAMP '2025-04-01'),
+e AS (SELECT DISTINCT * FROM agent_events
+      WHERE date_time >= TIMESTAMP '2025-03-01' AND date_time < TIMESTAMP '2025-04-01'
+        AND agent_id IN (SELECT agent_id FROM s)),
+lvl AS (SELECT agent_id, date_time, max(coalesce(logged_on_time, 0)) AS lo, max(coalesce(avail_time, 0)) AS rd,
+          max(coalesce(not_ready_time, 0)) AS nr FROM s GROUP BY 1, 2),
+a AS (SELECT agent_id, sum(lo) AS logged_on_time, sum(rd) AS ready_time, sum(nr) AS not_ready_time
+      FROM lvl GROUP BY 1),
+k AS (SELECT agent_id, {", ".join(sums)},
+        sum(coalesce(work_ready_time + work_not_ready_time, 0)) AS wrap_time FROM s GROUP BY 1),
+r AS (SELECT agent_id, {", ".join(reasons)},
+        CAST(trunc(avg(CASE WHEN reason_code = 80 THEN duration ELSE 0 END)) AS BIGINT) AS outbound_avg_time
+      FROM e GROUP BY 1),
+x AS (SELECT * FROM a JOIN k USING (agent_id) JOIN r USING (agent_id))
+SELECT x.agent_id, g.first_name || ' ' || g.last_name AS agent_name, g.enterprise_name AS agent_login,
+  logged_on_time, ready_time, not_ready_time, logged_on_time - ready_time - not_ready_time AS busy_time,
+  {share("post_processing_time", "logged_on_time")} AS post_processing_share,
+  {share("outbound_time", "logged_on_time")} AS outbound_share,
+  {share("not_ready_time", "logged_on_time")} AS not_ready_share,
+  calls_handled AS handled, agent_out_calls AS out_calls,
+  {_int_div_sql(f"{in_talk} + {out_talk}", n)} AS avg_talk, {_int_div_sql("wrap_time", n)} AS avg_wrap,
+  {_int_div_sql("hold_time", n)} AS avg_hold, {_int_div_sql("post_processing_time", n)} AS avg_post_processing,
+  {_int_div_sql("ready_time + reserved_state_time", n)} AS avg_ready,
+  {_int_div_sql(in_talk, "calls_handled")} AS avg_in_talk, {_int_div_sql(out_talk, "agent_out_calls")} AS avg_out_talk,
+  {share(work, f"{work} + ready_time + reserved_state_time")} AS occ,
+  CASE WHEN logged_on_time - not_ready_time = 0 THEN 0.0
+       WHEN logged_on_time - lunch_time = 0 THEN NULL
+       ELSE ({work} + ready_time + reserved_state_time) * 1.0 / (logged_on_time - lunch_time) END AS utz,
+  {", ".join(SCORECARD_REASONS)}, outbound_avg_time
+FROM x LEFT JOIN agents g ON g.agent_id = x.agent_id
+"""
+
+
+AGENT_PERFORMANCE_SQL = _agent_performance_sql()

@@ -8,10 +8,17 @@ from callgrid.sources.tables import Catalog
 from rowcompare import assert_same_rows
 
 
+CASES = [
+    (cr.campaign_performance, cr.CAMPAIGN_PERFORMANCE_SQL),
+    (cr.agent_channel_performance, cr.AGENT_CHANNEL_PERFORMANCE_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_campaign_performance_matches_sql(spark, request, which):
+def test_matches_sql(spark, request, which, query, sql):
     data_dir = request.getfixturevalue(which)
-    assert_same_rows(cr.campaign_performance(spark, data_dir), cr.CAMPAIGN_PERFORMANCE_SQL, data_dir)
+    assert_same_rows(query(spark, data_dir), sql, data_dir)
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])

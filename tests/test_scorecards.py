@@ -7,6 +7,13 @@ from callgrid.operators.state_time import state_time_pivot
 from callgrid.plans import agent_reports as ar
 from callgrid.plans import scorecards as sc
 from callgrid.sources.tables import Catalog
+from rowcompare import assert_same_rows
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_agent_performance_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(sc.agent_performance(spark, data_dir), sc.AGENT_PERFORMANCE_SQL, data_dir)
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
