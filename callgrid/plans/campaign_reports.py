@@ -537,3 +537,58 @@ LEFT JOIN name_lookup tm ON tm.kind = 'team' AND tm.code = g.team_id
 
 
 AGENT_CHANNEL_PERFORMANCE_SQL = _channel_sql("2025-03-01", "2025-04-01")
+
+
+def _call_summary_sql() -> str:
+    outcomes = rules.DIAL_OUTCOMES
+    counts = ",\n        ".join(
+        f"count(*) FILTER (WHERE phone_result_id IN ({', '.join(map(str, codes))})) AS n_{c}"
+        for c, codes in outcomes.items())
+
+    def share(num: str) -> str:
+        return f"CASE WHEN attempts = 0 THEN 0.0 ELSE {num} * 1.0 / attempts END"
+
+    return rf"""
+WITH d AS (SELECT DISTINCT *, CAST(time_from AS DATE) AS day FROM dial_log
+           WHERE time_from >= TIMESTAMP '2025-03-01' AND time_from < TIMESTAMP '2025-04-01'),
+l AS (SELECT DISTINCT * FROM call_legs
+      WHERE date_time - to_seconds(duration) >= TIMESTAMP '2025-03-01'
+        AND date_time - to_seconds(duration) <= TIMESTAMP '2025-04-01'),
+k AS (SELECT l.*, ag.peripheral_number,
+        (SELECT min(s.date_time) FROM l s
+          WHERE s.router_call_key_day = l.router_call_key_day AND s.router_call_key = l.router_call_key) AS anchor,
+        coalesce(TRY_CAST(nullif(regexp_extract(l.variable4, '^\s*([+-]?[0-9]+)\s*$', 1), '') AS BIGINT), 0) AS leg_contact
+      FROM l JOIN agents ag ON ag.agent_id = l.agent_id),
+x AS (SELECT d.day, d.campaign_id, d.agent_peripheral, k.talk_time AS lt, k.hold_time AS lh
+      FROM d LEFT JOIN k ON k.peripheral_number = d.agent_peripheral AND k.leg_contact = d.contact_id
+        AND right(k.ani, 10) = right(d.phone_number, 10)
+        AND d.client_dial_end - INTERVAL 2 SECOND <= k.anchor AND k.anchor < d.agent_distributed + INTERVAL 2 SECOND),
+t AS (SELECT day, campaign_id, coalesce(sum(lt), 0) AS talk_time,
+        CAST(trunc(avg(lt)) AS BIGINT) + CAST(trunc(avg(lh)) AS BIGINT) AS avg_talk_hold, count(*) AS voice_calls
+      FROM x WHERE agent_peripheral IS NOT NULL GROUP BY 1, 2),
+a AS (SELECT day, campaign_id, count(*) AS attempts,
+        {counts}
+      FROM d WHERE client_dial_start IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT day, campaign_id, count(*) AS records FROM (
+        SELECT DISTINCT CAST(insert_date AS DATE) AS day, campaign_id, contact_id FROM contacts
+         WHERE insert_date >= TIMESTAMP '2025-03-01' AND insert_date < TIMESTAMP '2025-04-01'
+        UNION
+        SELECT DISTINCT CAST(last_return_to_work AS DATE), campaign_id, contact_id FROM contacts
+         WHERE last_return_to_work >= TIMESTAMP '2025-03-01' AND last_return_to_work < TIMESTAMP '2025-04-01')
+      GROUP BY 1, 2),
+keys AS (SELECT day, campaign_id FROM t UNION SELECT day, campaign_id FROM a UNION SELECT day, campaign_id FROM r),
+m AS (SELECT keys.day, keys.campaign_id, coalesce(r.records, 0) AS records, coalesce(a.attempts, 0) AS attempts,
+        coalesce(t.talk_time, 0) AS talk_time, coalesce(t.avg_talk_hold, 0) AS avg_talk_hold,
+        coalesce(t.voice_calls, 0) AS voice_calls,
+        {", ".join(f"coalesce(a.n_{c}, 0) AS n_{c}" for c in outcomes)}
+      FROM keys LEFT JOIN t USING (day, campaign_id) LEFT JOIN a USING (day, campaign_id)
+      LEFT JOIN r USING (day, campaign_id))
+SELECT m.day, m.campaign_id, n.name AS campaign_name, records, attempts, talk_time, avg_talk_hold, voice_calls,
+  {", ".join(f"n_{c}" for c in outcomes)},
+  {share("n_voice")} AS share_voice, {share("n_wrong_number")} AS share_wrong_number,
+  {share("n_fax_machine")} AS share_fax_machine
+FROM m LEFT JOIN name_lookup n ON n.kind = 'campaign' AND n.code = m.campaign_id
+"""
+
+
+CAMPAIGN_CALL_SUMMARY_SQL = _call_summary_sql()

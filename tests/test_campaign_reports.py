@@ -11,6 +11,7 @@ from rowcompare import assert_same_rows
 CASES = [
     (cr.campaign_performance, cr.CAMPAIGN_PERFORMANCE_SQL),
     (cr.agent_channel_performance, cr.AGENT_CHANNEL_PERFORMANCE_SQL),
+    (cr.campaign_call_summary, cr.CAMPAIGN_CALL_SUMMARY_SQL),
 ]
 
 
