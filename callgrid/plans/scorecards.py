@@ -46,20 +46,23 @@ def _wrap() -> Column:
     return F.coalesce(F.col("work_ready_time") + F.col("work_not_ready_time"), F.lit(0))
 
 
-def agent_level_counters(slots: DataFrame, keys: list) -> DataFrame:
-    """Logged-on, ready and not-ready seconds per key, each slot counted once."""
-    per_slot = slots.groupBy("agent_id", "date_time", *[k for k in keys if k != "agent_id"]).agg(
-        F.max(zero("logged_on_time")).alias("_lo"), F.max(zero("avail_time")).alias("_rd"),
-        F.max(zero("not_ready_time")).alias("_nr"))
-    return per_slot.groupBy(*keys).agg(F.sum("_lo").cast("bigint").alias("logged_on_time"),
-                                       F.sum("_rd").cast("bigint").alias("ready_time"),
-                                       F.sum("_nr").cast("bigint").alias("not_ready_time"))
-
+def slot_counters(slots: DataFrame, keys: list) -> DataFrame:
+    """Counters per key in one two-level aggregation.
 
-def skill_level_counters(slots: DataFrame, keys: list) -> DataFrame:
-    """Null-as-zero sums of the per-skill counters, wrap included."""
-    return slots.groupBy(*keys).agg(*[F.sum(zero(c)).cast("bigint").alias(c) for c in SKILL_COUNTERS],
-                                    F.sum(_wrap()).cast("bigint").alias("wrap_time"))
+    Per (agent, slot, keys): the largest agent-level value (logged on,
+    ready, not ready; repeated on every skill row) and the null-as-zero
+    sums of the per-skill counters, wrap included.  Then everything is
+    summed per key.
+    """
+    per_slot_keys = list(dict.fromkeys(["agent_id", "date_time", *keys]))
+    per_slot = slots.groupBy(*per_slot_keys).agg(
+        F.max(zero("logged_on_time")).alias("_lo"), F.max(zero("avail_time")).alias("_rd"),
+        F.max(zero("not_ready_time")).alias("_nr"),
+        *[F.sum(zero(c)).alias(c) for c in SKILL_COUNTERS], F.sum(_wrap()).alias("wrap_time"))
+    return per_slot.groupBy(*keys).agg(
+        F.sum("_lo").cast("bigint").alias("logged_on_time"), F.sum("_rd").cast("bigint").alias("ready_time"),
+        F.sum("_nr").cast("bigint").alias("not_ready_time"),
+        *[F.sum(c).cast("bigint").alias(c) for c in SKILL_COUNTERS + ["wrap_time"]])
 
 
 def scope_slots(slots: DataFrame, agents: DataFrame, teams: list[int] | None,
@@ -103,9 +106,7 @@ def agent_performance_report(events: DataFrame, slots: DataFrame, agents: DataFr
         reason_cols.append(F.sum(F.when(hit, F.col("duration")).otherwise(0)).cast("bigint").alias(name))
     outbound_avg = F.avg(F.when(F.col("reason_code") == rules.REASON_OUTBOUND, F.col("duration")).otherwise(0))
     reasons = ev.groupBy("agent_id").agg(*reason_cols, outbound_avg.cast("bigint").alias("outbound_avg_time"))
-    out = (agent_level_counters(sl, ["agent_id"])
-           .join(skill_level_counters(sl, ["agent_id"]), "agent_id")
-           .join(reasons, "agent_id"))
+    out = slot_counters(sl, ["agent_id"]).join(reasons, "agent_id")
     handled, out_calls = F.col("calls_handled"), F.col("agent_out_calls")
     n = handled + out_calls
     in_talk = F.col("talk_in_time") + F.col("talk_other_time") + F.col("talk_reserve_time")
@@ -163,13 +164,12 @@ def _handling(df: DataFrame) -> list[Column]:
             ratio(login - nr, login, None).alias("utz")]
 
 
-def _repeat_counts(legs: DataFrame, begin: datetime, end: datetime, keys: list[str],
-                   lookahead_minutes: int = 480) -> DataFrame:
+def repeat_served(legs: DataFrame, begin: datetime, end: datetime, lookahead_minutes: int = 480) -> DataFrame:
+    """Distinct (agent, skill, caller) of period legs whose caller is a multi-leg caller."""
     ahead = legs.where(_between("date_time", begin, end + timedelta(minutes=lookahead_minutes)))
     callers = lg.multi_leg_callers(ahead.select("ani", *lg.CALL_KEY, "date_time", "duration"))
     return (legs.where(_between("date_time", begin, end) & F.col("agent_id").isNotNull() & F.col("ani").isNotNull())
-            .select(*keys, "ani").distinct().join(callers, "ani", "left_semi")
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias("repeat_anis")))
+            .select("agent_id", "skill_id", "ani").distinct().join(callers, "ani", "left_semi"))
 
 
 REASON_COLUMNS = [f"{name}_time" for name in rules.BUSINESS_REASONS.values()] + ["other_time"]
@@ -214,16 +214,18 @@ def agent_skill_report(events: DataFrame, slots: DataFrame, legs: DataFrame, age
     states = state_time_pivot(ev, 0, begin, end, as_of).drop("period")
     breaks = states.select("agent_id", *REASON_COLUMNS)
 
-    skill_rows = (agent_level_counters(chosen, ["agent_id", "skill_id"])
+    served = repeat_served(legs, begin, end)
+    skill_repeat = served.groupBy("agent_id", "skill_id").agg(F.count(F.lit(1)).alias("repeat_anis"))
+    agent_repeat = (served.select("agent_id", "ani").distinct()
+                    .groupBy("agent_id").agg(F.count(F.lit(1)).alias("repeat_anis")))
+    skill_rows = (slot_counters(chosen, ["agent_id", "skill_id"])
                   .withColumnRenamed("logged_on_time", "login_time")
-                  .join(skill_level_counters(chosen, ["agent_id", "skill_id"]), ["agent_id", "skill_id"])
                   .join(breaks, "agent_id", "left")
-                  .join(_repeat_counts(legs, begin, end, ["agent_id", "skill_id"]), ["agent_id", "skill_id"], "left")
+                  .join(skill_repeat, ["agent_id", "skill_id"], "left")
                   .withColumn("order_id", F.lit(0)))
-    agent_rows = (agent_level_counters(all_skills, ["agent_id"]).select("agent_id", "ready_time")
-                  .join(skill_level_counters(all_skills, ["agent_id"]), "agent_id")
+    agent_rows = (slot_counters(all_skills, ["agent_id"]).drop("logged_on_time", "not_ready_time")
                   .join(states.select("agent_id", "login_time", "not_ready_time", *REASON_COLUMNS), "agent_id", "left")
-                  .join(_repeat_counts(legs, begin, end, ["agent_id"]), "agent_id", "left")
+                  .join(agent_repeat, "agent_id", "left")
                   .withColumn("skill_id", F.lit(None).cast("bigint"))
                   .withColumn("order_id", F.lit(1)))
 
@@ -296,8 +298,7 @@ def team_intervals_report(events: DataFrame, slots: DataFrame, legs: DataFrame,
     members = scope.select("agent_id")
     sl = (slots.where(_between("date_time", begin, end)).join(members, "agent_id", "left_semi")
           .withColumn("period", period_key("date_time", grain, begin)))
-    inbound = (agent_level_counters(sl, ["agent_id", "period"]).drop("logged_on_time", "not_ready_time")
-               .join(skill_level_counters(sl, ["agent_id", "period"]), ["agent_id", "period"]))
+    inbound = slot_counters(sl, ["agent_id", "period"]).drop("logged_on_time", "not_ready_time")
 
     out_legs = (legs.where(_between("date_time", begin, end) & lg.is_outbound()
                            & F.col("agent_id").isNotNull() & F.col("skill_id").isNotNull())
