@@ -474,69 +474,109 @@ FROM m LEFT JOIN name_lookup n ON n.kind = 'campaign' AND n.code = m.campaign_id
 """
 
 
-def _channel_sql(begin: str, end: str) -> str:
+def _channel_sql(begin: str, end: str, by_day: bool = False) -> str:
     """DuckDB statement of the per-agent channel mix for log rows in [begin, end)
-    and legs whose local switch start lies in [begin, end]."""
+    and legs whose local switch start lies in [begin, end]; with ``by_day``
+    keyed by (day, agent), calls anchored within their day, and with the
+    day's reason times, counters and shares added."""
     def share(num: str, den: str) -> str:
         return f"CASE WHEN ({den}) = 0 THEN 0.0 ELSE ({num}) * 1.0 / ({den}) END"
 
     inbound = ("peripheral_call_type IN (2, 3, 4, 5, 6, 12) AND talk_time > 0 "
                "AND (variable1 IS NULL OR variable1 <> 'Исходящий')")
+    day = "day, " if by_day else ""
+    same_day = "AND s.leg_day = l.leg_day" if by_day else ""
+    key_cols = ["day", "agent_id"] if by_day else ["agent_id"]
+    keys = ", ".join(key_cols)
+    using = f"USING ({keys})"
+    states = ""
+    state_cols = ""
+    state_join = ""
+    state_ids = ""
+    if by_day:
+        reason_sums = ", ".join(f"coalesce(sum(duration) FILTER (WHERE reason_code = {code}), 0) AS {name}"
+                                for name, code in TODAY_REASONS.items())
+        states = f""",
+ev AS (SELECT CAST(date_time AS DATE) AS day, agent_id, {reason_sums}
+       FROM (SELECT DISTINCT * FROM agent_events)
+       WHERE date_time >= TIMESTAMP '{begin}' AND date_time < TIMESTAMP '{end}'
+         AND agent_id IN (SELECT agent_id FROM agents) GROUP BY 1, 2),
+sl AS (SELECT day, agent_id, sum(lo) AS logged_on_time, sum(nr) AS not_ready_time FROM (
+         SELECT CAST(date_time AS DATE) AS day, agent_id, date_time, max(coalesce(logged_on_time, 0)) AS lo,
+                max(coalesce(not_ready_time, 0)) AS nr
+         FROM (SELECT DISTINCT * FROM agent_skill_intervals)
+         WHERE date_time >= TIMESTAMP '{begin}' AND date_time < TIMESTAMP '{end}'
+           AND agent_id IN (SELECT agent_id FROM agents) GROUP BY 1, 2, 3) GROUP BY 1, 2)"""
+        state_ids = f" UNION SELECT {keys} FROM ev UNION SELECT {keys} FROM sl"
+        state_join = f" LEFT JOIN ev {using} LEFT JOIN sl {using}"
+        state_cols = ", " + ", ".join(f"coalesce({name}, 0) AS {name}" for name in TODAY_REASONS) + \
+            ", coalesce(logged_on_time, 0) AS logged_on_time, coalesce(not_ready_time, 0) AS not_ready_time"
+    tail = ""
+    if by_day:
+        tail = (", " + ", ".join(TODAY_REASONS) + ", logged_on_time, not_ready_time, "
+                + share("post_processing_time", "logged_on_time") + " AS post_processing_share, "
+                + share("outbound_time", "logged_on_time") + " AS outbound_share, "
+                + share("not_ready_time", "logged_on_time") + " AS not_ready_share")
     return rf"""
-WITH tcl AS (SELECT d.*, g.agent_id AS log_agent_id FROM (SELECT DISTINCT * FROM dial_log) d
+WITH tcl AS (SELECT d.*, g.agent_id AS log_agent_id, CAST(d.time_from AS DATE) AS day
+             FROM (SELECT DISTINCT * FROM dial_log) d
              JOIN agents g ON g.peripheral_number = d.agent_peripheral
              WHERE d.time_from >= TIMESTAMP '{begin}' AND d.time_from < TIMESTAMP '{end}'),
-tcd AS (SELECT * FROM (SELECT DISTINCT * FROM call_legs)
+tcd AS (SELECT *, CAST(start_utc + INTERVAL 3 HOUR AS DATE) AS leg_day FROM (SELECT DISTINCT * FROM call_legs)
         WHERE start_utc + INTERVAL 3 HOUR >= TIMESTAMP '{begin}' AND start_utc + INTERVAL 3 HOUR <= TIMESTAMP '{end}'
           AND agent_id IN (SELECT agent_id FROM agents)),
 k AS (SELECT l.*, ag.peripheral_number,
         (SELECT min(s.date_time - to_seconds(s.duration)) FROM tcd s
-          WHERE s.router_call_key_day = l.router_call_key_day AND s.router_call_key = l.router_call_key) AS anchor,
+          WHERE s.router_call_key_day = l.router_call_key_day AND s.router_call_key = l.router_call_key {same_day}) AS anchor,
         coalesce(TRY_CAST(nullif(regexp_extract(l.variable4, '^\s*([+-]?[0-9]+)\s*$', 1), '') AS BIGINT), 0) AS leg_contact
       FROM tcd l JOIN agents ag ON ag.agent_id = l.agent_id),
 x AS (SELECT tcl.*, k.agent_id AS leg_agent, k.talk_time AS lt
       FROM tcl LEFT JOIN k ON k.peripheral_number = tcl.agent_peripheral AND k.leg_contact = tcl.contact_id
         AND right(k.ani, 10) = right(tcl.phone_number, 10)
         AND tcl.client_dial_end - INTERVAL 2 SECOND <= k.anchor AND k.anchor < tcl.agent_distributed + INTERVAL 2 SECOND),
-tries AS (SELECT log_agent_id AS agent_id,
+tries AS (SELECT {day}log_agent_id AS agent_id,
             count(*) FILTER (WHERE agent_peripheral IS NOT NULL OR phone_result_id = 209) AS successes
-          FROM tcl WHERE client_dial_start IS NOT NULL GROUP BY 1),
-dialed AS (SELECT leg_agent AS agent_id, count(*) AS voice_calls, coalesce(sum(lt), 0) AS talk_time,
+          FROM tcl WHERE client_dial_start IS NOT NULL GROUP BY ALL),
+dialed AS (SELECT {day}leg_agent AS agent_id, count(*) AS voice_calls, coalesce(sum(lt), 0) AS talk_time,
              count(*) FILTER (WHERE lt >= 1) AS calls_1s, coalesce(sum(lt) FILTER (WHERE lt >= 1), 0) AS calls_1s_time,
              count(*) FILTER (WHERE lt >= 5) AS calls_5s
-           FROM x WHERE leg_agent IS NOT NULL GROUP BY 1),
-manual AS (SELECT agent_id, count(*) AS manual_calls, count(*) FILTER (WHERE talk_time >= 1) AS manual_calls_1s,
+           FROM x WHERE leg_agent IS NOT NULL GROUP BY ALL),
+manual AS (SELECT {"leg_day AS day, " if by_day else ""}agent_id, count(*) AS manual_calls,
+             count(*) FILTER (WHERE talk_time >= 1) AS manual_calls_1s,
              coalesce(sum(talk_time) FILTER (WHERE talk_time >= 1), 0) AS manual_calls_1s_time,
              count(*) FILTER (WHERE talk_time >= 5) AS manual_calls_5s, coalesce(sum(talk_time), 0) AS manual_talk_time
-           FROM tcd WHERE peripheral_call_type = 9 GROUP BY 1),
-inb AS (SELECT agent_id, count(*) AS inbound_calls, sum(talk_time) AS inbound_talk_time,
-          CAST(trunc(avg(talk_time)) AS BIGINT) AS inbound_avg_talk
-        FROM tcd WHERE {inbound} GROUP BY 1),
-ids AS (SELECT agent_id FROM tries UNION SELECT agent_id FROM dialed UNION SELECT agent_id FROM manual
-        UNION SELECT agent_id FROM inb),
-m AS (SELECT ids.agent_id, coalesce(voice_calls, 0) AS voice_calls, coalesce(successes, 0) AS successes,
+           FROM tcd WHERE peripheral_call_type = 9 GROUP BY ALL),
+inb AS (SELECT {"leg_day AS day, " if by_day else ""}agent_id, count(*) AS inbound_calls,
+          sum(talk_time) AS inbound_talk_time, CAST(trunc(avg(talk_time)) AS BIGINT) AS inbound_avg_talk
+        FROM tcd WHERE {inbound} GROUP BY ALL){states},
+ids AS (SELECT {keys} FROM tries UNION SELECT {keys} FROM dialed UNION SELECT {keys} FROM manual
+        UNION SELECT {keys} FROM inb{state_ids}),
+m AS (SELECT {", ".join("ids." + k for k in key_cols)}, coalesce(voice_calls, 0) AS voice_calls,
+        coalesce(successes, 0) AS successes,
         coalesce(calls_1s, 0) AS calls_1s, coalesce(calls_1s_time, 0) AS calls_1s_time,
         coalesce(calls_5s, 0) AS calls_5s, coalesce(talk_time, 0) AS talk_time,
         coalesce(manual_calls, 0) AS manual_calls, coalesce(manual_calls_1s, 0) AS manual_calls_1s,
         coalesce(manual_calls_1s_time, 0) AS manual_calls_1s_time, coalesce(manual_calls_5s, 0) AS manual_calls_5s,
         coalesce(manual_talk_time, 0) AS manual_talk_time, coalesce(inbound_calls, 0) AS inbound_calls,
         coalesce(inbound_talk_time, 0) AS inbound_talk_time, coalesce(inbound_avg_talk, 0) AS inbound_avg_talk
-      FROM ids LEFT JOIN tries USING (agent_id) LEFT JOIN dialed USING (agent_id)
-      LEFT JOIN manual USING (agent_id) LEFT JOIN inb USING (agent_id))
-SELECT tm.name AS team, g.enterprise_name AS agent, m.agent_id, voice_calls, successes, calls_1s, calls_1s_time,
+        {state_cols}
+      FROM ids LEFT JOIN tries {using} LEFT JOIN dialed {using}
+      LEFT JOIN manual {using} LEFT JOIN inb {using}{state_join})
+SELECT {day}tm.name AS team, g.enterprise_name AS agent, m.agent_id, voice_calls, successes, calls_1s, calls_1s_time,
   calls_5s, talk_time, {share("talk_time", "calls_1s")} AS avg_talk,
   manual_calls, manual_calls_1s, manual_calls_1s_time, manual_calls_5s, manual_talk_time,
   {share("manual_talk_time", "manual_calls_1s")} AS avg_manual_talk,
   calls_1s + manual_calls_1s AS total_calls_1s, calls_5s + manual_calls_5s AS total_calls_5s,
   talk_time + manual_talk_time AS total_talk_time,
   {share("talk_time + manual_talk_time", "calls_1s + manual_calls_1s")} AS avg_total_talk,
-  inbound_calls, inbound_talk_time, inbound_avg_talk
+  inbound_calls, inbound_talk_time, inbound_avg_talk{tail}
 FROM m LEFT JOIN agents g ON g.agent_id = m.agent_id
 LEFT JOIN name_lookup tm ON tm.kind = 'team' AND tm.code = g.team_id
 """
 
 
 AGENT_CHANNEL_PERFORMANCE_SQL = _channel_sql("2025-03-01", "2025-04-01")
+DAILY_AGENT_SCORECARD_SQL = _channel_sql("2025-03-01", "2025-04-01", by_day=True)
 
 
 def _call_summary_sql() -> str:

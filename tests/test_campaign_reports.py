@@ -12,6 +12,7 @@ CASES = [
     (cr.campaign_performance, cr.CAMPAIGN_PERFORMANCE_SQL),
     (cr.agent_channel_performance, cr.AGENT_CHANNEL_PERFORMANCE_SQL),
     (cr.campaign_call_summary, cr.CAMPAIGN_CALL_SUMMARY_SQL),
+    (cr.daily_agent_scorecard, cr.DAILY_AGENT_SCORECARD_SQL),
 ]
 
 
