@@ -692,3 +692,6 @@ LEFT JOIN name_lookup cs ON cs.kind = 'contact_state' AND cs.code = y.contact_st
 LEFT JOIN agents g ON g.peripheral_number = y.agent_peripheral
 LEFT JOIN name_lookup tm ON tm.kind = 'team' AND tm.code = g.team_id
 """
+
+AGENT_TEAM_TODAY_SQL = _channel_sql(LIVE_AS_OF.strftime("%Y-%m-%d 00:00:00"),
+                                    LIVE_AS_OF.strftime("%Y-%m-%d %H:%M:%S"), by_day=True)
