@@ -40,3 +40,9 @@ def legs_ended_since(begin) -> Column:
 def switch_start_from(begin) -> Column:
     """Stored UTC starts implied by "the local switch start is at or after ``begin``"."""
     return F.col("start_utc") >= ts_lit(parse_ts(begin) - timedelta(hours=rules.UTC_OFFSET_HOURS))
+
+
+def call_days(begin, end) -> Column:
+    """Voice-menu rows of calls that started on the days from ``begin`` to ``end`` (inclusive)."""
+    return ((F.col("call_start_date") >= F.lit(parse_ts(begin).date()))
+            & (F.col("call_start_date") <= F.lit(parse_ts(end).date())))

@@ -70,6 +70,8 @@ def _scans(plan: str, table: str) -> list[tuple[str, str]]:
     (scorecards.agent_skill_performance, "agent_skill_intervals", "date_time"),
     (agent_reports.skill_interval_kpis, "skill_intervals", "date_time"),
     (timeline_reports.agent_activity_timeline, "agent_events", "date_time"),
+    (ivr_reports.ivr_funnel_by_region, "ivr_elements", "call_start_date"),
+    (call_path_reports.transfers_to_skill, "ivr_details", "call_start_date"),
 ])
 def test_period_filters_reach_the_scan(spark, small_dir, fn, table, column):
     scans = _scans(_plan(fn(spark, small_dir)), table)
