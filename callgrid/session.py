@@ -22,6 +22,11 @@ BASE_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # Post-shuffle partitions are coalesced or split towards this size, and
+    # Parquet files are read in splits of at most this size: a task then
+    # handles a few hundred MB whatever the table size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.ui.enabled": "false",
 }
 
