@@ -423,3 +423,109 @@ FROM x LEFT JOIN agents g ON g.agent_id = x.agent_id
 
 
 AGENT_PERFORMANCE_SQL = _agent_performance_sql()
+
+
+def _agent_skill_sql(as_of: str | None, hide_default: bool, require_events: bool) -> str:
+    """DuckDB statement of the agent x skill report over March 2025 (skills inferred, all agents)."""
+    b, e = "TIMESTAMP '2025-03-01'", "TIMESTAMP '2025-04-01'"
+    secs = "CAST(epoch(date_trunc('second', {})) AS BIGINT)"
+    b_s, e_s = secs.format(b), secs.format(e)
+    opened = ""
+    if as_of is not None:
+        as_s = secs.format(f"TIMESTAMP '{as_of}'")
+        opened = f"""
+      UNION ALL
+      SELECT DISTINCT agent_id, {secs.format('date_time')} AS s, greatest({as_s}, {secs.format('date_time')}) AS t
+      FROM ev i WHERE event = 1 AND NOT EXISTS (
+        SELECT 1 FROM ev o WHERE o.agent_id = i.agent_id AND o.event = 2 AND o.date_time > i.date_time)"""
+    business = ", ".join(str(c) for c in rules.BUSINESS_REASONS)
+    reasons = ", ".join(f"coalesce(sum(sec) FILTER (WHERE reason_code = {code}), 0) AS {name}_time"
+                        for code, name in rules.BUSINESS_REASONS.items())
+    members = "SELECT DISTINCT agent_id FROM chosen0"
+    if require_events:
+        members += (" WHERE agent_id IN (SELECT agent_id FROM (SELECT DISTINCT * FROM agent_events) "
+                    f"WHERE date_time >= {b} AND date_time < {e})")
+    hide = "AND skill_id NOT IN (SELECT code FROM dflt)" if hide_default else ""
+    counters = ", ".join(f"sum(coalesce({c}, 0)) AS {c}" for c in SKILL_COUNTERS)
+    per_slot = f"""max(coalesce(logged_on_time, 0)) AS lo, max(coalesce(avail_time, 0)) AS rd,
+        max(coalesce(not_ready_time, 0)) AS nr, {counters},
+        sum(coalesce(work_ready_time + work_not_ready_time, 0)) AS wrap_time"""
+    sums = "sum(lo) AS login_time, sum(rd) AS ready_time, sum(nr) AS not_ready_time, " + \
+        ", ".join(f"sum({c}) AS {c}" for c in SKILL_COUNTERS + ["wrap_time"])
+    reason_cols = [f"{name}_time" for name in rules.BUSINESS_REASONS.values()] + ["other_time"]
+
+    def finish(alias: str) -> str:
+        busy = f"({alias}.ready_time + {alias}.hold_time + {alias}.reserved_state_time + {alias}.wrap_time + " + \
+            " + ".join(f"{alias}.{c}" for c in TALK_COUNTERS) + ")"
+        return f"""CASE WHEN {alias}.calls_handled = 0 THEN 0
+            ELSE CAST(trunc({alias}.handled_calls_time / {alias}.calls_handled) AS BIGINT) END AS aht,
+          CASE WHEN {busy} = 0 THEN NULL ELSE {alias}.handled_calls_time * 1.0 / {busy} END AS occ,
+          CASE WHEN {alias}.login_time = 0 THEN NULL
+            ELSE ({alias}.login_time - {alias}.not_ready_time) * 1.0 / {alias}.login_time END AS utz,
+          {" + ".join(f"{alias}.{c}" for c in TALK_COUNTERS)} AS talk_time,
+          CASE WHEN {alias}.calls_answered + {alias}.abandon_ring_calls = 0 THEN 0.0
+            ELSE {alias}.repeat_anis * 1.0 / ({alias}.calls_answered + {alias}.abandon_ring_calls) END AS repeat_share"""
+
+    common = ("login_time, not_ready_time, ready_time, calls_handled, handled_calls_time, aht, occ, utz, "
+              "calls_answered, abandon_ring_calls, hold_time, wrap_time, reserved_state_time, talk_time, "
+              + ", ".join(reason_cols) + ", repeat_anis, repeat_share")
+    return f"""
+WITH dflt AS (SELECT code FROM name_lookup WHERE kind = 'skill' AND name LIKE '%Cisco_Voice.default%'),
+inp AS (SELECT * FROM (SELECT DISTINCT * FROM agent_skill_intervals) WHERE date_time >= {b} AND date_time < {e}),
+chosen0 AS (SELECT * FROM inp WHERE skill_id NOT IN (SELECT code FROM dflt) {hide}),
+mem AS ({members}),
+chosen AS (SELECT * FROM chosen0 WHERE agent_id IN (SELECT agent_id FROM mem)),
+allsk AS (SELECT * FROM inp WHERE agent_id IN (SELECT agent_id FROM mem)),
+ev AS (SELECT * FROM (SELECT DISTINCT * FROM agent_events)
+       WHERE date_time >= {b} - INTERVAL 2 DAY AND agent_id IN (SELECT agent_id FROM mem)),
+sess AS (SELECT agent_id, {secs.format('date_time')} - duration AS s, {secs.format('date_time')} AS t
+         FROM ev WHERE event = 2{opened}),
+lg AS (SELECT agent_id, sum(least(t, {e_s}) - greatest(s, {b_s})) AS login_time FROM sess
+       WHERE least(t, {e_s}) >= greatest(s, {b_s}) GROUP BY 1),
+nrs AS (SELECT agent_id, reason_code, least({secs.format('date_time')}, {e_s})
+          - greatest({secs.format('date_time')} - duration, {b_s}) AS sec
+        FROM ev WHERE event = 3
+          AND least({secs.format('date_time')}, {e_s}) >= greatest({secs.format('date_time')} - duration, {b_s})),
+nr AS (SELECT agent_id, sum(sec) AS not_ready_time, {reasons},
+         coalesce(sum(sec) FILTER (WHERE reason_code NOT IN ({business})), 0) AS other_time
+       FROM nrs GROUP BY 1),
+st AS (SELECT coalesce(lg.agent_id, nr.agent_id) AS agent_id, coalesce(lg.login_time, 0) AS login_time,
+         coalesce(nr.not_ready_time, 0) AS not_ready_time,
+         {", ".join(f"coalesce(nr.{c}, 0) AS {c}" for c in reason_cols)}
+       FROM lg FULL JOIN nr ON nr.agent_id = lg.agent_id),
+legs AS (SELECT DISTINCT * FROM call_legs),
+callers AS (SELECT ani FROM legs WHERE date_time >= {b} AND date_time < {e} + INTERVAL 480 MINUTE AND ani IS NOT NULL
+            GROUP BY ani, router_call_key_day, router_call_key
+            HAVING count(*) > 1 AND max(floor({secs.format('date_time')} / 60.0))
+                   - min(floor(({secs.format('date_time')} - duration) / 60.0)) BETWEEN 1 AND 1439),
+served AS (SELECT DISTINCT agent_id, skill_id, ani FROM legs
+           WHERE date_time >= {b} AND date_time < {e} AND agent_id IS NOT NULL AND ani IN (SELECT ani FROM callers)),
+skrep AS (SELECT agent_id, skill_id, count(*) AS repeat_anis FROM served GROUP BY 1, 2),
+agrep AS (SELECT agent_id, count(DISTINCT ani) AS repeat_anis FROM served GROUP BY 1),
+sk AS (SELECT agent_id, skill_id, {sums} FROM (
+         SELECT agent_id, skill_id, date_time, {per_slot} FROM chosen GROUP BY 1, 2, 3) GROUP BY 1, 2),
+ag AS (SELECT agent_id, {sums} FROM (
+         SELECT agent_id, date_time, {per_slot} FROM allsk GROUP BY 1, 2) GROUP BY 1),
+skr AS (SELECT sk.*, {", ".join(f"coalesce(st.{c}, 0) AS {c}" for c in reason_cols)},
+          coalesce(skrep.repeat_anis, 0) AS repeat_anis
+        FROM sk LEFT JOIN st ON st.agent_id = sk.agent_id
+        LEFT JOIN skrep ON skrep.agent_id = sk.agent_id AND skrep.skill_id = sk.skill_id),
+agr AS (SELECT ag.agent_id, ag.ready_time, {", ".join(f"ag.{c}" for c in SKILL_COUNTERS + ["wrap_time"])},
+          coalesce(st.login_time, 0) AS login_time, coalesce(st.not_ready_time, 0) AS not_ready_time,
+          {", ".join(f"coalesce(st.{c}, 0) AS {c}" for c in reason_cols)},
+          coalesce(agrep.repeat_anis, 0) AS repeat_anis
+        FROM ag LEFT JOIN st ON st.agent_id = ag.agent_id LEFT JOIN agrep ON agrep.agent_id = ag.agent_id),
+rows AS (SELECT agent_id, 0 AS order_id, skill_id, {finish("skr")}, skr.*
+           EXCLUDE (agent_id, skill_id) FROM skr
+         UNION ALL BY NAME
+         SELECT agent_id, 1 AS order_id, CAST(NULL AS BIGINT) AS skill_id, {finish("agr")}, agr.* EXCLUDE (agent_id)
+         FROM agr)
+SELECT r.agent_id, g.last_name || ' ' || g.first_name AS agent_name, r.order_id, r.skill_id,
+  rtrim(n.name) AS skill_name, {common}
+FROM rows r LEFT JOIN agents g ON g.agent_id = r.agent_id
+LEFT JOIN name_lookup n ON n.kind = 'skill' AND n.code = r.skill_id
+"""
+
+
+AGENT_SKILL_PERFORMANCE_SQL = _agent_skill_sql("2025-04-01 00:00:00", hide_default=False, require_events=False)
+TEAM_SKILL_PERFORMANCE_SQL = _agent_skill_sql(None, hide_default=True, require_events=True)

@@ -10,10 +10,18 @@ from callgrid.sources.tables import Catalog
 from rowcompare import assert_same_rows
 
 
+CASES = [
+    (sc.agent_performance, sc.AGENT_PERFORMANCE_SQL),
+    (sc.agent_skill_performance, sc.AGENT_SKILL_PERFORMANCE_SQL),
+    (sc.team_skill_performance, sc.TEAM_SKILL_PERFORMANCE_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_agent_performance_matches_sql(spark, request, which):
+def test_matches_sql(spark, request, which, query, sql):
     data_dir = request.getfixturevalue(which)
-    assert_same_rows(sc.agent_performance(spark, data_dir), sc.AGENT_PERFORMANCE_SQL, data_dir)
+    assert_same_rows(query(spark, data_dir), sql, data_dir)
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
