@@ -529,3 +529,100 @@ LEFT JOIN name_lookup n ON n.kind = 'skill' AND n.code = r.skill_id
 
 AGENT_SKILL_PERFORMANCE_SQL = _agent_skill_sql("2025-04-01 00:00:00", hide_default=False, require_events=False)
 TEAM_SKILL_PERFORMANCE_SQL = _agent_skill_sql(None, hide_default=True, require_events=True)
+
+
+def _team_intervals_sql(as_of: str) -> str:
+    """DuckDB statement of the period x agent report: March 2025, day grain, all locations."""
+    b, e = "TIMESTAMP '2025-03-01'", "TIMESTAMP '2025-04-01'"
+    secs = "CAST(epoch(date_trunc('second', {})) AS BIGINT)"
+    b_s, e_s, as_s = secs.format(b), secs.format(e), secs.format(f"TIMESTAMP '{as_of}'")
+    dt = secs.format("date_time")
+    business = ", ".join(str(c) for c in rules.BUSINESS_REASONS)
+    reason_cols = [f"{name}_time" for name in rules.BUSINESS_REASONS.values()] + ["other_time"]
+    reasons = ", ".join(f"coalesce(sum(sec) FILTER (WHERE reason_code = {code}), 0) AS {name}_time"
+                        for code, name in rules.BUSINESS_REASONS.items())
+    counters = ", ".join(f"sum(coalesce({c}, 0)) AS {c}" for c in SKILL_COUNTERS)
+    sums = ", ".join(f"sum({c}) AS {c}" for c in SKILL_COUNTERS + ["wrap_time"])
+    busy = "(ready_time + hold_time + reserved_state_time + wrap_time + " + " + ".join(TALK_COUNTERS) + ")"
+
+    def spread(src: str, extra: str) -> str:
+        """Clip (agent, [s, t]) rows of ``src`` to the range and explode them over days."""
+        return f"""(SELECT agent_id{extra}, to_timestamp(p)::TIMESTAMP AS period,
+                 least(t2, p + 86400) - greatest(s2, p) AS sec
+          FROM (SELECT agent_id{extra}, greatest(s, {b_s}) AS s2, least(t, {e_s}) AS t2 FROM {src}) c,
+               unnest(generate_series(least(s2, t2) - (least(s2, t2) % 86400), t2 - (t2 % 86400), 86400)) AS g(p)
+          WHERE t2 >= s2 AND p < {e_s})"""
+
+    return f"""
+WITH mem AS (SELECT agent_id FROM agents WHERE team_id IN (SELECT code FROM name_lookup WHERE kind = 'team')),
+sl AS (SELECT *, to_timestamp({dt} - {dt} % 86400)::TIMESTAMP AS period
+       FROM (SELECT DISTINCT * FROM agent_skill_intervals)
+       WHERE date_time >= {b} AND date_time < {e} AND agent_id IN (SELECT agent_id FROM mem)),
+inb AS (SELECT agent_id, period, sum(rd) AS ready_time, {sums} FROM (
+          SELECT agent_id, date_time, period, max(coalesce(avail_time, 0)) AS rd, {counters},
+                 sum(coalesce(work_ready_time + work_not_ready_time, 0)) AS wrap_time
+          FROM sl GROUP BY 1, 2, 3) GROUP BY 1, 2),
+ol AS (SELECT agent_id, skill_id, to_timestamp({dt} - {dt} % 900)::TIMESTAMP AS slot, talk_time, work_time,
+         digits_dialed
+       FROM (SELECT DISTINCT * FROM call_legs)
+       WHERE date_time >= {b} AND date_time < {e}
+         AND (peripheral_call_type = 9 OR (peripheral_call_type = 10 AND length(digits_dialed) >= 10))
+         AND agent_id IS NOT NULL AND skill_id IS NOT NULL AND agent_id IN (SELECT agent_id FROM mem)),
+om AS (SELECT ol.*, sl.period, coalesce(ol.talk_time <> 0 AND sl.agent_out_calls_time > 0, false) AS ok
+       FROM ol JOIN sl ON sl.agent_id = ol.agent_id AND sl.skill_id = ol.skill_id AND sl.date_time = ol.slot),
+outb AS (SELECT agent_id, period, count(*) AS out_attempts, count(*) FILTER (WHERE ok) AS out_successes,
+           coalesce(sum(talk_time) FILTER (WHERE ok), 0) AS out_talk_time,
+           count(DISTINCT digits_dialed) AS numbers_dialed,
+           count(DISTINCT CASE WHEN ok THEN digits_dialed END) AS numbers_reached
+         FROM om GROUP BY 1, 2),
+ev AS (SELECT * FROM (SELECT DISTINCT * FROM agent_events)
+       WHERE date_time >= {b} - INTERVAL 2 DAY AND agent_id IN (SELECT agent_id FROM mem)),
+sess AS (SELECT agent_id, {dt} - duration AS s, {dt} AS t FROM ev WHERE event = 2
+         UNION ALL
+         SELECT DISTINCT agent_id, {dt} AS s, greatest({as_s}, {dt}) AS t
+         FROM ev i WHERE event = 1 AND NOT EXISTS (
+           SELECT 1 FROM ev o WHERE o.agent_id = i.agent_id AND o.event = 2 AND o.date_time > i.date_time)),
+nrsp AS (SELECT agent_id, reason_code, {dt} - duration AS s, {dt} AS t FROM ev WHERE event = 3),
+lg AS (SELECT agent_id, period, sum(sec) AS login_time FROM {spread("sess", "")} GROUP BY 1, 2),
+nr AS (SELECT agent_id, period, sum(sec) AS not_ready_time, {reasons},
+         coalesce(sum(sec) FILTER (WHERE reason_code NOT IN ({business})), 0) AS other_time
+       FROM (SELECT agent_id, reason_code, period, sum(sec) AS sec FROM {spread("nrsp", ", reason_code")}
+             GROUP BY 1, 2, 3) GROUP BY 1, 2),
+st AS (SELECT coalesce(lg.agent_id, nr.agent_id) AS agent_id, coalesce(lg.period, nr.period) AS period,
+         coalesce(lg.login_time, 0) AS login_time, coalesce(nr.not_ready_time, 0) AS not_ready_time,
+         {", ".join(f"coalesce(nr.{c}, 0) AS {c}" for c in reason_cols)}
+       FROM lg FULL JOIN nr ON nr.agent_id = lg.agent_id AND nr.period = lg.period),
+bd AS (SELECT agent_id, CAST(date_time AS DATE) AS day,
+         min(date_time) FILTER (WHERE event = 1) AS first_login,
+         max(login_date_time + to_seconds(duration)) FILTER (WHERE event = 2) AS last_logout
+       FROM (SELECT DISTINCT * FROM agent_events)
+       WHERE date_time >= {b} AND date_time < {e} AND agent_id IN (SELECT agent_id FROM mem) GROUP BY 1, 2),
+r AS (SELECT st.*, inb.* EXCLUDE (agent_id, period), coalesce(outb.out_attempts, 0) AS out_attempts,
+        coalesce(outb.out_successes, 0) AS out_successes, coalesce(outb.out_talk_time, 0) AS out_talk_time,
+        coalesce(outb.numbers_dialed, 0) AS numbers_dialed, coalesce(outb.numbers_reached, 0) AS numbers_reached,
+        bd.first_login, bd.last_logout
+      FROM st JOIN inb ON inb.agent_id = st.agent_id AND inb.period = st.period
+      LEFT JOIN outb ON outb.agent_id = st.agent_id AND outb.period = st.period
+      LEFT JOIN bd ON bd.agent_id = st.agent_id AND bd.day = CAST(st.period AS DATE))
+SELECT r.period, loc.name AS location, tm.name AS team, r.agent_id, g.last_name || ' ' || g.first_name AS agent_name,
+  calls_answered + abandon_ring_calls AS entered, calls_handled AS handled,
+  CASE WHEN calls_handled = 0 THEN 0 ELSE CAST(trunc(handled_calls_time / calls_handled) AS BIGINT) END AS aht,
+  CASE WHEN {busy} = 0 THEN NULL ELSE handled_calls_time * 1.0 / {busy} END AS occ,
+  CASE WHEN login_time = 0 THEN NULL ELSE (login_time - not_ready_time) * 1.0 / login_time END AS utz,
+  handled_calls_time - handled_calls_talk_time - incoming_calls_on_hold_time AS inbound_wrap_time,
+  CASE WHEN calls_handled = 0 THEN 0
+    ELSE CAST(trunc((handled_calls_talk_time + incoming_calls_on_hold_time) / calls_handled) AS BIGINT)
+  END AS inbound_aht_no_wrap,
+  out_attempts, out_successes, out_talk_time,
+  CASE WHEN out_attempts = 0 THEN 0 ELSE CAST(trunc((out_talk_time + wrap_time) / out_attempts) AS BIGINT) END AS out_aht,
+  CASE WHEN out_attempts = 0 THEN 0 ELSE CAST(trunc(out_talk_time / out_attempts) AS BIGINT) END AS out_aht_no_wrap,
+  numbers_dialed, numbers_reached,
+  CASE WHEN numbers_dialed = 0 THEN NULL ELSE numbers_reached * 1.0 / numbers_dialed END AS reach,
+  login_time, ready_time, not_ready_time, {", ".join(reason_cols)}, first_login, last_logout
+FROM r LEFT JOIN agents g ON g.agent_id = r.agent_id
+LEFT JOIN name_lookup tm ON tm.kind = 'team' AND tm.code = g.team_id
+LEFT JOIN name_lookup loc ON loc.kind = 'location' AND loc.code = tm.parent_code
+"""
+
+
+TEAM_INTERVALS_BY_LOCATION_SQL = _team_intervals_sql("2025-04-01 00:00:00")

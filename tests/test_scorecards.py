@@ -14,6 +14,7 @@ CASES = [
     (sc.agent_performance, sc.AGENT_PERFORMANCE_SQL),
     (sc.agent_skill_performance, sc.AGENT_SKILL_PERFORMANCE_SQL),
     (sc.team_skill_performance, sc.TEAM_SKILL_PERFORMANCE_SQL),
+    (sc.team_intervals_by_location, sc.TEAM_INTERVALS_BY_LOCATION_SQL),
 ]
 
 
