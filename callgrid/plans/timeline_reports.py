@@ -85,3 +85,26 @@ def agent_activity_timeline(spark: SparkSession, data_dir: str, begin=REPORT_BEG
     return activity_timeline(cat.table("agent_events", in_range("date_time", b - LOOKBACK, e)),
                              cat.table("call_legs", legs_ended_since(b)), cat.agents, cat.name_lookup,
                              b, e, teams, agent_ids)
+
+
+STITCH_NOT_READY_SQL = """
+WITH nr AS (SELECT agent_id, login_date_time, reason_code, date_time, duration,
+              CAST(epoch(date_trunc('second', date_time)) AS BIGINT) AS end_s
+            FROM (SELECT DISTINCT * FROM agent_events) WHERE event = 3),
+w AS (SELECT *, lag(end_s) OVER o AS prev_end, lag(date_time) OVER o AS prev_dt,
+        lag(reason_code) OVER o AS prev_reason, row_number() OVER o AS rn
+      FROM nr WINDOW o AS (PARTITION BY agent_id, login_date_time
+                           ORDER BY date_time, duration, reason_code NULLS FIRST)),
+f AS (SELECT *, CASE WHEN rn > 1 AND minute(prev_dt) % 15 = 0 AND second(prev_dt) = 0
+                      AND prev_reason IS NOT DISTINCT FROM reason_code
+                      AND abs(end_s - duration - prev_end) <= 1 THEN 0 ELSE 1 END AS new_spell
+      FROM w),
+s AS (SELECT *, sum(new_spell) OVER (PARTITION BY agent_id, login_date_time
+                                     ORDER BY date_time, duration, reason_code NULLS FIRST
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS spell
+      FROM f)
+SELECT agent_id, login_date_time, max(reason_code) AS reason_code,
+       max(date_time) - to_seconds(sum(duration)) AS spell_start, max(date_time) AS spell_end,
+       sum(duration) AS seconds, count(*) AS pieces
+FROM s GROUP BY agent_id, login_date_time, spell
+"""

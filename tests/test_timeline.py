@@ -3,7 +3,7 @@ from datetime import datetime, timedelta
 
 from callgrid.operators import timeline
 from callgrid.plans import timeline_reports as tr
-from rowcompare import duck
+from rowcompare import assert_same_rows, duck
 
 EVENT_SCHEMA = ("date_time timestamp_ntz, login_date_time timestamp_ntz, agent_id long, event int, "
                 "reason_code int, duration long")
@@ -108,3 +108,8 @@ def test_timeline_on_odd_tables(spark, odd_dir):
     assert counts["NOT_READY"] > 0 and counts["LOGIN"] > 0
     assert 0 < counts["READY"] <= counts["NOT_READY"]
     assert df.where("sort_order IS NULL OR ts IS NULL").count() == 0
+
+
+def test_stitching_matches_sql(spark, small_dir, odd_dir):
+    for data_dir in (small_dir, odd_dir):
+        assert_same_rows(tr.stitch_not_ready(spark, data_dir), tr.STITCH_NOT_READY_SQL, data_dir)
