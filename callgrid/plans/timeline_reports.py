@@ -108,3 +108,54 @@ SELECT agent_id, login_date_time, max(reason_code) AS reason_code,
        sum(duration) AS seconds, count(*) AS pieces
 FROM s GROUP BY agent_id, login_date_time, spell
 """
+
+
+def _timeline_sql() -> str:
+    order = " ".join(f"WHEN '{k}' THEN {v}" for k, v in timeline.EVENT_ORDER.items())
+    stitched = STITCH_NOT_READY_SQL.replace(
+        "FROM (SELECT DISTINCT * FROM agent_events) WHERE event = 3", "FROM ev WHERE event = 3")
+    return f"""
+WITH ev AS (SELECT * FROM (SELECT DISTINCT * FROM agent_events)
+            WHERE date_time >= TIMESTAMP '2025-03-01' - INTERVAL 2 DAY AND date_time < TIMESTAMP '2025-04-01'
+              AND agent_id IN (SELECT agent_id FROM agents)),
+spells AS (SELECT * FROM ({stitched.strip()}) x
+           WHERE spell_end >= TIMESTAMP '2025-03-01' AND spell_end < TIMESTAMP '2025-04-01'),
+states AS (SELECT agent_id, date_trunc('second', date_time) AS ts, date_time AS closes_at,
+             CASE event WHEN 1 THEN 'LOGIN' ELSE 'LOGOUT' END AS event, reason_code
+           FROM ev WHERE event IN (1, 2) AND date_time >= TIMESTAMP '2025-03-01'
+           UNION ALL
+           SELECT agent_id, date_trunc('second', spell_start), spell_end, 'NOT_READY', reason_code FROM spells),
+ready AS (SELECT c.agent_id, date_trunc('second', c.closes_at) AS ts FROM states c
+          WHERE c.event = 'NOT_READY' AND NOT EXISTS (
+            SELECT 1 FROM states o WHERE o.agent_id = c.agent_id AND o.closes_at = c.closes_at
+              AND (o.event <> 'NOT_READY' OR o.reason_code IS DISTINCT FROM c.reason_code))),
+ready_kept AS (SELECT r.* FROM ready r WHERE NOT EXISTS (
+                 SELECT 1 FROM states o WHERE o.agent_id = r.agent_id
+                   AND (o.ts = r.ts OR o.ts + INTERVAL 1 SECOND = r.ts))),
+legs AS (SELECT * FROM (SELECT DISTINCT * FROM call_legs)
+         WHERE agent_id IS NOT NULL AND agent_id IN (SELECT agent_id FROM agents)
+           AND date_time - to_seconds(duration) >= TIMESTAMP '2025-03-01'
+           AND date_time - to_seconds(duration) <= TIMESTAMP '2025-04-01'),
+calls AS (SELECT agent_id, date_trunc('second', date_time - to_seconds(duration)) AS ts,
+            CASE peripheral_call_type WHEN 9 THEN 'CALLOUT' WHEN 2 THEN 'CALLIN' ELSE 'CALLOTHER' END AS event,
+            CASE peripheral_call_type WHEN 9 THEN digits_dialed WHEN 2 THEN ani
+                 ELSE digits_dialed || '/' || ani END AS detail
+          FROM legs
+          UNION ALL
+          SELECT agent_id, date_trunc('second', date_time - to_seconds(coalesce(work_time, 0))), 'CALLEND',
+            CASE peripheral_call_type WHEN 9 THEN digits_dialed WHEN 2 THEN ani
+                 ELSE digits_dialed || '/' || ani END
+          FROM legs),
+rows AS (SELECT s.agent_id, s.ts, s.event,
+           CASE WHEN coalesce(s.reason_code, 0) = 0 THEN '' ELSE rn.name END AS detail
+         FROM states s LEFT JOIN name_lookup rn ON rn.kind = 'reason' AND rn.code = s.reason_code
+         UNION ALL SELECT agent_id, ts, 'READY', '' FROM ready_kept
+         UNION ALL SELECT agent_id, ts, event, detail FROM calls)
+SELECT tm.name AS team, g.enterprise_name AS agent, r.agent_id, r.ts, r.event, r.detail,
+  CASE r.event {order} END AS sort_order
+FROM rows r LEFT JOIN agents g ON g.agent_id = r.agent_id
+LEFT JOIN name_lookup tm ON tm.kind = 'team' AND tm.code = g.team_id
+"""
+
+
+AGENT_ACTIVITY_TIMELINE_SQL = _timeline_sql()

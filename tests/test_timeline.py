@@ -113,3 +113,8 @@ def test_timeline_on_odd_tables(spark, odd_dir):
 def test_stitching_matches_sql(spark, small_dir, odd_dir):
     for data_dir in (small_dir, odd_dir):
         assert_same_rows(tr.stitch_not_ready(spark, data_dir), tr.STITCH_NOT_READY_SQL, data_dir)
+
+
+def test_timeline_matches_sql(spark, small_dir, odd_dir):
+    for data_dir in (small_dir, odd_dir):
+        assert_same_rows(tr.agent_activity_timeline(spark, data_dir), tr.AGENT_ACTIVITY_TIMELINE_SQL, data_dir)
