@@ -470,7 +470,7 @@ def _agent_skill_sql(as_of: str | None, hide_default: bool, require_events: bool
               "calls_answered, abandon_ring_calls, hold_time, wrap_time, reserved_state_time, talk_time, "
               + ", ".join(reason_cols) + ", repeat_anis, repeat_share")
     return f"""
-WITH dflt AS (SELECT code FROM name_lookup WHERE kind = 'skill' AND name LIKE '%Cisco_Voice.default%'),
+WITH dflt AS (SELECT code FROM name_lookup WHERE kind = 'skill' AND contains(name, '{rules.DEFAULT_SKILL_MARKER}')),
 inp AS (SELECT * FROM (SELECT DISTINCT * FROM agent_skill_intervals) WHERE date_time >= {b} AND date_time < {e}),
 chosen0 AS (SELECT * FROM inp WHERE skill_id NOT IN (SELECT code FROM dflt) {hide}),
 mem AS ({members}),

@@ -3,6 +3,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from callgrid.functions import rules
 from callgrid.operators.state_time import state_time_pivot
 from callgrid.plans import agent_reports as ar
 from callgrid.plans import scorecards as sc
@@ -56,7 +57,7 @@ def test_summary_rows_cover_skill_rows(spark, odd_dir, query):
     assert joined and all(r["a"] >= r["s"] for r in joined)
     assert df.where("order_id = 1 AND skill_id IS NOT NULL").count() == 0
     if query is sc.team_skill_performance:
-        assert df.where(F.col("skill_name").contains("Cisco_Voice.default")).count() == 0
+        assert df.where(F.col("skill_name").contains(rules.DEFAULT_SKILL_MARKER)).count() == 0
 
 
 def test_location_report_keys_and_bounds(spark, odd_dir):
