@@ -40,13 +40,19 @@ def drop_millis(ts: str | Column) -> Column:
     return trunc_ts("second", ts)
 
 
+# The zone-less epoch.  Arithmetic against it never consults the session
+# time zone, so buckets and differences are the same on every cluster.
+EPOCH = "1970-01-01 00:00:00"
+
+
 def epoch_seconds(ts: str | Column) -> Column:
     """Whole seconds since the epoch of a zone-less stamp (milliseconds dropped)."""
-    return F.unix_seconds(col(ts).cast("timestamp"))
+    return F.timestamp_diff("SECOND", F.lit(EPOCH).cast("timestamp_ntz"), drop_millis(ts))
 
 
 def from_epoch_seconds(secs: str | Column) -> Column:
-    return F.timestamp_seconds(col(secs)).cast("timestamp_ntz")
+    """The zone-less stamp ``secs`` seconds after the epoch."""
+    return F.timestamp_add("SECOND", col(secs), F.lit(EPOCH).cast("timestamp_ntz"))
 
 
 def seconds_between(start: str | Column, end: str | Column) -> Column:

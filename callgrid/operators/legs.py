@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from callgrid.functions import rules
-from callgrid.functions.columns import add_seconds, epoch_seconds, whole_number, zero
+from callgrid.functions.columns import EPOCH, add_seconds, epoch_seconds, whole_number, zero
 
 CALL_KEY = ["router_call_key_day", "router_call_key"]
 
@@ -86,7 +86,8 @@ def rollup_calls(legs: DataFrame) -> DataFrame:
 
 
 def _micros(c: str) -> Column:
-    return F.unix_micros(F.col(c).cast("timestamp"))
+    """Microseconds since the zone-less epoch (no session time zone involved)."""
+    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col(c))
 
 
 def next_agent_leg(legs: DataFrame, eligible: Column | None = None) -> DataFrame:

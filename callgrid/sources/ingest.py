@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callgrid.functions.columns import EPOCH
 from callgrid.sources.tables import SCHEMAS
 
 LEG_DURATIONS = ["duration", "ring_time", "talk_time", "hold_time", "work_time", "time_to_aband"]
@@ -57,7 +58,7 @@ def dial_log_checks() -> list[tuple[Column, str]]:
 
 
 def slot_checks(counters: list[str]) -> list[tuple[Column, str]]:
-    micros = F.unix_micros(F.col("date_time").cast("timestamp"))
+    micros = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("date_time"))
     checks = [(F.col("date_time").isNull(), "null date_time"),
               (F.pmod(micros, F.lit(900 * 1_000_000)) != 0, "slot not on a quarter hour")]
     checks += [(F.col(c) < 0, f"negative {c}") for c in counters]
