@@ -1,8 +1,9 @@
 """Session settings the jobs rely on.
 
-All timestamps are zone-less local wall-clock values (``timestamp_ntz``); the
-session zone is pinned to UTC so that any conversion to and from epoch values
-is exact.  Adaptive query execution is on so that Spark coalesces small
+All timestamps are zone-less local wall-clock values (``timestamp_ntz``), and
+the library's epoch arithmetic never consults the session time zone; the
+zone is still pinned to UTC so that anything a user adds on top behaves the
+same on every cluster.  Adaptive query execution is on so that Spark coalesces small
 shuffles, splits skewed join partitions and turns a join into a broadcast only
 after it has measured the smaller side at run time.
 """
