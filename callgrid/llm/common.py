@@ -12,19 +12,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the folder that ``spark.checkpoint.dir`` names.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names for this session.
 
-    A lost executor then costs a re-read, not a recomputation, and values such
-    as generated row numbers stay what they were.  Only a session that runs
-    inside one local process may go without the setting: it gets a temporary
-    folder.
+    Only a session that runs inside one local process may go without the setting:
+    it gets a temporary folder.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
         if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="callgrid-"))
+    return context.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the checkpoint folder.
+
+    A lost executor then costs a re-read, not a recomputation, and values such
+    as generated row numbers stay what they were.
+    """
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint()
 
 

@@ -27,7 +27,8 @@ from callgrid.llm.common import checkpointed, read_table
 SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
 PIECES_PER_GROUP = 20_000
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 128 << 20
+ENTRY_BYTES = 200
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -35,7 +36,8 @@ class WordCache:
     """Token ids of texts, as little-endian 32-bit integers, with each distinct word encoded once.
 
     Right for vocabularies whose tokens never span white space.  The cache starts
-    anew when its words and ids exceed ``CACHE_BYTES``.
+    anew when it exceeds about ``CACHE_BYTES``, at ``ENTRY_BYTES`` a word beside its
+    letters and ids.
     """
 
     def __init__(self, vocabulary: str):
@@ -52,7 +54,7 @@ class WordCache:
         for word, end in zip(words, ends.tolist()):
             self.ids[word] = ids[start:end]
             start = end
-        self.held += len(ids) + sum(map(len, words))
+        self.held += len(ids) + sum(map(len, words)) + ENTRY_BYTES * len(words)
 
     def encode(self, text: str | None) -> bytes:
         words = (text or "").encode("utf-8", "replace").split()
