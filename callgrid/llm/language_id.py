@@ -63,8 +63,9 @@ class LanguageModel:
             return UNDETERMINED, 0.0
         if len(self.seen) > KEPT_WORDS:
             self.seen.clear()
-        for word in set(words) - self.words.keys() - self.seen.keys():
-            self.seen[word] = self.back_off(word)
+        for word in words:
+            if word not in self.words and word not in self.seen:
+                self.seen[word] = self.back_off(word)
         total = np.zeros(len(self.languages))
         for at in range(0, len(words), 4096):
             total += np.sum([self.words[w] if w in self.words else self.seen[w] for w in words[at:at + 4096]], axis=0)
