@@ -14,6 +14,8 @@ their own task.  Tasks report a count and one link per vector, not pairs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -57,18 +59,19 @@ def bucket_codes(vectors: np.ndarray, tables: int) -> np.ndarray:
     return codes.reshape(len(vectors), -1)
 
 
-def _compare(left: pd.DataFrame, right: pd.DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of linked vectors that meet in no earlier bucket than this one."""
-    x, y = np.stack(left["unit"]), np.stack(right["unit"])
-    i, j = np.nonzero(x @ y.T >= least)
-    here, a, b = left["code"].iloc[0], np.stack(left["codes"]), np.stack(right["codes"])
+def _close_pairs(units: np.ndarray, codes: np.ndarray, left: np.ndarray, right: np.ndarray, here: int,
+                 least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Linked pairs of ``left`` and ``right`` rows that share no bucket before ``here``."""
+    i, j = np.nonzero(units[left] @ units[right].T >= least)
+    i, j = left[i], right[j]
+    i, j = i[i != j], j[i != j]
     first = np.ones(len(i), bool)
-    for start in range(0, len(i), 50_000):
-        p, q = a[i[start:start + 50_000]], b[j[start:start + 50_000]]
-        earlier = np.zeros(len(p), bool)
-        for column in range(a.shape[1]):
-            earlier |= ((q == p[:, column:column + 1]) & (q < here)).any(axis=1)
-        first[start:start + 50_000] = ~earlier
+    for at in range(0, len(i), 50_000):
+        part = slice(at, at + 50_000)
+        p, q = codes[i[part]], codes[j[part]]
+        for column in range(codes.shape[1]):
+            own = p[:, column:column + 1]
+            first[part] &= ~((q == own) & (own < here)).any(axis=1)
     return i[first], j[first]
 
 
@@ -107,25 +110,29 @@ def link_vectors(vectors: DataFrame, least: float = LEAST_COSINE, tables: int =
     dealt = (met.join(sizes.where("n > 1"), bucket).withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
              .withColumn("other", other).withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.reset_index(drop=True)
-        within = group["low"].iloc[0] == group["high"].iloc[0]
-        left = group if within else group[group["block"] == group["low"]]
-        right = group if within else group[group["block"] == group["high"]]
-        links, root = np.zeros(len(group), np.int64), np.arange(len(group))
-        if len(left) and len(right):
-            i, j = _compare(left, right, least)
-            i, j = left.index.to_numpy()[i], right.index.to_numpy()[j]
-            i, j = i[i != j], j[i != j]
-            copies = group["copies"].to_numpy()
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        batches = list(batches)
+        if not batches:
+            return
+        rows = pd.concat(batches, ignore_index=True)
+        copies, classes = rows["copies"].to_numpy(), rows["class"].to_numpy()
+        links, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
+        for (_, width, here, low, high), same in rows.groupby([*bucket, "low", "high"]).indices.items():
+            if len(same) < 2:
+                continue
+            units, codes = np.stack(rows["unit"].to_numpy()[same]), np.stack(rows["codes"].to_numpy()[same])
+            block, every = rows["block"].to_numpy()[same], np.arange(len(same))
+            left, right = (every, every) if low == high else (every[block == low], every[block == high])
+            i, j = _close_pairs(units, codes, left, right, here, least)
+            i, j = same[i], same[j]
             np.add.at(links, i, copies[j])
-            if not within:
+            if low != high:
                 np.add.at(links, j, copies[i])
             merge_roots(root, i, j)
-        found = pd.DataFrame({"class": group["class"], "links": links, "root": group["class"].to_numpy()[root]})
-        return found[(found["links"] > 0) | (found["root"] != found["class"])]
+        found = pd.DataFrame({"class": classes, "links": links, "root": classes[root]})
+        yield found[(found["links"] > 0) | (found["root"] != found["class"])]
 
-    found = checkpointed(dealt.groupBy(*bucket, "low", "high").applyInPandas(compare, "class long, links long, root long"))
+    found = checkpointed(dealt.repartition(*bucket, "low", "high").mapInPandas(compare, "class long, links long, root long"))
     roots = connected_components(found.select("class", "root")).toDF("class", "root")
     linked = (classes.select("class", "least_id", "copies").join(found.groupBy("class").agg(F.sum("links").alias("links")), "class", "left")
               .join(roots, "class", "left").withColumn("root", F.coalesce("root", "class")))
