@@ -84,10 +84,10 @@ REGION_NAME_VAR, REGION_ID_VAR = "RegionAbonent", "RegionIDAbonent"
 WELCOME_MARKER = "Begin_NPP_%_Welcome"
 
 # Twenty menu milestones: counter name -> (LIKE pattern, exact match?).
-# The welcome-drop and technical-topic counters compare the label exactly.
+# The technical-topic counter compares the label exactly.
 IVR_MILESTONES: list[tuple[str, str, bool]] = [
     ("entered", "Begin_NPP_%_Welcome", False),
-    ("dropped_in_welcome", "AR_NPP_%_Welcome_EndCall", True),
+    ("dropped_in_welcome", "AR_NPP_%_Welcome_EndCall", False),
     ("out_of_hours", "AR_NPP_%_NotWork_EndCall", False),
     ("reached_choice_menu", "NPP_%_Vybor", False),
     ("hung_up_before_choice", "AR_NPP_%_Vybor_EndCall", False),

@@ -634,64 +634,5 @@ FROM m LEFT JOIN name_lookup n ON n.kind = 'campaign' AND n.code = m.campaign_id
 CAMPAIGN_CALL_SUMMARY_SQL = _call_summary_sql()
 
 
-def _secs_sql(expr: str) -> str:
-    return f"CAST(epoch(date_trunc('second', {expr})) AS BIGINT)"
-
-
-CAMPAIGN_CALLS_BY_AGENT_SQL = rf"""
-WITH cl AS (SELECT DISTINCT * FROM dial_log
-            WHERE time_from >= TIMESTAMP '2025-03-01' AND time_from < TIMESTAMP '2025-04-01'),
-l AS (SELECT DISTINCT * FROM call_legs
-      WHERE date_time - to_seconds(duration) >= TIMESTAMP '2025-03-01'
-        AND date_time - to_seconds(duration) <= TIMESTAMP '2025-04-01'),
-k AS (SELECT l.*, ag.peripheral_number,
-        (SELECT min(s.date_time - to_seconds(s.duration)) FROM l s
-          WHERE s.router_call_key_day = l.router_call_key_day AND s.router_call_key = l.router_call_key) AS anchor,
-        coalesce(TRY_CAST(nullif(regexp_extract(l.variable4, '^\s*([+-]?[0-9]+)\s*$', 1), '') AS BIGINT), 0) AS leg_contact
-      FROM l JOIN agents ag ON ag.agent_id = l.agent_id),
-x AS (SELECT cl.*, k.date_time AS le, k.duration AS ld, k.talk_time AS lt, k.hold_time AS lh, k.work_time AS lw,
-        k.agent_id AS lagent, k.recovery_key, k.router_call_key_day, k.router_call_key,
-        coalesce(cl.client_dial_end, cl.time_to) AS dial_end
-      FROM cl LEFT JOIN k ON k.peripheral_number = cl.agent_peripheral AND k.leg_contact = cl.contact_id
-        AND right(k.ani, 10) = right(cl.phone_number, 10)
-        AND cl.client_dial_end - INTERVAL 2 SECOND <= k.anchor AND k.anchor < cl.agent_distributed + INTERVAL 2 SECOND),
-y AS (SELECT x.*, x.le - to_seconds(x.lw + x.lt + x.lh) AS connect_ts,
-        CASE WHEN x.agent_peripheral IS NULL THEN NULL ELSE x.le - to_seconds(x.ld) END AS passed_ts,
-        x.le - to_seconds(x.lw) AS leg_end_ts
-      FROM x)
-SELECT '{AUTOMATIC_CALL}' AS call_type, y.campaign_id, cn.name AS campaign_name, tm.name AS team,
-  c.last_name AS account_number, c.contact_gid AS client_id, y.contact_log_id, y.contact_id,
-  c.first_name AS macro_region, c.middle_name AS branch, y.phone_result_id, pr.name AS phone_result_text,
-  y.phone_state_id, y.contact_state_id, cs.name AS contact_state_text, y.agent_peripheral,
-  g.enterprise_name AS agent, g.agent_id, y.agent_distributed, y.connect_ts AS agent_connect_ts,
-  y.client_dial_start, y.client_answer, y.dial_end, y.passed_ts AS passed_to_agent_ts,
-  y.leg_end_ts AS leg_call_end_ts,
-  CASE WHEN y.agent_peripheral IS NULL OR y.lagent IS NULL THEN y.dial_end ELSE y.leg_end_ts END AS call_end_ts,
-  CASE WHEN y.agent_peripheral IS NULL THEN {_secs_sql("y.dial_end")} - {_secs_sql("y.client_dial_start")}
-       ELSE {_secs_sql("CASE WHEN y.le IS NULL THEN y.client_dial_end ELSE y.leg_end_ts END")}
-            - {_secs_sql("y.client_dial_start")} END AS call_duration,
-  {_secs_sql("CASE WHEN y.client_dial_end IS NULL THEN y.time_to WHEN y.le IS NULL THEN y.client_dial_end "
-             "ELSE y.le - to_seconds(y.ld) END")} - {_secs_sql("y.client_dial_start")} AS dialing_duration,
-  {_secs_sql("y.connect_ts")} - {_secs_sql("y.passed_ts")} AS queue_time,
-  y.lt AS talk_time, y.lh AS hold_time, y.lw AS work_time, y.router_call_key_day, y.router_call_key, y.recovery_key,
-  y.phone_number, ' ' || left(y.phone_number, 11) AS display_phone, y.contact_detail_id, y.attempt,
-  CASE WHEN y.phone_number IS NULL OR y.client_dial_start IS NULL THEN 1
-       ELSE 1 + (SELECT count(*) FROM cl b WHERE b.phone_number = y.phone_number
-                                             AND b.client_dial_start < y.client_dial_start) END AS attempt_ordinal,
-  y.next_call_time, y.disconnect_reason, y.skill_id, c.time_zone_id, c.priority,
-  (SELECT min(e.time_to) FROM cl e WHERE e.contact_id = y.contact_id AND e.contact_state_id = 1
-     AND CAST(e.time_to AS DATE) = CAST(y.time_to AS DATE)) AS entered_ts,
-  (SELECT max(e.time_to) FROM cl e WHERE e.contact_id = y.contact_id
-     AND e.contact_state_id IN ({", ".join(map(str, rules.CONTACT_STATES_CLOSED))})
-     AND CAST(e.time_to AS DATE) = CAST(y.time_to AS DATE)) AS excluded_ts
-FROM y
-LEFT JOIN contacts c ON c.contact_id = y.contact_id
-LEFT JOIN name_lookup cn ON cn.kind = 'campaign' AND cn.code = y.campaign_id
-LEFT JOIN name_lookup pr ON pr.kind = 'phone_result' AND pr.code = y.phone_result_id
-LEFT JOIN name_lookup cs ON cs.kind = 'contact_state' AND cs.code = y.contact_state_id
-LEFT JOIN agents g ON g.peripheral_number = y.agent_peripheral
-LEFT JOIN name_lookup tm ON tm.kind = 'team' AND tm.code = g.team_id
-"""
-
 AGENT_TEAM_TODAY_SQL = _channel_sql(LIVE_AS_OF.strftime("%Y-%m-%d 00:00:00"),
                                     LIVE_AS_OF.strftime("%Y-%m-%d %H:%M:%S"), by_day=True)

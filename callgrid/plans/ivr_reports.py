@@ -7,7 +7,6 @@ tables; the tests run it on DuckDB and compare.
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from callgrid.functions import rules
 from callgrid.functions.columns import parse_ts, ts_lit
 from callgrid.operators import ivr
 from callgrid.operators.legs import CALL_KEY
-from callgrid.plans import REPORT_BEGIN, REPORT_END, call_days
+from callgrid.plans import REPORT_BEGIN, REPORT_END, in_range
 from callgrid.sources.ivr_labels import (LabelTable, flatten_ivr_labels, last_label_per_call,
                                          store_database)
 from callgrid.sources.tables import Catalog
@@ -64,10 +63,9 @@ FROM le LEFT JOIN rp ON rp.call_guid = le.call_guid
 
 
 def _period_labels(cat: Catalog, begin, end) -> DataFrame:
-    """Labels with event times in [begin, end); calls that started more than a
-    day before the period cannot have events in it, so only their days are read."""
-    days = call_days(parse_ts(begin) - timedelta(days=1), end)
-    labels = flatten_ivr_labels(cat.table("ivr_elements", days), cat.table("ivr_details", days), False)
+    """Labels with event times in [begin, end), whenever their call started."""
+    details = cat.table("ivr_details", in_range("event_ts", begin, end))
+    labels = flatten_ivr_labels(cat.ivr_elements, details, False)
     return labels.where((F.col("event_dt") >= ts_lit(parse_ts(begin))) & (F.col("event_dt") < ts_lit(parse_ts(end))))
 
 

@@ -143,15 +143,11 @@ def agent_performance(spark: SparkSession, data_dir: str, begin=REPORT_BEGIN, en
 
 # --- Agent x skill with agent summary rows ------------------------------------
 
-# How far before the period the event log is read: not-ready pieces and
-# sessions that began before the period but overlap it.
-EVENT_LOOKBACK = timedelta(days=2)
-
 
 def _scorecard_inputs(cat: Catalog, begin: datetime, end: datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Events from the lookback on (logouts after the period close sessions that overlap it),
+    """All events (a login may be open since long before the period, and a later logout closes it),
     counters of the period, and legs up to the repeat-call look-ahead."""
-    return (cat.table("agent_events", since("date_time", begin - EVENT_LOOKBACK)),
+    return (cat.agent_events,
             cat.table("agent_skill_intervals", in_range("date_time", begin, end)),
             cat.table("call_legs", in_range("date_time", begin, end + timedelta(minutes=480))))
 
@@ -210,7 +206,7 @@ def agent_skill_report(events: DataFrame, slots: DataFrame, legs: DataFrame, age
         chosen = chosen.join(members, "agent_id", "left_semi")
     all_skills = in_period.join(members, "agent_id", "left_semi")
 
-    ev = events.join(members, "agent_id", "left_semi").where(F.col("date_time") >= ts_lit(begin - EVENT_LOOKBACK))
+    ev = events.join(members, "agent_id", "left_semi")
     states = state_time_pivot(ev, 0, begin, end, as_of).drop("period")
     breaks = states.select("agent_id", *REASON_COLUMNS)
 
@@ -316,8 +312,7 @@ def team_intervals_report(events: DataFrame, slots: DataFrame, legs: DataFrame,
         F.countDistinct("digits_dialed").alias("numbers_dialed"),
         F.countDistinct(F.when(success, F.col("digits_dialed"))).alias("numbers_reached"))
 
-    ev = events.join(members, "agent_id", "left_semi").where(
-        (F.col("date_time") >= ts_lit(begin - EVENT_LOOKBACK)))
+    ev = events.join(members, "agent_id", "left_semi")
     states = state_time_pivot(ev, grain, begin, end, as_of)
     bounds = (daily_login_bounds(events.where(_between("date_time", begin, end)).join(members, "agent_id", "left_semi"))
               .select(F.col("agent_id").alias("_b_agent"), F.col("day").alias("_b_day"), "first_login", "last_logout"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +11,10 @@ from callgrid.functions.columns import parse_ts, ts_lit
 from callgrid.operators import timeline
 from callgrid.operators.dialer import lookup_names
 from callgrid.operators.legs import leg_start
-from callgrid.plans import REPORT_BEGIN, REPORT_END, in_range, legs_ended_since
+from callgrid.plans import REPORT_BEGIN, REPORT_END, legs_ended_since
 from callgrid.sources.tables import Catalog
 
 
-# How far before the period not-ready pieces are searched for a spell's start.
-LOOKBACK = timedelta(days=2)
-
-
 def stitch_not_ready(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole not-ready spells rebuilt from their quarter-hour pieces, with each spell's true start."""
     return timeline.stitch_not_ready(Catalog(spark, data_dir).agent_events)
@@ -36,24 +32,25 @@ def scope_agents(agents: DataFrame, teams: list[int] | None = None,
 
 def activity_timeline(events: DataFrame, legs: DataFrame, agents: DataFrame, name_lookup: DataFrame,
                       begin: datetime, end: datetime, teams: list[int] | None = None,
-                      agent_ids: list[int] | None = None, lookback: timedelta | None = None) -> DataFrame:
+                      agent_ids: list[int] | None = None) -> DataFrame:
     """Per-agent timeline of state changes and calls in [begin, end).
 
     Logins and logouts at their stamp; each not-ready spell closing in the
-    period at its rebuilt start (pieces are searched ``lookback`` before the
-    period); READY where a spell ends and nothing else happens; a start and
+    period at its rebuilt start (from all pieces of the login sessions that
+    have an event in the period, before and after it too); READY where a spell ends and nothing else happens; a start and
     an end row for each agent leg starting in [begin, end].  ``sort_order``
     ranks rows that share a second (login, call start, call end, not-ready,
     ready, logout).
     """
-    lookback = LOOKBACK if lookback is None else lookback
     scope = scope_agents(agents, teams, agent_ids)
     members = scope.select("agent_id")
-    ev = (events.where((F.col("date_time") >= ts_lit(begin - lookback)) & (F.col("date_time") < ts_lit(end)))
+    ev = (events.where((F.col("date_time") >= ts_lit(begin)) & (F.col("date_time") < ts_lit(end)))
           .join(members, "agent_id", "left_semi"))
-    spells = timeline.stitch_not_ready(ev).where(
+    session = ["agent_id", "login_date_time"]
+    pieces = events.join(ev.select(*session).distinct(), session, "left_semi")
+    spells = timeline.stitch_not_ready(pieces).where(
         (F.col("spell_end") >= ts_lit(begin)) & (F.col("spell_end") < ts_lit(end)))
-    states = timeline.state_events(ev.where(F.col("date_time") >= ts_lit(begin)), spells)
+    states = timeline.state_events(ev, spells)
     ready = timeline.infer_ready(states)
     reasons = lookup_names(name_lookup, "reason", "_rc", "_reason_text")
     state_rows = (states.join(reasons, states["reason_code"] == reasons["_rc"], "left")
@@ -82,7 +79,7 @@ def agent_activity_timeline(spark: SparkSession, data_dir: str, begin=REPORT_BEG
     """Per-agent timeline of logins, logouts, whole not-ready spells, READY moments and calls."""
     cat = Catalog(spark, data_dir)
     b, e = parse_ts(begin), parse_ts(end)
-    return activity_timeline(cat.table("agent_events", in_range("date_time", b - LOOKBACK, e)),
+    return activity_timeline(cat.agent_events,
                              cat.table("call_legs", legs_ended_since(b)), cat.agents, cat.name_lookup,
                              b, e, teams, agent_ids)
 

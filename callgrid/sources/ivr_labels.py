@@ -209,19 +209,13 @@ class LabelTable:
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
 
-    def stored_since(self, day) -> DataFrame:
-        """Stored labels of event dates from ``day`` on (a pruned partition scan)."""
-        return self.spark.table(self.name).where(F.col(PARTITION) >= F.lit(day)).select(*LABEL_COLUMNS)
-
     def upsert(self, source: DataFrame, since: datetime) -> None:
         """Merge ``source`` into the table, rewriting only the touched date partitions.
 
-        ``source`` holds calls that started at or after ``since``; their
-        labels happen after the start, so only partitions from the day
-        before ``since`` on can hold a matching key and only those are read.
+        The whole table is matched: a source row may fall in any stored
+        partition, and a partition that is rewritten must keep all its rows.
         """
-        stored = self.stored_since(since.date() - timedelta(days=1))
-        merged = with_partition(_merge(stored, source, since))
+        merged = with_partition(_merge(self.read(), source, since))
         changed = merged.where("_changed")
         touched = (changed.select(PARTITION)
                    .unionByName(changed.where("_stored").select(F.col("_old_part").alias(PARTITION)))

@@ -23,7 +23,6 @@ so together with the checkpointed offsets each row lands once.
 
 from __future__ import annotations
 
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -196,30 +195,22 @@ def start_ivr_labels(spark: SparkSession, elements_dir: str, details_dir: str, s
             .join(elements.select("element_id", "call_start_date").distinct(),
                   ["element_id", "call_start_date"], "left_semi").distinct()
         source = flatten_ivr_labels(elements, details).join(el.select("element_id"), "element_id", "left_semi")
-        first_day = el.agg(F.min("call_start_date")).first()[0]
-        store_merge(store, source, first_day)
+        store_merge(store, source)
 
     return _run(read_stream(spark, "ivr_elements", elements_dir, files_per_batch), handle, checkpoint,
                 available_now)
 
 
-def store_merge(store: LabelTable, source: DataFrame, first_day=None) -> None:
+def store_merge(store: LabelTable, source: DataFrame) -> None:
     """Merge labels by the upsert rules with no start-time bound on inserts.
 
     A stored row completes from the source row of its own region pair when
     there is one, so the final table equals a full rebuild of the labels.
-    ``first_day`` is the earliest call start date of the source; labels
-    happen after their call starts, so only stored partitions from the day
-    before it on are read.
+    The whole table is matched, so a rewritten partition keeps all its rows.
     """
-    spark = store.spark
     if not store.exists():
         store.create(source.limit(0))
-    if first_day is None:
-        stored = spark.table(store.name).select(*LABEL_COLUMNS)
-    else:
-        stored = store.stored_since(first_day - timedelta(days=1))
-    merged = with_partition(_merge(stored, source, None, match_region=True))
+    merged = with_partition(_merge(store.read(), source, None, match_region=True))
     changed = merged.where("_changed")
     touched = (changed.select("event_date")
                .unionByName(changed.where("_stored").select(F.col("_old_part").alias("event_date")))

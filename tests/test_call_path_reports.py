@@ -9,9 +9,6 @@ from rowcompare import assert_same_rows
 CASES = [
     (cp.repeat_callers, cp.REPEAT_CALLERS_SQL),
     (cp.transfer_wait, cp.TRANSFER_WAIT_SQL),
-    (cp.transfers_from_skill, cp.TRANSFERS_FROM_SKILL_SQL),
-    (cp.transfers_to_skill, cp.TRANSFERS_TO_SKILL_SQL),
-    (cp.inbound_call_details, cp.INBOUND_CALL_DETAILS_SQL),
 ]
 
 

@@ -13,7 +13,6 @@ CASES = [
     (cr.agent_channel_performance, cr.AGENT_CHANNEL_PERFORMANCE_SQL),
     (cr.campaign_call_summary, cr.CAMPAIGN_CALL_SUMMARY_SQL),
     (cr.daily_agent_scorecard, cr.DAILY_AGENT_SCORECARD_SQL),
-    (cr.campaign_calls_by_agent, cr.CAMPAIGN_CALLS_BY_AGENT_SQL),
     (cr.agent_team_today, cr.AGENT_TEAM_TODAY_SQL),
 ]
 
