@@ -44,16 +44,29 @@ class LanguageModel:
     languages: list[str]
     words: dict[str, np.ndarray]
     grams: dict[str, np.ndarray]
-    seen: dict[str, np.ndarray] = field(default_factory=dict)
+    places: dict[str, int] = field(default_factory=dict)
+    table: np.ndarray | None = None
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"seen": {}}
+        return self.__dict__ | {"places": {}, "table": None}
+
+    def _frequencies(self, words: list[str]) -> np.ndarray:
+        """A row for each word.  Rows of unseen words are kept for later texts until ``KEPT_WORDS`` are held."""
+        new = {w for w in words if w not in self.places}
+        if self.table is None or len(self.places) + len(new) > len(self.table):
+            self.places, new = {w: i for i, w in enumerate(self.words)}, set(words) - self.words.keys()
+            self.table = np.zeros((len(self.words) + max(KEPT_WORDS, len(new)), len(self.languages)), np.float32)
+            self.table[:len(self.words)] = np.reshape(list(self.words.values()), (-1, len(self.languages)))
+        for word in new:
+            self.table[len(self.places)] = self.back_off(word)
+            self.places[word] = len(self.places)
+        return self.table[np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))]
 
     def back_off(self, word: str) -> np.ndarray:
         for size in range(GRAM_LETTERS, 0, -1):
             known = [self.grams[g] for g in letter_runs(word, size) if g in self.grams]
             if known:
-                return np.mean(known, axis=0)
+                return sum(known) / len(known)
         return np.zeros(len(self.languages), np.float32)
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -61,14 +74,7 @@ class LanguageModel:
         words = split_letters(text)
         if not words or not self.languages:
             return UNDETERMINED, 0.0
-        if len(self.seen) > KEPT_WORDS:
-            self.seen.clear()
-        for word in words:
-            if word not in self.words and word not in self.seen:
-                self.seen[word] = self.back_off(word)
-        total = np.zeros(len(self.languages))
-        for at in range(0, len(words), 4096):
-            total += np.sum([self.words[w] if w in self.words else self.seen[w] for w in words[at:at + 4096]], axis=0)
+        total = self._frequencies(words).sum(axis=0, dtype=np.float64)
         odds = np.exp(total - total.max())
         return self.languages[int(odds.argmax())], float(odds.max() / odds.sum())
 
