@@ -54,11 +54,13 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     low = least / (2 - least)
     fewest, most = min(len(p) for _, p in templates) * low, max(len(p) for _, p in templates) / low
     held = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(pairs).alias("pairs")) for name, pairs in templates])
-    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line", "text"))
-    # Repeated pairs count once, so only the lower bound holds for the number of words.
-    words = F.regexp_extract_all(F.lower("text"), F.lit("[a-z0-9]+"), F.lit(0))
-    pairs = (lines.select("id", "line", words.alias("words")).where(F.size("words") > fewest)
-             .select("id", "line", _pairs(F.col("words")).alias("own")).where(F.size("own").between(fewest, most)))
+    # The words are generated rows, not a projection: a filter on a projected column is evaluated below it,
+    # which would run the pattern again for every pair.
+    words = F.transform(F.split(text_col, "\n"), lambda line: F.regexp_extract_all(F.lower(line), F.lit("[a-z0-9]+"), F.lit(0)))
+    # A line has at least as many distinct pairs as distinct words, less one, and at most as many as words.
+    pairs = (docs.select(F.col(id_col).alias("id"), F.posexplode(words).alias("line", "words"))
+             .where((F.size("words") > fewest) & (F.size(F.array_distinct("words")) <= most + 1))
+             .select("id", "line", _pairs(F.col("words")).alias("own")))
     near = F.filter(held, lambda t: F.size(t["pairs"]).between(F.size("own") * low, F.size("own") / low))
     shared = F.size(F.array_intersect("own", "t.pairs"))
     return (pairs.select("id", "line", "own", F.explode(near).alias("t"))
