@@ -168,11 +168,11 @@ def with_neighbour_ends(legs: DataFrame, eligible: Column | None = None) -> Data
 
     prev_end: the latest end of a leg of the same call strictly before this
     leg's end.  next_eligible_end: the earliest strictly later end of an
-    eligible leg of the call (default: legs with a skill).  Both are range
+    eligible leg of the call (default: legs that an agent with a skill took).  Both are range
     frames over one window partitioned by the call key, so Spark sorts each
     call once for the pair.
     """
-    eligible = F.col("skill_id").isNotNull() if eligible is None else eligible
+    eligible = F.col("skill_id").isNotNull() & F.col("agent_id").isNotNull() if eligible is None else eligible
     order = Window.partitionBy(*CALL_KEY).orderBy(_micros("date_time"))
     before = order.rangeBetween(Window.unboundedPreceding, -1)
     after = order.rangeBetween(1, Window.unboundedFollowing)
@@ -189,7 +189,7 @@ def transfer_targets(marked: DataFrame, sources: DataFrame, eligible: Column | N
     from the source leg's end to the latest leg end before the target's end
     (null without a target).  Ties at the target end give one row each.
     """
-    eligible = F.col("skill_id").isNotNull() if eligible is None else eligible
+    eligible = F.col("skill_id").isNotNull() & F.col("agent_id").isNotNull() if eligible is None else eligible
     targets = marked.where(eligible).select(
         *[F.col(k).alias(f"_t_{k}") for k in CALL_KEY],
         F.col("recovery_key").alias("target_key"), F.col("date_time").alias("target_end"),

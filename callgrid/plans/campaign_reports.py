@@ -165,73 +165,36 @@ def campaign_call_summary(spark: SparkSession, data_dir: str, begin=REPORT_BEGIN
 
 # --- Calls by agent -----------------------------------------------------------
 
-# Label of dialer-placed calls in the per-row report.
-AUTOMATIC_CALL = "Автоматический"
-
-
-def campaign_calls_by_agent_report(log: DataFrame, legs: DataFrame, agents: DataFrame, contacts: DataFrame,
-                                   name_lookup: DataFrame, begin: datetime, end: datetime,
-                                   campaigns: list[int] | None = None) -> DataFrame:
+def campaign_calls_by_agent_report(log: DataFrame, legs: DataFrame, agents: DataFrame, name_lookup: DataFrame,
+                                   begin: datetime, end: datetime, campaigns: list[int] | None = None) -> DataFrame:
     """Each dialer log row of the period with each leg it produced.
 
-    Adds contact and campaign details, the agent and team, leg milestones
-    (agent connect, pass to agents, call end), call, dialing and queue
-    durations, the attempt's ordinal among dials to its number, and the
-    contact's entry into and exclusion from the dialer that day.
+    Gives the moments the call was dialed, passed to the agent, answered and
+    ended, the seconds spent dialing, queueing and talking, the attempt's
+    ordinal among dials to its number, and when the contact entered and left
+    the dialer that day.  A row without a leg ends with its dial.
     """
-    cl = stage_attempts(log, begin, end, campaigns)
-    linked = link_attempts_to_legs(cl, stage_legs(legs, begin, end), agents, anchor="start",
-                                   leg_cols=["date_time", "duration", "talk_time", "hold_time", "work_time",
-                                             "agent_id"])
-    ordinal = dialer.attempt_ordinal(cl.select("contact_log_id", "phone_number", "client_dial_start")) \
-        .select(F.col("contact_log_id").alias("_ocl"), F.col("ordinal").alias("attempt_ordinal"))
-    life = dialer.contact_day_lifecycle(cl.select("contact_id", "time_to", "contact_state_id")).select(
-        F.col("contact_id").alias("_lc"), F.col("day").alias("_lday"),
-        F.col("entered").alias("entered_ts"), F.col("closed").alias("excluded_ts"))
-    people = agents.select(F.col("peripheral_number").alias("_per"), F.col("enterprise_name").alias("agent"),
-                           F.col("agent_id").alias("agent_id"), F.col("team_id").alias("_team"))
-    info = contacts.select(F.col("contact_id").alias("_cc"), F.col("last_name").alias("account_number"),
-                           F.col("contact_gid").alias("client_id"), F.col("first_name").alias("macro_region"),
-                           F.col("middle_name").alias("branch"), "time_zone_id", "priority")
-    results = dialer.lookup_names(name_lookup, "phone_result", "_pr", "phone_result_text")
-    states = dialer.lookup_names(name_lookup, "contact_state", "_cs", "contact_state_text")
-    teams = dialer.lookup_names(name_lookup, "team", "_tm", "team")
-    out = (_named(linked, name_lookup)
-           .join(info, linked["contact_id"] == info["_cc"], "left")
-           .join(results, linked["phone_result_id"] == results["_pr"], "left")
-           .join(states, linked["contact_state_id"] == states["_cs"], "left")
-           .join(people, linked["agent_peripheral"] == people["_per"], "left")
-           .join(teams, F.col("_team") == teams["_tm"], "left")
-           .join(ordinal, linked["contact_log_id"] == ordinal["_ocl"], "left")
-           .join(life, (linked["contact_id"] == life["_lc"]) & (F.to_date(linked["time_to"]) == life["_lday"]),
-                 "left"))
-    no_agent = F.col("agent_peripheral").isNull()
-    leg_end = F.col("leg_date_time")
-    dial_end = F.coalesce(F.col("client_dial_end"), F.col("time_to"))
-    connect = add_seconds(leg_end, -(F.col("leg_work_time") + F.col("leg_talk_time") + F.col("leg_hold_time")))
-    passed = F.when(no_agent, F.lit(None)).otherwise(add_seconds(leg_end, -F.col("leg_duration")))
-    call_end = add_seconds(leg_end, -F.col("leg_work_time"))
-    call_duration = F.when(no_agent, seconds_between("client_dial_start", dial_end)).otherwise(
-        seconds_between("client_dial_start", F.when(leg_end.isNull(), F.col("client_dial_end")).otherwise(call_end)))
-    dialing_to = (F.when(F.col("client_dial_end").isNull(), F.col("time_to"))
-                  .when(leg_end.isNull(), F.col("client_dial_end"))
-                  .otherwise(add_seconds(leg_end, -F.col("leg_duration"))))
-    return out.select(
-        F.lit(AUTOMATIC_CALL).alias("call_type"), "campaign_id", "campaign_name", "team", "account_number",
-        "client_id", "contact_log_id", "contact_id", "macro_region", "branch", "phone_result_id",
-        "phone_result_text", "phone_state_id", "contact_state_id", "contact_state_text", "agent_peripheral",
-        "agent", "agent_id", "agent_distributed", connect.alias("agent_connect_ts"), "client_dial_start",
-        "client_answer", dial_end.alias("dial_end"), passed.alias("passed_to_agent_ts"),
-        call_end.alias("leg_call_end_ts"),
-        F.when(no_agent | F.col("leg_agent_id").isNull(), dial_end).otherwise(call_end).alias("call_end_ts"),
-        call_duration.alias("call_duration"),
-        seconds_between("client_dial_start", dialing_to).alias("dialing_duration"),
-        seconds_between(passed, connect).alias("queue_time"),
-        F.col("leg_talk_time").alias("talk_time"), F.col("leg_hold_time").alias("hold_time"),
-        F.col("leg_work_time").alias("work_time"), "router_call_key_day", "router_call_key", "recovery_key",
-        "phone_number", F.concat(F.lit(" "), F.substring("phone_number", 1, 11)).alias("display_phone"),
-        "contact_detail_id", "attempt", "attempt_ordinal", "next_call_time", "disconnect_reason", "skill_id",
-        "time_zone_id", "priority", "entered_ts", "excluded_ts")
+    attempts = stage_attempts(log, begin, end, campaigns)
+    ordinals = dialer.attempt_ordinal(attempts.select("contact_log_id", "phone_number", "client_dial_start")) \
+        .select("contact_log_id", F.col("ordinal").alias("attempt_ordinal"))
+    days = dialer.contact_day_lifecycle(attempts.select("contact_id", "time_to", "contact_state_id")).select(
+        "contact_id", F.col("day").alias("_end_day"), F.col("entered").alias("entered_at"), F.col("closed").alias("excluded_at"))
+    people = agents.select(F.col("peripheral_number").alias("agent_peripheral"), F.col("enterprise_name").alias("agent"))
+    linked = link_attempts_to_legs(attempts, stage_legs(legs, begin, end), agents, anchor="start",
+                                   leg_cols=["date_time", "duration", "talk_time", "hold_time", "work_time"])
+    rows = (_named(linked, name_lookup).withColumn("_end_day", F.to_date("time_to"))
+            .join(people, "agent_peripheral", "left").join(ordinals, "contact_log_id", "left")
+            .join(days, ["contact_id", "_end_day"], "left"))
+    dial_end = F.coalesce("client_dial_end", "time_to")
+    passed = add_seconds("leg_date_time", -F.col("leg_duration"))
+    answered = add_seconds("leg_date_time", -(F.col("leg_talk_time") + F.col("leg_hold_time") + F.col("leg_work_time")))
+    ended = F.coalesce(add_seconds("leg_date_time", -F.col("leg_work_time")), dial_end)
+    return rows.select(
+        "contact_log_id", "recovery_key", "contact_id", "campaign_name", "agent",
+        F.col("client_dial_start").alias("dialed_at"), passed.alias("passed_at"), answered.alias("answered_at"),
+        ended.alias("ended_at"), seconds_between("client_dial_start", F.coalesce(passed, dial_end)).alias("dialing_seconds"),
+        seconds_between(passed, answered).alias("queue_seconds"), F.col("leg_talk_time").alias("talk_seconds"),
+        "attempt_ordinal", "entered_at", "excluded_at")
 
 
 def campaign_calls_by_agent(spark: SparkSession, data_dir: str, begin=REPORT_BEGIN, end=REPORT_END,
@@ -239,7 +202,7 @@ def campaign_calls_by_agent(spark: SparkSession, data_dir: str, begin=REPORT_BEG
     """Each dialer log row with its matched legs, milestones, durations, ordinal and day lifecycle."""
     cat = Catalog(spark, data_dir)
     return campaign_calls_by_agent_report(cat.table("dial_log", in_range("time_from", begin, end)),
-                                          cat.table("call_legs", legs_ended_since(begin)), cat.agents, cat.contacts,
+                                          cat.table("call_legs", legs_ended_since(begin)), cat.agents,
                                           cat.name_lookup, parse_ts(begin), parse_ts(end), campaigns)
 
 

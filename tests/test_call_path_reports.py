@@ -31,7 +31,7 @@ def test_transfer_wait_ties_and_missing_target(spark):
     t = _at
     rows = [
         (1, 1, 7, t(0), 5, 50, 28, 60, "a"),      # transferred source
-        (2, 1, 7, t(2), None, None, 13, 30, "a"),  # queue leg before the target
+        (2, 1, 7, t(2), 6, None, 13, 30, "a"),    # queue leg that no agent took
         (3, 1, 7, t(4), 6, 51, 13, 90, "a"),      # target ...
         (4, 1, 7, t(4), 6, 52, 13, 90, "a"),      # ... and a tie at the same end
         (5, 1, 8, t(0), 5, 50, 29, 60, "b"),      # transfer with no later skill leg
@@ -59,3 +59,49 @@ def test_multi_leg_callers_span_bounds(spark):
         rows, "recovery_key long, router_call_key_day int, router_call_key long, date_time timestamp_ntz, "
               "duration long, ani string")
     assert {r["ani"] for r in lg.multi_leg_callers(legs).collect()} == {"one-minute"}
+
+
+LEGS = ("recovery_key long, router_call_key_day int, router_call_key long, router_call_key_seq int, date_time timestamp_ntz, "
+        "duration long, skill_id long, agent_id long, call_disposition int, ring_time long, delay_time long, talk_time long, "
+        "hold_time long, work_time long, digits_dialed string, dnis string, ani string, instrument_port long, "
+        "call_type_id long, call_guid string, variable7 string, network_queue_time long, local_queue_time long")
+ROUTES = ("recovery_key long, router_call_key_day int, router_call_key long, router_call_key_seq int, date_time timestamp_ntz, "
+          "began_routing timestamp_ntz, dialed_number_string string, label string, router_queue_time long, call_type_id long")
+NAMES = [("skill", 5, "Sales", None), ("skill", 6, "Support", None), ("transfer_number", None, "700", "Back office"),
+         ("dn_direction", None, "100", "Hotline"), ("call_type", 9, "Main line", None)]
+
+
+def _table(spark, schema, rows):
+    names = [field.split()[0] for field in schema.split(",")]
+    return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], schema)
+
+
+def _leg(key, call, minute, **values):
+    return {"recovery_key": key, "router_call_key_day": 1, "router_call_key": call, "router_call_key_seq": 1,
+            "date_time": _at(minute), "duration": 60, "ring_time": 0, "delay_time": 0, "talk_time": 40, "hold_time": 0,
+            "work_time": 0, "digits_dialed": "100", "ani": "a", "call_type_id": 9, "instrument_port": 1, **values}
+
+
+def test_transfers_and_inbound_calls(spark):
+    legs = _table(spark, LEGS, [  # made-up calls
+        _leg(1, 7, 1, skill_id=5, agent_id=50, call_disposition=28),
+        _leg(2, 7, 3, skill_id=6, instrument_port=None, network_queue_time=9),   # queued, no agent
+        _leg(3, 7, 5, skill_id=6, agent_id=51, duration=300),
+        _leg(4, 8, 1, skill_id=5, agent_id=50, call_disposition=28),  # nobody took it after the transfer
+        _leg(5, 9, 4, duration=120),                                  # given up before an agent answered
+    ])
+    routes = _table(spark, ROUTES, [
+        {"recovery_key": 10 + call, "router_call_key_day": 1, "router_call_key": call, "router_call_key_seq": 2,
+         "date_time": _at(1), "began_routing": _at(1), "dialed_number_string": "700"} for call in (7, 8)])
+    names = spark.createDataFrame(NAMES, "kind string, code long, name string, detail string")
+    agents = spark.createDataFrame([(50, 1, "ann"), (51, 2, "bo")], "agent_id long, team_id long, enterprise_name string")
+    period = datetime(2025, 3, 1), datetime(2025, 4, 1)
+
+    out = cp.transfers_from_skill_report(legs, routes, names, *period)
+    assert sorted(tuple(r) for r in out.collect()) == [
+        (1, _at(1), "Sales", "Support", 120, 300), (4, _at(1), "Sales", "Back office", None, 60)]
+
+    calls = cp.inbound_call_details_report(legs, routes, agents, names, *period)
+    got = {(r.router_call_key, r.leg_key): (r.agent, r.skill, r.next_skill, r.queue_seconds, r.abandoned) for r in calls.collect()}
+    assert got == {(7, 1): ("ann", "Sales", "Support", 20, False), (7, 3): ("bo", "Support", None, 260, False),
+                   (8, 4): ("ann", "Sales", None, 20, False), (9, None): (None, None, None, 120, True)}
