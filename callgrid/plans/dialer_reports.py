@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callgrid.functions import rules
-from callgrid.functions.columns import client_type, parse_ts, period_start, ts_lit
+from callgrid.functions.columns import client_type, parse_ts, period_start, ratio, ts_lit
 from callgrid.operators import dialer
 from callgrid.plans import REPORT_BEGIN, REPORT_END, in_range, legs_ended_since
 from callgrid.sources.tables import Catalog
@@ -276,3 +276,59 @@ SELECT x.contact_log_id, x.recovery_key, x.contact_id, n.name AS campaign_name,
 FROM x LEFT JOIN name_lookup n ON n.kind = 'campaign' AND n.code = x.campaign_id
 WHERE x.top IS NULL OR x.leg_duration = x.top
 """
+
+
+def campaign_contact_funnel_report(contacts: DataFrame, log: DataFrame, name_lookup: DataFrame) -> DataFrame:
+    """Per campaign: contacts loaded, dialed, reached and closed, and the attempts it took.
+
+    A contact is followed through its whole log, whichever campaign a log row
+    names.  Attempts until a contact was first reached are counted by joining
+    its first reaching dial back to its dials, so a contact with a huge log
+    is aggregated in parts and never held in one window.
+    """
+    dial = F.col("client_dial_start")
+    reaching = F.col("phone_result_id").isin(rules.REACHED_RESULTS)
+    closed = F.col("contact_state_id").isin(rules.CONTACT_STATES_CLOSED)
+    history = log.groupBy("contact_id").agg(
+        F.count(dial).alias("_attempts"), F.min(F.when(reaching, dial)).alias("_reached_at"),
+        F.coalesce(F.bool_or(closed), F.lit(False)).alias("_closed"))
+    until = (log.select("contact_id", "client_dial_start")
+             .join(history.select("contact_id", "_reached_at"), "contact_id")
+             .where(dial <= F.col("_reached_at"))
+             .groupBy("contact_id").agg(F.count(F.lit(1)).alias("_until")))
+    per_campaign = (contacts.select("contact_id", "campaign_id")
+                    .join(history, "contact_id", "left").join(until, "contact_id", "left")
+                    .groupBy("campaign_id").agg(
+                        F.count(F.lit(1)).alias("contacts"), F.count_if(F.col("_attempts") > 0).alias("dialed"),
+                        F.count("_reached_at").alias("reached"), F.count_if(F.col("_closed")).alias("closed"),
+                        F.coalesce(F.sum("_attempts"), F.lit(0)).alias("attempts"),
+                        F.avg("_until").alias("attempts_to_reach")))
+    return per_campaign.join(dialer.campaign_names(name_lookup), "campaign_id", "left").select(
+        "campaign_id", "campaign_name", "contacts", "dialed", "reached", "closed", "attempts", "attempts_to_reach",
+        ratio(F.col("reached"), F.col("dialed")).alias("reached_share"))
+
+
+def campaign_contact_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each campaign has worked through its contact list."""
+    cat = Catalog(spark, data_dir)
+    return campaign_contact_funnel_report(cat.contacts, cat.dial_log, cat.name_lookup)
+
+
+CAMPAIGN_CONTACT_FUNNEL_SQL = """
+WITH d AS (SELECT DISTINCT ON (contact_log_id) * FROM dial_log),
+k AS (SELECT c.campaign_id, c.contact_id,
+        (SELECT count(*) FROM d WHERE d.contact_id = c.contact_id AND client_dial_start IS NOT NULL) AS attempts,
+        (SELECT min(client_dial_start) FROM d WHERE d.contact_id = c.contact_id AND phone_result_id IN (0, 1)) AS hit,
+        (SELECT count(*) FROM d WHERE d.contact_id = c.contact_id
+           AND (contact_state_id BETWEEN 110 AND 115 OR contact_state_id = 121)) AS closings
+      FROM contacts c),
+u AS (SELECT k.contact_id, count(*) AS n FROM k JOIN d ON d.contact_id = k.contact_id AND client_dial_start <= hit
+      GROUP BY 1)
+SELECT k.campaign_id, (SELECT any_value(name) FROM name_lookup n WHERE n.kind = 'campaign' AND n.code = k.campaign_id)
+    AS campaign_name,
+  count(*) AS contacts, count(*) FILTER (attempts > 0) AS dialed, count(hit) AS reached,
+  count(*) FILTER (closings > 0) AS closed, CAST(sum(attempts) AS BIGINT) AS attempts, avg(u.n) AS attempts_to_reach,
+  CASE WHEN count(*) FILTER (attempts > 0) = 0 THEN 0.0
+       ELSE count(hit) * 1.0 / count(*) FILTER (attempts > 0) END AS reached_share
+FROM k LEFT JOIN u USING (contact_id) GROUP BY 1
+"""

@@ -58,11 +58,12 @@ def slot_counters(slots: DataFrame, keys: list) -> DataFrame:
     per_slot = slots.groupBy(*per_slot_keys).agg(
         F.max(zero("logged_on_time")).alias("_lo"), F.max(zero("avail_time")).alias("_rd"),
         F.max(zero("not_ready_time")).alias("_nr"),
-        *[F.sum(zero(c)).alias(c) for c in SKILL_COUNTERS], F.sum(_wrap()).alias("wrap_time"))
+        *[F.sum(zero(c)).alias(c) for c in SKILL_COUNTERS], F.sum(_wrap()).alias("wrap_time"),
+        F.sum(zero("work_ready_time") + zero("work_not_ready_time")).alias("work_time"))
     return per_slot.groupBy(*keys).agg(
         F.sum("_lo").cast("bigint").alias("logged_on_time"), F.sum("_rd").cast("bigint").alias("ready_time"),
         F.sum("_nr").cast("bigint").alias("not_ready_time"),
-        *[F.sum(c).cast("bigint").alias(c) for c in SKILL_COUNTERS + ["wrap_time"]])
+        *[F.sum(c).cast("bigint").alias(c) for c in SKILL_COUNTERS + ["wrap_time", "work_time"]])
 
 
 def scope_slots(slots: DataFrame, agents: DataFrame, teams: list[int] | None,
@@ -176,11 +177,11 @@ SKILL_REPORT_COLUMNS = ["agent_id", "agent_name", "order_id", "skill_id", "skill
                         "talk_time", *REASON_COLUMNS, "repeat_anis", "repeat_share"]
 
 
-def agent_skill_report(events: DataFrame, slots: DataFrame, legs: DataFrame, agents: DataFrame,
-                       name_lookup: DataFrame, begin: datetime, end: datetime, as_of: datetime | None,
-                       skills: list[int] | None = None, agent_ids: list[int] | None = None,
-                       teams: list[int] | None = None, hide_default: bool = False,
-                       require_events: bool = False) -> DataFrame:
+def agent_skill_rows(events: DataFrame, slots: DataFrame, legs: DataFrame, agents: DataFrame,
+                     name_lookup: DataFrame, begin: datetime, end: datetime, as_of: datetime | None,
+                     skills: list[int] | None = None, agent_ids: list[int] | None = None,
+                     teams: list[int] | None = None, hide_default: bool = False,
+                     require_events: bool = False) -> DataFrame:
     """Agent x skill rows (order 0) and one summary row per agent (order 1).
 
     Without a skill list, skills are those the agents worked in the period,
@@ -232,21 +233,67 @@ def agent_skill_report(events: DataFrame, slots: DataFrame, legs: DataFrame, age
                          ratio(F.col("repeat_anis"), offered).alias("repeat_share"))
 
     rows = finish(skill_rows).unionByName(finish(agent_rows), allowMissingColumns=True)
-    names = skill_dict.select(F.col("code").alias("_sk"), F.rtrim("name").alias("skill_name"))
+    return rows
+
+
+def agent_skill_report(rows: DataFrame, agents: DataFrame, name_lookup: DataFrame) -> DataFrame:
+    """The rows of :func:`agent_skill_rows` with agent and skill names."""
+    names = lookup_names(name_lookup, "skill", "_sk", "skill_name", rtrim=True)
     people = _agent_display(agents, first_last=False)
     out = (rows.join(names, rows["skill_id"] == names["_sk"], "left")
            .join(people, rows["agent_id"] == people["_ag"], "left"))
     return out.select(*SKILL_REPORT_COLUMNS)
 
 
+def report_totals_report(rows: DataFrame, agents: DataFrame) -> DataFrame:
+    """Total rows over the output of :func:`agent_skill_rows`: per team, and one for the whole report.
+
+    Call measures add up over skill rows; logged-on and not-ready time over
+    agent rows, so an agent with several skills counts once.  Ratios are
+    formed from the sums.  Agents without a team, or unknown, share the team
+    row whose team is null.  No input rows give no total rows.
+    """
+    def total(c: str, order: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("order_id") == order, F.col(c))), F.lit(0))
+
+    counted = rows.join(agents.select("agent_id", "team_id"), "agent_id", "left")
+    busy = ["ready_time", "hold_time", "reserved_state_time", "work_time", *TALK_COUNTERS]
+    sums = counted.rollup("team_id").agg(
+        F.grouping("team_id").alias("_all"), F.count_if(F.col("order_id") == 1).alias("agents"),
+        total("calls_handled", 0).alias("handled"),
+        (total("calls_answered", 0) + total("abandon_ring_calls", 0)).alias("offered"),
+        total("repeat_anis", 0).alias("repeat_anis"), total("login_time", 1).alias("login_time"),
+        total("not_ready_time", 1).alias("not_ready_time"), total("handled_calls_time", 0).alias("_handle"),
+        sum(total(c, 0) for c in busy).alias("_busy"))
+    login = F.col("login_time")
+    return sums.select(
+        F.when(F.col("_all") == 1, "report").otherwise("team").alias("level"), "team_id", "agents", "handled",
+        "offered", "repeat_anis", "login_time", "not_ready_time",
+        int_div(F.col("_handle"), F.col("handled")).alias("aht"), ratio(F.col("_handle"), F.col("_busy"), None).alias("occ"),
+        ratio(login - F.col("not_ready_time"), login, None).alias("utz"),
+        ratio(F.col("repeat_anis"), F.col("offered")).alias("repeat_share"))
+
+
+def report_totals(spark: SparkSession, data_dir: str, begin=REPORT_BEGIN, end=REPORT_END,
+                  skills: list[int] | None = None, agent_ids: list[int] | None = None,
+                  as_of=REPORT_END) -> DataFrame:
+    """Totals of the agent x skill report, per team and overall."""
+    cat = Catalog(spark, data_dir)
+    events, slots, legs = _scorecard_inputs(cat, parse_ts(begin), parse_ts(end))
+    rows = agent_skill_rows(events, slots, legs, cat.agents, cat.name_lookup, parse_ts(begin), parse_ts(end),
+                            parse_ts(as_of), skills, agent_ids)
+    return report_totals_report(rows, cat.agents)
+
+
 def agent_skill_performance(spark: SparkSession, data_dir: str, begin=REPORT_BEGIN, end=REPORT_END,
                             skills: list[int] | None = None, agent_ids: list[int] | None = None,
                             as_of=REPORT_END) -> DataFrame:
     """Agent x skill rows plus an agent summary row: state times, handling KPIs, repeat-call shares."""
     cat = Catalog(spark, data_dir)
     events, slots, legs = _scorecard_inputs(cat, parse_ts(begin), parse_ts(end))
-    return agent_skill_report(events, slots, legs, cat.agents,
-                              cat.name_lookup, parse_ts(begin), parse_ts(end), parse_ts(as_of), skills, agent_ids)
+    rows = agent_skill_rows(events, slots, legs, cat.agents, cat.name_lookup, parse_ts(begin), parse_ts(end),
+                            parse_ts(as_of), skills, agent_ids)
+    return agent_skill_report(rows, cat.agents, cat.name_lookup)
 
 
 def team_skill_performance(spark: SparkSession, data_dir: str, begin=REPORT_BEGIN, end=REPORT_END,
@@ -256,9 +303,9 @@ def team_skill_performance(spark: SparkSession, data_dir: str, begin=REPORT_BEGI
     and agents without events in the period left out."""
     cat = Catalog(spark, data_dir)
     events, slots, legs = _scorecard_inputs(cat, parse_ts(begin), parse_ts(end))
-    return agent_skill_report(events, slots, legs, cat.agents,
-                              cat.name_lookup, parse_ts(begin), parse_ts(end), None, skills, agent_ids,
-                              teams, hide_default=True, require_events=True)
+    rows = agent_skill_rows(events, slots, legs, cat.agents, cat.name_lookup, parse_ts(begin), parse_ts(end),
+                            None, skills, agent_ids, teams, hide_default=True, require_events=True)
+    return agent_skill_report(rows, cat.agents, cat.name_lookup)
 
 
 # --- Period x agent by location -----------------------------------------------

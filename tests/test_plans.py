@@ -10,10 +10,10 @@ import inspect
 import pytest
 
 from callgrid.plans import (agent_reports, call_path_reports, campaign_reports, dialer_reports, ivr_reports,
-                            leg_reports, scorecards, timeline_reports)
+                            journey_reports, leg_reports, scorecards, timeline_reports)
 
-MODULES = [agent_reports, call_path_reports, campaign_reports, dialer_reports, ivr_reports, leg_reports,
-           scorecards, timeline_reports]
+MODULES = [agent_reports, call_path_reports, campaign_reports, dialer_reports, ivr_reports, journey_reports,
+           leg_reports, scorecards, timeline_reports]
 # jobs that write stored tables when called; their plans are covered by their own tests
 WRITERS = {"build_ivr_labels"}
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
@@ -71,7 +71,7 @@ def _scans(plan: str, table: str) -> list[tuple[str, str]]:
     (agent_reports.skill_interval_kpis, "skill_intervals", "date_time"),
     (timeline_reports.agent_activity_timeline, "agent_events", "date_time"),
     (ivr_reports.ivr_funnel_by_region, "ivr_elements", "call_start_date"),
-    (call_path_reports.transfers_to_skill, "ivr_details", "call_start_date"),
+    (call_path_reports.transfers_to_skill, "ivr_details", "var_name"),
 ])
 def test_period_filters_reach_the_scan(spark, small_dir, fn, table, column):
     scans = _scans(_plan(fn(spark, small_dir)), table)

@@ -67,3 +67,19 @@ def test_location_report_keys_and_bounds(spark, odd_dir):
     # a session closed by a logout row never shows more not-ready than logged-on time
     closed = df.where("last_logout IS NOT NULL AND not_ready_time > login_time + 900")
     assert closed.count() == 0
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_totals_add_up_over_the_report(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    totals = sc.report_totals(spark, data_dir).collect()
+    whole = [r for r in totals if r["level"] == "report"]
+    assert len(whole) == 1 and whole[0]["team_id"] is None and len(totals) > 2
+    for c in ["agents", "handled", "offered", "repeat_anis", "login_time", "not_ready_time"]:
+        assert sum(r[c] for r in totals if r["level"] == "team") == whole[0][c], c
+    rows = sc.agent_skill_performance(spark, data_dir).collect()
+    skill, agent = [r for r in rows if r["order_id"] == 0], [r for r in rows if r["order_id"] == 1]
+    assert whole[0]["agents"] == len(agent)
+    assert whole[0]["login_time"] == sum(r["login_time"] for r in agent)
+    assert whole[0]["handled"] == sum(r["calls_handled"] for r in skill)
+    assert whole[0]["aht"] == sum(r["handled_calls_time"] for r in skill) // whole[0]["handled"]
