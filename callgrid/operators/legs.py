@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from callgrid.functions import rules
-from callgrid.functions.columns import EPOCH, add_seconds, epoch_seconds, whole_number, zero
+from callgrid.functions.columns import EPOCH, add_seconds, epoch_seconds, zero
 
 CALL_KEY = ["router_call_key_day", "router_call_key"]
 
@@ -65,11 +65,6 @@ def leg_milestones(legs: DataFrame) -> DataFrame:
         add_seconds("date_time", -F.col("work_time")).alias("disconnect_ts"))
 
 
-def with_contact_id(legs: DataFrame) -> DataFrame:
-    """Contact id carried in ``variable4``; 0 when it is not a whole number."""
-    return legs.withColumn("contact_id", whole_number("variable4"))
-
-
 def dialed_number() -> Column:
     """Dialed number of a leg: digits dialed, else DNIS."""
     return F.coalesce(F.col("digits_dialed"), F.col("dnis"))
@@ -158,11 +153,6 @@ def transfer_source_skill(legs: DataFrame, history: DataFrame | None = None) ->
             .distinct())
 
 
-def leg_seconds_from(start: str | Column, end: str | Column) -> Column:
-    """Whole seconds between two stamps after dropping milliseconds."""
-    return epoch_seconds(end) - epoch_seconds(start)
-
-
 def with_neighbour_ends(legs: DataFrame, eligible: Column | None = None) -> DataFrame:
     """Add ``prev_end`` and ``next_eligible_end`` to every leg.
 

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from callgrid.functions import rules
 from callgrid.functions.columns import add_seconds, last_chars, whole_number
@@ -70,10 +69,12 @@ def link_attempts_exact(log: DataFrame, legs: DataFrame, leg_cols: list[str]) ->
     return log.join(lk, cond, "left").drop("_contact", "_ani")
 
 
-def longest_leg(linked: DataFrame, row_key: str, duration: str) -> DataFrame:
-    """Per log row, the linked legs of greatest duration (ties kept; rows without legs kept)."""
-    w = Window.partitionBy(row_key)
-    top = F.max(duration).over(w)
-    return (linked.withColumn("_top", top)
-            .where(F.col("_top").isNull() | (F.col(duration) == F.col("_top")))
-            .drop("_top"))
+def longest_legs(legs: DataFrame) -> DataFrame:
+    """Of the legs with the same contact id and phone number, those of greatest duration (ties kept).
+
+    Reducing the legs before linking them keeps a contact with many dials
+    and many legs from giving a row for every pair.
+    """
+    keyed = legs.where(F.col("ani").isNotNull()).withColumn("_contact", whole_number("variable4"))
+    top = keyed.groupBy("_contact", "ani").agg(F.max("duration").alias("duration"))
+    return keyed.join(top, ["_contact", "ani", "duration"]).drop("_contact")

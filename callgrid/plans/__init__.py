@@ -11,7 +11,7 @@ so the Parquet scan skips what the report can never use.
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callgrid.functions import rules
@@ -46,3 +46,18 @@ def call_days(begin, end) -> Column:
     """Voice-menu rows of calls that started on the days from ``begin`` to ``end`` (inclusive)."""
     return ((F.col("call_start_date") >= F.lit(parse_ts(begin).date()))
             & (F.col("call_start_date") <= F.lit(parse_ts(end).date())))
+
+
+def scope_agents(rows: DataFrame, agents: DataFrame, teams: list[int] | None = None,
+                 agent_ids: list[int] | None = None) -> DataFrame:
+    """Rows of the chosen teams' members and of the chosen agents; a missing or empty list means all."""
+    if teams:
+        rows = rows.join(agents.where(F.col("team_id").isin(list(teams))).select("agent_id"), "agent_id", "left_semi")
+    if agent_ids:
+        rows = rows.where(F.col("agent_id").isin(list(agent_ids)))
+    return rows
+
+
+def scope_ids(rows: DataFrame, column: str, ids: list[int] | None) -> DataFrame:
+    """Rows whose ``column`` is one of ``ids``; a missing or empty list means all."""
+    return rows.where(F.col(column).isin(list(ids))) if ids else rows

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from callgrid.functions.columns import parse_ts, trunc_ts, ts_lit
 from callgrid.operators import agent_time, counters, states
 from callgrid.operators.dialer import lookup_names
-from callgrid.plans import REPORT_BEGIN, REPORT_END
+from callgrid.plans import REPORT_BEGIN, REPORT_END, scope_agents, scope_ids
 from callgrid.sources.tables import Catalog
 
 
@@ -148,11 +148,14 @@ FROM a
 
 
 def skill_interval_kpis(spark: SparkSession, data_dir: str,
-                        begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
-    """Hourly queue KPIs per skill from the 15-minute skill counters."""
+                        begin=REPORT_BEGIN, end=REPORT_END, skills: list[int] | None = None,
+                        grain: str = "hour") -> DataFrame:
+    """Queue KPIs per skill from the 15-minute skill counters, per ``slot``, ``hour``, ``day`` or whole ``period``."""
+    starts = {"slot": F.col("date_time"), "hour": trunc_ts("hour", "date_time"), "day": trunc_ts("day", "date_time"),
+              "period": ts_lit(parse_ts(begin))}
     cat = Catalog(spark, data_dir)
-    slots = cat.skill_intervals.where(_in_period("date_time", begin, end)).withColumn(
-        "period_start", trunc_ts("hour", "date_time"))
+    slots = scope_ids(cat.skill_intervals.where(_in_period("date_time", begin, end)), "skill_id", skills).withColumn(
+        "period_start", starts[grain])
     kpis = counters.queue_kpis(slots, ["period_start", "skill_id"])
     names = lookup_names(cat.name_lookup, "skill", "_sk", "skill_name")
     out = kpis.join(names, kpis["skill_id"] == names["_sk"], "left")
@@ -183,10 +186,12 @@ FROM a LEFT JOIN name_lookup n ON n.kind = 'skill' AND n.code = a.skill_id
 """
 
 
-def agent_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def agent_state_snapshot(spark: SparkSession, data_dir: str, teams: list[int] | None = None,
+                         agent_ids: list[int] | None = None) -> DataFrame:
     """Current state of every agent in every skill, decoded and named."""
     cat = Catalog(spark, data_dir)
-    return states.name_states(states.latest_state(cat.agent_states), cat.agents, cat.name_lookup)
+    changes = scope_agents(cat.raw("agent_states"), cat.agents, teams, agent_ids)  # repeats cannot change a latest row
+    return states.name_states(states.latest_state(changes), cat.agents, cat.name_lookup)
 
 
 def _state_names_sql() -> str:

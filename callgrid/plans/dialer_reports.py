@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from callgrid.functions import rules
 from callgrid.functions.columns import client_type, parse_ts, period_start, ratio, ts_lit
 from callgrid.operators import dialer
-from callgrid.plans import REPORT_BEGIN, REPORT_END, in_range, legs_ended_since
+from callgrid.plans import REPORT_BEGIN, REPORT_END, in_range, legs_ended_since, scope_ids
 from callgrid.sources.tables import Catalog
 
 
@@ -38,12 +38,13 @@ def campaign_daily_attempts_report(log: DataFrame, name_lookup: DataFrame,
 
 
 def campaign_daily_attempts(spark: SparkSession, data_dir: str,
-                            as_of: datetime | str = REPORT_END, period: str = "month") -> DataFrame:
+                            as_of: datetime | str = REPORT_END, period: str = "month",
+                            campaigns: list[int] | None = None) -> DataFrame:
     """Month-to-date dialer attempts per day and campaign, with outcome counts and shares."""
     cat = Catalog(spark, data_dir)
     run = parse_ts(as_of)
     log = cat.table("dial_log", in_range("time_from", period_start(run, period), run))
-    return campaign_daily_attempts_report(log, cat.name_lookup, run, period)
+    return campaign_daily_attempts_report(log, cat.name_lookup, run, period, campaigns)
 
 
 def _classes_sql() -> str:
@@ -204,12 +205,13 @@ SELECT contact_log_id, recovery_key, router_call_key_day, router_call_key, ancho
 
 
 def campaign_call_duration(spark: SparkSession, data_dir: str,
-                           begin: datetime | str = REPORT_BEGIN, end: datetime | str = REPORT_END) -> DataFrame:
+                           begin: datetime | str = REPORT_BEGIN, end: datetime | str = REPORT_END,
+                           campaigns: list[int] | None = None) -> DataFrame:
     """Talk minutes of linked dialer calls by macro-region, branch and client type."""
     from callgrid.operators.linking import link_attempts_to_legs as link
     cat = Catalog(spark, data_dir)
     legs = _legs_starting_in(cat.table("call_legs", legs_ended_since(begin)), parse_ts(begin), parse_ts(end))
-    linked = link(cat.dial_log, legs, cat.agents, leg_cols=["talk_time"]).where(F.col("leg_talk_time") > 0)
+    linked = link(scope_ids(cat.dial_log, "campaign_id", campaigns), legs, cat.agents, leg_cols=["talk_time"]).where(F.col("leg_talk_time") > 0)
     contacts = cat.contacts.select(F.col("contact_id").alias("_c"), F.col("first_name").alias("macro_region"),
                                    F.col("middle_name").alias("branch"))
     names = dialer.campaign_names(cat.name_lookup).withColumnRenamed("campaign_id", "_cmp")
@@ -242,17 +244,17 @@ GROUP BY 1, 2, 3
 
 
 def outbound_campaign_calls(spark: SparkSession, data_dir: str,
-                            begin: datetime | str = REPORT_BEGIN, end: datetime | str = REPORT_END) -> DataFrame:
+                            begin: datetime | str = REPORT_BEGIN, end: datetime | str = REPORT_END,
+                            campaigns: list[int] | None = None) -> DataFrame:
     """Each dialer log row with its longest exactly matched leg and derived end time."""
     from callgrid.functions.columns import add_seconds
-    from callgrid.operators.linking import link_attempts_exact, longest_leg
+    from callgrid.operators.linking import link_attempts_exact, longest_legs
     cat = Catalog(spark, data_dir)
-    log = cat.table("dial_log", in_range("time_from", begin, end))
+    log = scope_ids(cat.table("dial_log", in_range("time_from", begin, end)), "campaign_id", campaigns)
     named = cat.contacts.where(F.col("last_name").isNotNull() & F.col("middle_name").isNotNull()) \
         .select(F.col("contact_id").alias("_c"))
     log = log.join(named, log["contact_id"] == named["_c"], "left_semi")
-    linked = link_attempts_exact(log, cat.call_legs, ["recovery_key", "duration"])
-    best = longest_leg(linked, "contact_log_id", "leg_duration")
+    best = link_attempts_exact(log, longest_legs(cat.call_legs), ["recovery_key", "duration"])
     names = dialer.campaign_names(cat.name_lookup).withColumnRenamed("campaign_id", "_cmp")
     out = best.join(names, best["campaign_id"] == names["_cmp"], "left")
     return out.select("contact_log_id", F.col("leg_recovery_key").alias("recovery_key"), "contact_id",

@@ -16,7 +16,7 @@ from callgrid.functions.columns import (add_seconds, epoch_seconds, floor_to_sec
                                         parse_ts, ratio, ts_lit, whole_number)
 from callgrid.operators import legs as lg
 from callgrid.operators.dialer import lookup_names
-from callgrid.plans import REPORT_BEGIN, REPORT_END
+from callgrid.plans import REPORT_BEGIN, REPORT_END, scope_agents, scope_ids
 from callgrid.sources.tables import Catalog
 
 
@@ -74,11 +74,12 @@ FROM call_legs
 
 
 def manual_outbound_calls(spark: SparkSession, data_dir: str,
-                          begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
+                          begin=REPORT_BEGIN, end=REPORT_END, teams: list[int] | None = None) -> DataFrame:
     """Manual outbound legs: number prefix and ten-digit number, begin, connect, disconnect."""
     cat = Catalog(spark, data_dir)
     legs = cat.table("call_legs", (F.col("peripheral_call_type") == rules.CALL_TYPE_MANUAL_OUT)
                                & _in_period("date_time", begin, end))
+    legs = scope_agents(legs, cat.agents, teams)
     digits = F.rtrim("digits_dialed")
     begin_ts = add_seconds("date_time", -F.col("duration"))
     logins = cat.agents.select(F.col("agent_id").alias("_a"), F.col("login_name").alias("agent_login"))
@@ -230,12 +231,13 @@ def approx_daily_callers(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 
 
 def inbound_service_level(spark: SparkSession, data_dir: str,
-                          begin=REPORT_BEGIN, end=REPORT_END) -> DataFrame:
+                          begin=REPORT_BEGIN, end=REPORT_END, skills: list[int] | None = None) -> DataFrame:
     """Per skill: routed legs entered, handled, handled within 30 s, and talk averages."""
     cat = Catalog(spark, data_dir)
     legs = cat.table("call_legs", _in_period("date_time", begin, end) & F.col("skill_id").isNotNull())
-    routes = cat.route_calls.select(*[F.col(k).alias(f"_r_{k}") for k in lg.CALL_KEY],
-                                    "router_queue_time", "dialed_number_string").distinct()
+    legs = scope_ids(legs, "skill_id", skills)
+    routes = cat.raw("route_calls").select(*[F.col(k).alias(f"_r_{k}") for k in lg.CALL_KEY],
+                                           "router_queue_time", "dialed_number_string").distinct()
     cond = ([legs[k] == routes[f"_r_{k}"] for k in lg.CALL_KEY]
             + [routes["dialed_number_string"] == F.coalesce(legs["digits_dialed"], legs["dnis"])])
     matched = legs.join(routes, cond)

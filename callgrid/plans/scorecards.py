@@ -23,7 +23,7 @@ from callgrid.operators.agent_time import daily_login_bounds
 from callgrid.operators.counters import TALK_COUNTERS
 from callgrid.operators.dialer import lookup_names
 from callgrid.operators.state_time import period_key, state_time_pivot
-from callgrid.plans import REPORT_BEGIN, REPORT_END, in_range, since
+from callgrid.plans import REPORT_BEGIN, REPORT_END, in_range, scope_agents
 from callgrid.sources.tables import Catalog
 
 # Reason codes summed by the period scorecard: column -> code.  Code 0 counts
@@ -66,16 +66,6 @@ def slot_counters(slots: DataFrame, keys: list) -> DataFrame:
         *[F.sum(c).cast("bigint").alias(c) for c in SKILL_COUNTERS + ["wrap_time", "work_time"]])
 
 
-def scope_slots(slots: DataFrame, agents: DataFrame, teams: list[int] | None,
-                agent_ids: list[int] | None) -> DataFrame:
-    if teams:
-        slots = slots.join(agents.where(F.col("team_id").isin(list(teams))).select("agent_id"),
-                           "agent_id", "left_semi")
-    if agent_ids:
-        slots = slots.where(F.col("agent_id").isin(list(agent_ids)))
-    return slots
-
-
 def _agent_display(agents: DataFrame, first_last: bool) -> DataFrame:
     name = (F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")) if first_last
             else F.concat(F.col("last_name"), F.lit(" "), F.col("first_name")))
@@ -97,7 +87,7 @@ def agent_performance_report(events: DataFrame, slots: DataFrame, agents: DataFr
     reserved) / (logged on - lunch), where work = hold + wrap +
     post-processing + outbound reasons + inbound and outbound talk.
     """
-    sl = scope_slots(slots.where(_between("date_time", begin, end)), agents, teams, agent_ids)
+    sl = scope_agents(slots.where(_between("date_time", begin, end)), agents, teams, agent_ids)
     ev = events.where(_between("date_time", begin, end)).join(sl.select("agent_id").distinct(), "agent_id", "left_semi")
     reason_cols = []
     for name, code in SCORECARD_REASONS.items():
@@ -195,7 +185,7 @@ def agent_skill_rows(events: DataFrame, slots: DataFrame, legs: DataFrame, agent
     """
     skill_dict = name_lookup.where(F.col("kind") == "skill")
     default = skill_dict.where(F.col("name").contains(rules.DEFAULT_SKILL_MARKER)).select(F.col("code").alias("skill_id"))
-    in_period = scope_slots(slots.where(_between("date_time", begin, end)), agents, teams, agent_ids)
+    in_period = scope_agents(slots.where(_between("date_time", begin, end)), agents, teams, agent_ids)
     chosen = (in_period.where(F.col("skill_id").isin(list(skills))) if skills
               else in_period.join(default, "skill_id", "left_anti"))
     if hide_default:

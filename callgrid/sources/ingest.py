@@ -11,8 +11,6 @@ The output keeps every input column, plus the partition column.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,7 +83,8 @@ def prepare_interval_counters(raw: DataFrame, counters: list[str]) -> tuple[Data
 
 def _write(valid: DataFrame, bad: DataFrame, out_path: str, quarantine_path: str, part: str,
            mode: str) -> None:
-    valid.write.mode(mode).partitionBy(part).parquet(out_path)
+    # gathered by day first, so that a day gets a few large files and a hot day is split
+    valid.hint("rebalance", part).write.mode(mode).partitionBy(part).parquet(out_path)
     bad.write.mode(mode).parquet(quarantine_path)
 
 
@@ -109,7 +108,3 @@ def ingest(spark: SparkSession, table: str, source_path: str, out_path: str,
         raise ValueError(f"no ingest job for {table}")
     _write(valid, bad, out_path, quarantine_path, part, mode)
     return spark.read.parquet(out_path)
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

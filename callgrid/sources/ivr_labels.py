@@ -107,34 +107,18 @@ def _null_safe(a: DataFrame, b: DataFrame, keys: list[str], prefix: str):
     return cond
 
 
-def _merge(stored: DataFrame, source: DataFrame, since: datetime | None,
-           match_region: bool = False) -> DataFrame:
-    """Merged rows with a ``_changed`` flag and the row's previous partition.
-
-    With ``match_region`` a stored row first takes the finished source row
-    of its own region pair, so a call with several regions keeps one
-    completed row per region; otherwise, and as the fallback, it takes the
-    key's best row.
-    """
+def _merge(stored: DataFrame, source: DataFrame, since: datetime) -> DataFrame:
+    """Merged rows with a ``_changed`` flag and the row's previous partition."""
     finished = source.where(F.col("end_dt").isNotNull())
     best = _best_rows(finished, LABEL_KEY, "_s_", "_best")
     joined = stored.join(best, _null_safe(stored, best, LABEL_KEY, "_s_"), "left")
-    chosen = F.col("_best")
-    if match_region:
-        region_key = LABEL_KEY + ["region", "region_id"]
-        same = _best_rows(finished, region_key, "_r_", "_same")
-        joined = joined.join(same, _null_safe(joined, same, region_key, "_r_"), "left")
-        chosen = F.coalesce(F.col("_same"), F.col("_best"))
-    joined = joined.withColumn("_chosen", chosen)
-    take = F.col("end_dt").isNull() & F.col("_chosen").isNotNull()
-    updated = joined.select(*[F.when(take, F.col(f"_chosen.{c}")).otherwise(F.col(c)).alias(c)
+    take = F.col("end_dt").isNull() & F.col("_best").isNotNull()
+    updated = joined.select(*[F.when(take, F.col(f"_best.{c}")).otherwise(F.col(c)).alias(c)
                               for c in LABEL_COLUMNS],
                             take.alias("_changed"), F.lit(True).alias("_stored"),
                             F.to_date("event_dt").alias("_old_part"))
     keys = stored.select(*[F.col(k).alias(f"_t_{k}") for k in LABEL_KEY]).distinct()
-    insertable = F.col("call_guid").isNotNull()
-    if since is not None:
-        insertable = insertable & (F.col("start_dt") >= ts_lit(since))
+    insertable = F.col("call_guid").isNotNull() & (F.col("start_dt") >= ts_lit(since))
     fresh = (source.where(insertable)
              .join(keys, _null_safe(source, keys, LABEL_KEY, "_t_"), "left_anti")
              .select(*LABEL_COLUMNS, F.lit(True).alias("_changed"), F.lit(False).alias("_stored"),
@@ -201,12 +185,14 @@ class LabelTable:
         replaces only the partitions it contains.
         """
         staged = self._stage(rows)
+        mode = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         try:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
             cols = ", ".join(LABEL_COLUMNS + [PARTITION])
             self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({PARTITION}) "
                            f"SELECT {cols} FROM {staged}")
         finally:
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
             self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
 
     def upsert(self, source: DataFrame, since: datetime) -> None:
@@ -223,6 +209,27 @@ class LabelTable:
         rows = merged.join(touched, merged[PARTITION].eqNullSafe(touched["_touched"]), "left_semi")
         self._replace_partitions(rows.select(*LABEL_COLUMNS, PARTITION))
 
+    def replace_labels(self, labels: DataFrame) -> None:
+        """Store rebuilt ``labels``; each takes the place of the stored rows of the same label.
+
+        A label is its call, element, text and time, so only the date
+        partitions of ``labels`` are read and rewritten.  Stored labels that
+        ``labels`` does not rebuild stay.
+        """
+        if not self.exists():
+            self.create(labels.limit(0))
+        fresh = with_partition(labels.where(F.col("call_guid").isNotNull()))
+        days = [r[0] for r in fresh.select(PARTITION).distinct().collect()]
+        if not days:
+            return
+        part = F.col(PARTITION)
+        stored = self.spark.table(self.name).where(part.isin([d for d in days if d is not None]) | part.isNull())
+        key = [*LABEL_KEY, "event_dt"]
+        rebuilt = fresh.select(*[F.col(k).alias(f"_f_{k}") for k in key]).distinct()
+        kept = stored.join(rebuilt, _null_safe(stored, rebuilt, key, "_f_"), "left_anti")
+        columns = [*LABEL_COLUMNS, PARTITION]
+        self._replace_partitions(kept.select(*columns).unionByName(fresh.select(*columns)))
+
     def apply_retention(self, as_of: datetime, months: int = 6) -> None:
         """Remove labels with event time at or before ``as_of`` minus ``months``.
 

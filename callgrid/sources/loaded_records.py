@@ -65,11 +65,13 @@ class LoadedRecordsTable:
         merged = keep_higher(stored, fresh).where(F.col("records") > 0)
         staged = f"{self.name}_stage_{uuid.uuid4().hex[:8]}"
         merged.write.format("parquet").partitionBy("day").saveAsTable(staged)
+        mode = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         try:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
             self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION (day) "
                            f"SELECT campaign_id, records, day FROM {staged}")
         finally:
+            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
             self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
 
 

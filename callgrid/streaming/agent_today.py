@@ -1,30 +1,23 @@
 """Live since-midnight agent scorecard over four arriving feeds.
 
-Call legs, the dialer log, agent events and the 15-minute counters each
-arrive as a file stream.  Every micro-batch of a feed is landed under
-``landing/<feed>`` partitioned by (day, epoch); replaying an epoch after a
-failure overwrites exactly the partitions it wrote before.  The batch's days
-are then recomputed from everything landed for those days, across all four
-feeds, and the result partitions of those days are replaced.  Late rows
-therefore update their own day, and repeated exports count once because
-each recompute drops repeats of the landed rows.
-
-The feeds run as separate queries with separate checkpoints.  Run them one
-after another (or serialise their batches) so that two recomputes never
-replace the same day at once; whichever runs last for a day sees every row
-landed for it.
+Call legs, the dialer log, agent events and the 15-minute counters arrive as
+file streams read by one query.  Every micro-batch lands its rows by feed and
+day, then rebuilds the scorecard of the days it touched once, from everything
+landed for those days across all four feeds.  Late rows therefore update
+their own day, and repeated exports count once because each rebuild drops
+repeats of the landed rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from callgrid.plans.campaign_reports import daily_agent_scorecard_report, leg_local_start
 from callgrid.sources.tables import SCHEMAS, drop_repeats
-from callgrid.streaming.jobs import _exists, _overwrite_partitions, _run, read_stream
+from callgrid.streaming.jobs import _run, read_stream
+from callgrid.streaming.landing import days_of, land, landed, overwrite_partitions, rows_of_feed, tagged_union
 
 FEEDS = ["call_legs", "dial_log", "agent_events", "agent_skill_intervals"]
 
@@ -38,44 +31,34 @@ def feed_day(feed: str) -> Column:
     return F.to_date("date_time")
 
 
-def _landed(spark: SparkSession, landing: str, feed: str, days: list) -> DataFrame:
-    """Landed rows of ``feed`` for ``days``, repeats removed; only those day partitions are read."""
-    path = f"{landing}/{feed}"
-    schema = T.StructType(SCHEMAS[feed].fields + [T.StructField("day", T.DateType()),
-                                                  T.StructField("epoch", T.LongType())])
-    if not _exists(spark, path):
-        return spark.createDataFrame([], SCHEMAS[feed])
-    rows = spark.read.schema(schema).parquet(path).where(F.col("day").isin(days))
-    return drop_repeats(rows.select(*SCHEMAS[feed].fieldNames()), feed)
-
-
 def recompute_days(spark: SparkSession, out_dir: str, days: list, agents: DataFrame,
                    name_lookup: DataFrame) -> None:
     """Rebuild the scorecard of ``days`` (a list of dates) from the landed rows."""
     if not days:
         return
-    landing = f"{out_dir}/landing"
-    rows = {feed: _landed(spark, landing, feed, days) for feed in FEEDS}
+    rows = {feed: drop_repeats(landed(spark, f"{out_dir}/landing/{feed}", SCHEMAS[feed], days)
+                               .select(*SCHEMAS[feed].fieldNames()), feed) for feed in FEEDS}
     card = daily_agent_scorecard_report(rows["dial_log"], rows["call_legs"], rows["agent_events"],
                                         rows["agent_skill_intervals"], agents, name_lookup)
-    _overwrite_partitions(card.where(F.col("day").isin(days)), f"{out_dir}/daily", "day")
+    overwrite_partitions(card.where(F.col("day").isin(days)), f"{out_dir}/daily", "day")
 
 
-def start_agent_today(spark: SparkSession, feed: str, source_dir: str, out_dir: str, checkpoint: str,
+def start_agent_today(spark: SparkSession, source_dirs: dict[str, str], out_dir: str, checkpoint: str,
                       agents: DataFrame, name_lookup: DataFrame, files_per_batch: int | None = None,
                       available_now: bool = True) -> StreamingQuery:
-    """Start the query of one feed: land each batch, then recompute the days it touched."""
-    landing = f"{out_dir}/landing/{feed}"
-
+    """Start the scorecard over all feeds; ``source_dirs`` maps each of ``FEEDS`` to its folder."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        rows = batch.withColumn("day", feed_day(feed)).withColumn("epoch", F.lit(epoch).cast("bigint"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "epoch").parquet(landing))
-        # the days one batch touches: a handful of dates, used as a partition filter
-        days = [r[0] for r in rows.where(F.col("day").isNotNull()).select("day").distinct().collect()]
-        recompute_days(spark, out_dir, days, agents, name_lookup)
-
-    return _run(read_stream(spark, feed, source_dir, files_per_batch), handle, checkpoint, available_now)
+        batch.persist()
+        days = set()
+        for feed in FEEDS:
+            rows = rows_of_feed(batch, feed).withColumn("day", feed_day(feed))
+            land(rows, f"{out_dir}/landing/{feed}", epoch)
+            days.update(days_of(rows, "day"))
+        recompute_days(spark, out_dir, sorted(days), agents, name_lookup)
+        batch.unpersist()
+
+    stream = tagged_union({feed: read_stream(spark, feed, source_dirs[feed], files_per_batch) for feed in FEEDS})
+    return _run(stream, handle, checkpoint, available_now)
 
 
 def agent_today_result(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -7,45 +7,34 @@ before (dynamic partition overwrite on the epoch or on the touched days),
 so together with the checkpointed offsets each row lands once.
 
 * ``agent_state``: a stateful max per (agent, skill) in update mode; each
-  epoch's updated keys are logged, and the current snapshot is the latest
-  entry per key.
-* ``campaign_attempts``: rows are landed per epoch; the days a batch touches
-  are recomputed from everything landed, so late rows update their day and
-  repeated exports are counted once.
+  batch's updated keys are merged into a stored snapshot with one row per key.
+* ``campaign_attempts``: rows are landed by day; the days a batch touches are
+  recomputed from everything landed for them, so late rows update their day
+  and repeated exports are counted once.
 * ``loaded_records``: distinct (day, campaign, contact) are landed and the
   touched days recounted from them; a distinct count over a set that only
   grows never falls, so the table is a high-water mark by construction.
 * ``call_legs_ingest``: validated legs are appended to a date-partitioned
   table unless their recovery key is already stored in that date.
-* ``ivr_labels``: each batch of menu elements is flattened with its details
-  and merged into the label store by the upsert rules.
+* ``ivr_labels``: menu elements and their details arrive as one stream; the
+  labels of every call that a batch touches are rebuilt and stored.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from callgrid.functions import rules
 from callgrid.operators import dialer, states
 from callgrid.sources import ingest
-from callgrid.sources.ivr_labels import LABEL_COLUMNS, LabelTable, _merge, flatten_ivr_labels, with_partition
+from callgrid.sources.ivr_labels import LabelTable, flatten_ivr_labels
 from callgrid.sources.tables import SCHEMAS
+from callgrid.streaming.landing import (days_of, exists, land, landed, overwrite_partitions, rows_of_feed,
+                                        tagged_union)
 
-
-def _overwrite_partitions(df: DataFrame, path: str, part: str) -> None:
-    """Replace the ``part`` partitions present in ``df`` under ``path`` (others untouched)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part).parquet(path))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+LOADED = T.StructType([T.StructField("campaign_id", T.LongType()), T.StructField("contact_id", T.LongType())])
 
 
 def read_stream(spark: SparkSession, table: str, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -73,15 +62,25 @@ def start_agent_state(spark: SparkSession, source_dir: str, out_dir: str, checkp
         F.max(F.struct("date_time", "agent_state", "reason_code")).alias("s"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        _overwrite_partitions(batch.withColumn("epoch", F.lit(epoch)), out_dir, "epoch")
+        rows = batch.select("agent_id", "skill_id", "s")
+        before = f"{out_dir}/snapshot_{(epoch + 1) % 2}"
+        if exists(spark, f"{before}/_SUCCESS"):
+            rows = rows.unionByName(spark.read.parquet(before))
+        (rows.groupBy("agent_id", "skill_id").agg(F.max("s").alias("s"))
+         .write.mode("overwrite").parquet(f"{out_dir}/snapshot_{epoch % 2}"))
 
     return _run(latest, handle, checkpoint, available_now, output_mode="update")
 
 
 def agent_state_snapshot(spark: SparkSession, out_dir: str, agents: DataFrame | None = None,
                          name_lookup: DataFrame | None = None) -> DataFrame:
-    """Current state per (agent, skill) from the update log, decoded and named."""
-    log = spark.read.parquet(out_dir)
+    """Current state per (agent, skill), decoded and named.
+
+    Batches write two snapshots in turn, each built from the other, so one
+    of them is always whole; the later state of the two is the current one.
+    """
+    whole = [p for p in (f"{out_dir}/snapshot_0", f"{out_dir}/snapshot_1") if exists(spark, f"{p}/_SUCCESS")]
+    log = spark.read.parquet(*whole)
     cur = (log.groupBy("agent_id", "skill_id").agg(F.max("s").alias("s"))
            .select("agent_id", "skill_id", F.col("s.date_time").alias("state_time"),
                    F.col("s.agent_state").alias("agent_state"), F.col("s.reason_code").alias("reason_code")))
@@ -99,14 +98,12 @@ def start_campaign_attempts(spark: SparkSession, source_dir: str, out_dir: str,
 
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = batch.withColumn("day", F.to_date("time_from"))
-        _overwrite_partitions(rows.withColumn("epoch", F.lit(epoch)), landing, "epoch")
-        days = rows.select("day").distinct()
-        landed = spark.read.parquet(landing).join(days, "day", "left_semi") \
-            .dropDuplicates(["contact_log_id"])
-        attempts = landed.where(F.col("client_dial_start").isNotNull())
+        land(rows, landing, epoch)
+        attempts = (landed(spark, landing, SCHEMAS["dial_log"], days_of(rows, "day"))
+                    .dropDuplicates(["contact_log_id"]).where(F.col("client_dial_start").isNotNull()))
         counts = dialer.dial_outcome_counts(attempts.select("day", "campaign_id", "phone_result_id"),
                                             ["day", "campaign_id"])
-        _overwrite_partitions(counts, result, "day")
+        overwrite_partitions(counts, result, "day")
 
     return _run(read_stream(spark, "dial_log", source_dir, files_per_batch), handle, checkpoint, available_now)
 
@@ -127,12 +124,11 @@ def start_loaded_records(spark: SparkSession, source_dir: str, out_dir: str, che
             return batch.where(F.col(c).isNotNull()).select(
                 F.to_date(c).alias("day"), "campaign_id", "contact_id")
         loaded = on("insert_date").unionByName(on("last_return_to_work")).distinct()
-        _overwrite_partitions(loaded.withColumn("epoch", F.lit(epoch)), seen, "epoch")
-        days = loaded.select("day").distinct()
-        counts = (spark.read.parquet(seen).join(days, "day", "left_semi")
+        land(loaded, seen, epoch)
+        counts = (landed(spark, seen, LOADED, days_of(loaded, "day"))
                   .select("day", "campaign_id", "contact_id").distinct()
                   .groupBy("day", "campaign_id").agg(F.count(F.lit(1)).alias("records")))
-        _overwrite_partitions(counts, result, "day")
+        overwrite_partitions(counts, result, "day")
 
     return _run(read_stream(spark, "contacts", source_dir, files_per_batch), handle, checkpoint, available_now)
 
@@ -150,16 +146,10 @@ def start_call_legs_ingest(spark: SparkSession, source_dir: str, out_dir: str, c
 
     def handle(batch: DataFrame, epoch: int) -> None:
         valid, bad = ingest.prepare_call_legs(batch)
-        _overwrite_partitions(bad.withColumn("epoch", F.lit(epoch)), quarantine, "epoch")
-        if _exists(spark, table):
-            dates = valid.select("end_date").distinct()
-            stored = (spark.read.parquet(table).join(dates, "end_date", "left_semi")
-                      .where(F.col("epoch") != epoch).select("recovery_key"))
-            valid = valid.join(stored, "recovery_key", "left_anti")
-        rows = valid.withColumn("epoch", F.lit(epoch)).cache()
-        rows.count()
-        _overwrite_partitions(rows, table, "epoch")
-        rows.unpersist()
+        overwrite_partitions(bad.withColumn("epoch", F.lit(epoch)), quarantine, "epoch")
+        stored = (landed(spark, table, SCHEMAS["call_legs"], days_of(valid, "end_date"), "end_date")
+                  .where(F.col("epoch") != epoch).select("recovery_key"))
+        land(valid.join(stored, "recovery_key", "left_anti"), table, epoch, "end_date")
 
     return _run(read_stream(spark, "call_legs", source_dir, files_per_batch), handle, checkpoint, available_now)
 
@@ -170,50 +160,40 @@ def call_legs_ingest_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- voice-menu labels -----------------------------------------------------------
 
-def start_ivr_labels(spark: SparkSession, elements_dir: str, details_dir: str, store: LabelTable,
+def _latest_export(elements: DataFrame) -> DataFrame:
+    """One row per menu element: an export with the call's end wins over one without."""
+    cols = SCHEMAS["ivr_elements"].fieldNames()
+    best = F.max(F.struct(F.col("call_end").isNotNull().alias("_done"), *cols)).alias("_e")
+    return elements.groupBy("element_id").agg(best).select(*[F.col(f"_e.{c}").alias(c) for c in cols])
+
+
+def start_ivr_labels(spark: SparkSession, elements_dir: str, details_dir: str, landing: str, store: LabelTable,
                      checkpoint: str, files_per_batch: int | None = None,
                      available_now: bool = True) -> StreamingQuery:
-    """Merge labels of each arriving batch of menu elements into the label store.
+    """Keep ``store`` equal to a full rebuild of the labels from everything that has arrived.
 
-    The details of a call are exported before its elements, and an element
-    is exported again when its call ends.  Within a batch, the latest export
-    of an element (one with an end time) wins.  Region elements of the
-    batch's calls are read from everything delivered so far.
+    Elements and details may arrive in any order, and an element is exported
+    again when its call ends.  Both are landed under ``landing`` by the
+    call's start date.  The labels of every call that a batch touches are
+    rebuilt from the landed rows of those dates, so a late detail adds its
+    label and a late region reaches the labels stored before it.
     """
+    feeds = {"ivr_elements": elements_dir, "ivr_details": details_dir}
+
     def handle(batch: DataFrame, epoch: int) -> None:
-        el = (batch.groupBy("element_id")
-              .agg(F.max(F.struct(F.col("call_end").isNotNull().alias("_done"),
-                                  *[F.col(c) for c in batch.columns])).alias("_e"))
-              .select(*[F.col(f"_e.{c}").alias(c) for c in batch.columns]))
-        calls = el.select("call_guid").distinct()
-        all_el = spark.read.schema(SCHEMAS["ivr_elements"]).parquet(elements_dir) \
-            .join(calls, "call_guid", "left_semi")
-        region_el = all_el.where(F.col("element_name").isin(rules.REGION_ELEMENTS)) \
-            .dropDuplicates(["element_id"])
-        elements = el.unionByName(region_el.join(el.select("element_id"), "element_id", "left_anti"))
-        details = spark.read.schema(SCHEMAS["ivr_details"]).parquet(details_dir) \
-            .join(elements.select("element_id", "call_start_date").distinct(),
-                  ["element_id", "call_start_date"], "left_semi").distinct()
-        source = flatten_ivr_labels(elements, details).join(el.select("element_id"), "element_id", "left_semi")
-        store_merge(store, source)
-
-    return _run(read_stream(spark, "ivr_elements", elements_dir, files_per_batch), handle, checkpoint,
-                available_now)
-
-
-def store_merge(store: LabelTable, source: DataFrame) -> None:
-    """Merge labels by the upsert rules with no start-time bound on inserts.
-
-    A stored row completes from the source row of its own region pair when
-    there is one, so the final table equals a full rebuild of the labels.
-    The whole table is matched, so a rewritten partition keeps all its rows.
-    """
-    if not store.exists():
-        store.create(source.limit(0))
-    merged = with_partition(_merge(store.read(), source, None, match_region=True))
-    changed = merged.where("_changed")
-    touched = (changed.select("event_date")
-               .unionByName(changed.where("_stored").select(F.col("_old_part").alias("event_date")))
-               .distinct().withColumnRenamed("event_date", "_touched"))
-    rows = merged.join(touched, merged["event_date"].eqNullSafe(touched["_touched"]), "left_semi")
-    store._replace_partitions(rows.select(*LABEL_COLUMNS, "event_date"))
+        batch.persist()
+        rows = {feed: rows_of_feed(batch, feed) for feed in feeds}
+        for feed in feeds:
+            land(rows[feed], f"{landing}/{feed}", epoch, "call_start_date")
+        key = ["element_id", "call_start_date"]
+        touched = rows["ivr_elements"].select(*key).unionByName(rows["ivr_details"].select(*key)).distinct()
+        days = days_of(touched, "call_start_date")
+        elements, details = [landed(spark, f"{landing}/{feed}", SCHEMAS[feed], days, "call_start_date").drop("epoch")
+                             for feed in feeds]
+        elements = _latest_export(elements)
+        calls = elements.join(touched, key, "left_semi").select("call_guid").distinct()
+        store.replace_labels(flatten_ivr_labels(elements.join(calls, "call_guid", "left_semi"), details.distinct()))
+        batch.unpersist()
+
+    stream = tagged_union({feed: read_stream(spark, feed, path, files_per_batch) for feed, path in feeds.items()})
+    return _run(stream, handle, checkpoint, available_now)
