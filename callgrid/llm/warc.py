@@ -1,12 +1,16 @@
 """Write pages to WARC archives and read them back, salvaging what damaged files still hold.
 
-Archives are written by Spark's text writer, whose line separator is the one
-that ends a WARC record, so they can lie in any store that Spark writes.  A page
-whose payload equals another's is written as a revisit without the payload.
+Each record is a gzip member of its own, so damage to one leaves the others
+readable.  Archives are written by Spark's text writer, so they can lie in any
+store that Spark writes; their names end in .txt.  The writer puts a separator
+after each row, which here is the zero byte that ends every gzip member of less
+than 16 MiB.  A page whose payload equals another's is written as a revisit
+without the payload.
 
 The reader checks each record's length, end mark and payload digest.  Where a
 check fails it looks for the next gzip member or version line that starts a
-valid record, and reports the bytes in between as a gap.
+valid record, and reports the bytes in between as a gap.  Of a damaged member it
+keeps the valid records before the damage.
 """
 
 from __future__ import annotations
@@ -16,10 +20,12 @@ import uuid
 import zlib
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import BinaryType
 
 from callgrid.llm.common import checkpoint_dir, checkpointed, read_table
 
@@ -29,13 +35,20 @@ BROADCAST_ROWS = 200_000
 
 _END = b"\r\n\r\n"
 _GZIP = b"\x1f\x8b\x08"
+_CHUNK = 1 << 16
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
-COLUMNS = {"archive": pa.string(), "start": pa.int64(), "length": pa.int64(), "error": pa.string(), "page_id": pa.string(),
+COLUMNS = {"archive": pa.string(), "member": pa.int64(), "start": pa.int64(), "length": pa.int64(), "error": pa.string(), "page_id": pa.string(),
            "url": pa.string(), "record_type": pa.string(), "refers_to": pa.string(), "payload_digest": pa.string(),
            "payload_bytes": pa.int64(), "payload": pa.binary()}
 SCHEMA = from_arrow_schema(pa.schema(COLUMNS))
 
 
+@F.pandas_udf(BinaryType())
+def _members(records: pd.Series) -> pd.Series:
+    """Each record as a gzip member, less the zero byte that the writer adds; after a larger member that byte is padding."""
+    return records.map(lambda record: zlib.compress(record, wbits=31).removesuffix(b"\0" if len(record) < 1 << 24 else b""))
+
+
 def write_archives(pages: DataFrame, folder: str) -> None:
     """Write a record for each row (page_id, url, html) as gzip archives in the new folder ``folder``.
 
@@ -61,9 +74,9 @@ def write_archives(pages: DataFrame, folder: str) -> None:
               ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")), ("X-Payload-Length", F.col("size").cast("string")),
               ("Content-Type", F.lit("application/http; msgtype=response")), ("Content-Length", F.octet_length(block).cast("string"))]
     lines = [F.concat(F.lit(f"{name}: "), value) for name, value in fields]  # null, and so left out, where the value is null
-    record = F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines), F.lit("\r\n\r\n"), block)
-    (pages.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
+    record = F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines), F.lit("\r\n\r\n"), block, F.lit("\r\n\r\n"))
+    (pages.select(_members(record.cast("binary")).cast("string").alias("value")).write.option("lineSep", "\0")
+     .option("compression", "none").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder))
 
 
 def _record(data: bytes, start: int) -> tuple[int, dict] | None:
@@ -106,28 +119,49 @@ def salvage_records(data: bytes) -> Iterator[dict]:
         yield {"start": gap, "length": len(data) - gap, "error": "no valid record"}
 
 
+def _inflate(data: bytes, at: int) -> tuple[bytes, int | None]:
+    """What the gzip member that starts here holds, up to any damage, and its end if it is whole."""
+    member, out = zlib.decompressobj(31), []
+    for start in range(at, len(data), _CHUNK):
+        before = member.copy()
+        try:
+            out.append(member.decompress(data[start:start + _CHUNK]))
+        except zlib.error:
+            # The failed call returns nothing, so its input is read again up to the damaged byte.
+            try:
+                for i in range(start, len(data)):
+                    out.append(before.decompress(data[i:i + 1]))
+            except zlib.error:
+                pass
+            break
+        if member.eof:
+            return b"".join(out), min(start + _CHUNK, len(data)) - len(member.unused_data)
+    return b"".join(out), None
+
+
 def salvage_archive(data: bytes) -> Iterator[dict]:
-    """Records and gaps of an archive, plain or gzip; starts within a gzip member count its uncompressed bytes."""
+    """Records and gaps of an archive, plain or gzip.
+
+    In a gzip archive ``member`` is where a record's gzip member starts, and
+    ``start`` and ``length`` count the member's uncompressed bytes.  Gaps between
+    members have no ``member`` and count the archive's own bytes.
+    """
     if _GZIP not in data[:3] and not (data.find(_GZIP) >= 0 and b"WARC/1." not in data[:1 << 16]):
         yield from salvage_records(data)
         return
     at = gap = 0
     while at < len(data):
-        member, out, error = zlib.decompressobj(31), [], None
-        try:
-            for start in range(at, len(data), 1 << 16):
-                out.append(member.decompress(data[start:start + (1 << 16)]))
-                if member.eof:
-                    break
-        except zlib.error as problem:
-            error = str(problem)
-        if out and b"WARC/1." in b"".join(out[:2]):
+        out, end = _inflate(data, at)
+        if b"WARC/1." in out[:2 * _CHUNK]:
             if gap < at:
                 yield {"start": gap, "length": at - gap, "error": "no gzip member"}
-            yield from salvage_records(b"".join(out))
+            for row in salvage_records(out):
+                yield row | {"member": at}
             gap = at
-        if member.eof and not error:
-            at = gap = min(start + (1 << 16), len(data)) - len(member.unused_data)
+        if end:
+            while data[end:end + 1] == b"\0":  # padding
+                end += 1
+            at = gap = end
         else:
             at = data.find(_GZIP, at + 1)
             at = len(data) if at < 0 else at
