@@ -50,8 +50,8 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for words in (re.findall("[a-z0-9]+", text.lower()) for text in texts):
             pairs = sorted({" ".join(p) for p in zip(words, words[1:])})
             templates.append((licence, pairs))
-    # A set of n pairs reaches the threshold only with sets of n * low to n / low pairs.
-    low = least / (2 - least)
+    # A set of n pairs reaches the threshold only with sets of n * low to n / low pairs; the margin is for rounding.
+    low = least / (2 - least) - 1e-9
     fewest, most = min(len(p) for _, p in templates) * low, max(len(p) for _, p in templates) / low
     held = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(pairs).alias("pairs")) for name, pairs in templates])
     # The words are generated rows, not a projection: a filter on a projected column is evaluated below it,
@@ -61,7 +61,8 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     pairs = (docs.select(F.col(id_col).alias("id"), F.posexplode(words).alias("line", "words"))
              .where((F.size("words") > fewest) & (F.size(F.array_distinct("words")) <= most + 1))
              .select("id", "line", _pairs(F.col("words")).alias("own")))
-    near = F.filter(held, lambda t: F.size(t["pairs"]).between(F.size("own") * low, F.size("own") / low))
+    # The bound has the form of the score itself, so both round alike.
+    near = F.filter(held, lambda t: 2 * F.least(F.size("own"), F.size(t["pairs"])) / (F.size("own") + F.size(t["pairs"])) >= least)
     shared = F.size(F.array_intersect("own", "t.pairs"))
     return (pairs.select("id", "line", "own", F.explode(near).alias("t"))
             .select("id", "line", "t.licence", (2 * shared / (F.size("own") + F.size("t.pairs"))).alias("similarity"))

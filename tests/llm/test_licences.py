@@ -28,5 +28,10 @@ def test_matches_equal_brute_force(spark):
     assert len(got) > 50
 
 
+def test_lines_that_just_reach_the_threshold(spark):
+    docs = spark.createDataFrame([(1, "CC BY-NC 4.0\nCC BY-SA 4.0")], "doc_id long, text string")
+    assert sorted(map(tuple, licences.find_notices(docs).collect())) == [(1, 0, "CC-BY-NC-4.0", 0.8), (1, 1, "CC-BY-SA-4.0", 0.8)]
+
+
 def test_empty_table(spark):
     assert licences.find_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
