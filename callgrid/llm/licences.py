@@ -40,9 +40,9 @@ def _pairs(words: Column) -> Column:
 
 def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  notices: dict[str, list[str]] | None = None, least: float = LEAST_SIMILARITY) -> DataFrame:
-    """Rows (id, line, licence, similarity), one for each line and licence that match.
+    """Rows (id, line, licence, similarity), one for each line that matches, with the licence most similar to it.
 
-    Lines count from 0.  Null and empty texts have no notices; repeated rows of
+    Equally similar licences each have a row.  Lines count from 0.  Null and empty texts have no notices; repeated rows of
     ``docs`` give repeated rows.
     """
     templates = []
@@ -63,10 +63,13 @@ def find_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
              .select("id", "line", _pairs(F.col("words")).alias("own")))
     # The bound has the form of the score itself, so both round alike.
     near = F.filter(held, lambda t: 2 * F.least(F.size("own"), F.size(t["pairs"])) / (F.size("own") + F.size(t["pairs"])) >= least)
-    shared = F.size(F.array_intersect("own", "t.pairs"))
-    return (pairs.select("id", "line", "own", F.explode(near).alias("t"))
-            .select("id", "line", "t.licence", (2 * shared / (F.size("own") + F.size("t.pairs"))).alias("similarity"))
-            .where(F.col("similarity") >= least).withColumnRenamed("id", id_col))
+    score = lambda t: 2 * F.size(F.array_intersect("own", t["pairs"])) / (F.size("own") + F.size(t["pairs"]))
+    scored = F.transform(near, lambda t: F.struct(score(t).alias("similarity"), t["licence"].alias("licence")))
+    # Generated rows again, so that the scores are computed once.
+    best = F.filter("scored", lambda t: (t["similarity"] >= least) & (t["similarity"] == F.array_max("scored")["similarity"]))
+    return (pairs.select("id", "line", F.explode(F.array(scored)).alias("scored"))
+            .select("id", "line", F.explode(F.array_distinct(best)).alias("t"))
+            .select(F.col("id").alias(id_col), "line", "t.licence", "t.similarity"))
 
 
 def document_notices(spark: SparkSession, data_dir: str) -> DataFrame:

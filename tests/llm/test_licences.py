@@ -8,11 +8,11 @@ def plain_notices(rows):
     pairs = lambda t: {p for w in [re.findall("[a-z0-9]+", t.lower())] for p in zip(w, w[1:])}
     for doc_id, text, *_ in rows:
         for n, line in enumerate((text or "").split("\n")):
-            for name, texts in licences.NOTICES.items():
-                for template in map(pairs, texts):
-                    score = 2 * len(pairs(line) & template) / (len(pairs(line)) + len(template))
-                    if score >= 0.8:
-                        yield doc_id or -1, n, name, round(score, 9)
+            scores = {(2 * len(pairs(line) & template) / (len(pairs(line)) + len(template)), name)
+                      for name, texts in licences.NOTICES.items() for template in map(pairs, texts)}
+            for score, name in scores:
+                if score >= 0.8 and score == max(scores)[0]:
+                    yield doc_id or -1, n, name, round(score, 9)
 
 
 def test_matches_equal_brute_force(spark):
@@ -33,5 +33,12 @@ def test_lines_that_just_reach_the_threshold(spark):
     assert sorted(map(tuple, licences.find_notices(docs).collect())) == [(1, 0, "CC-BY-NC-4.0", 0.8), (1, 1, "CC-BY-SA-4.0", 0.8)]
 
 
+def test_only_the_most_similar_licence(spark):
+    text = "This work is licensed under the GNU General Public License, version "
+    docs = spark.createDataFrame([(1, text + "3."), (2, text + "2."), (3, text)], "doc_id long, text string")
+    rows = sorted((r.doc_id, r.licence) for r in licences.find_notices(docs).collect())
+    assert rows == [(1, "GPL-3.0"), (2, "GPL-2.0"), (3, "GPL-2.0"), (3, "GPL-3.0")]
+
+
 def test_empty_table(spark):
     assert licences.find_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
