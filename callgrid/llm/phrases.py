@@ -15,7 +15,7 @@ should grow with the texts, which keeps the number of candidates as it is.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,11 +30,11 @@ from callgrid.llm.common import checkpointed, read_table
 LEAST_COUNT = 10
 PHRASE_WORDS = 3
 TOP_PHRASES = 2_000
-BUCKETS = 1 << 24
 TRIE_PHRASES = 1_000_000
+BUCKET_BITS = 26
+VECTOR_PARTS = 256
 PIECE_TEXTS = 2_000
-VECTOR_PARTS = 128
-BASES_AT_ONCE = 1_024
+FEW_STEPS = 16
 
 # A-Z count as a-z.  Marks that end a piece of text become full stops, which no word can hold.
 _BOUNDARY = b"."
@@ -68,90 +68,104 @@ def _hashes(words: pa.Array) -> np.ndarray:
 
 def possible_phrases(lang: str, places: np.ndarray, words: pa.Array,
                      frequent: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For phrases of 1, 2, ... words: where they may be frequent, and their buckets.
+    """For phrases of 2, 3, ... words: where those that may be frequent start, and their buckets.
 
-    ``frequent`` has a table of frequent buckets for each length known so far; one more length is given.
+    ``frequent`` tells, a bit for each bucket, the frequent ones for each length known so far; one
+    more length is given.
     """
     own, found = _hashes(words)[places], places != 0
     value = own + _hashes(pa.array([lang]))[0]
-    for size in range(1, len(frequent) + 2):
+    for size in range(2, len(frequent) + 3):
+        found = found[:-1] & found[1:]  # where both shorter phrases are possible
+        value = value[:-1] * _FACTOR + own[size - 1:]
         at = np.flatnonzero(found)
-        buckets = ((value[at] * _FACTOR) >> np.uint64(64 - int(BUCKETS).bit_length() + 1)).astype(np.int64)
-        if size <= len(frequent):
-            held = frequent[size - 1][buckets]
-            at, buckets = at[held], buckets[held]
+        buckets = (value[at] * _FACTOR) >> np.uint64(64 - BUCKET_BITS)
+        if size - 2 < len(frequent):
+            held = (frequent[size - 2][buckets >> np.uint64(3)] >> (~buckets & np.uint64(7)).astype(np.uint8)) & 1 > 0
+            found[at], at, buckets = held, at[held], buckets[held]
         yield at, buckets
-        found = np.zeros(len(places), bool)
-        found[at] = True
-        found[:-1] &= found[1:]
-        found[-1:] = False
-        value[:-size] = value[:-size] * _FACTOR + own[size:]
 
 
-def _add_up(parts: DataFrame, most: int | None = None) -> np.ndarray:
-    """The sum of all tasks' vectors, which come in rows (part, numbers); ``most`` is the largest sum told apart."""
-    kind = np.dtype(np.int64) if most is None else np.min_scalar_type(most)
+_PARTS = "part int, places binary, numbers binary"
+
+
+def _in_parts(vector: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows of ``_PARTS`` with the numbers of a task's vector that are not zero."""
+    places, size = np.flatnonzero(vector), _part_size(len(vector))
+    cuts = np.searchsorted(places, np.arange(VECTOR_PARTS + 1) * size)
+    for part in np.flatnonzero(np.diff(cuts)).tolist():
+        own = places[cuts[part]:cuts[part + 1]]
+        yield pa.RecordBatch.from_pylist([{"part": part, "places": (own - part * size).astype(np.uint32).tobytes(),
+                                           "numbers": vector[own].astype(np.int64).tobytes()}],
+                                         schema=pa.schema({"part": pa.int32(), "places": pa.binary(), "numbers": pa.binary()}))
+
+
+def _part_size(length: int) -> int:
+    return 8 * -(-length // (8 * VECTOR_PARTS))
+
+
+def _add_up(parts: DataFrame, length: int, finish: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of all tasks' vectors of ``length`` numbers, after ``finish``."""
+    size = _part_size(length)
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            for part, numbers in zip(batch["part"], batch["numbers"]):
-                total = sums.get(part, 0) + np.frombuffer(numbers, kind).astype(np.int64)
-                sums[part] = total if most is None else np.minimum(total, most)
-        yield pd.DataFrame({"part": list(sums), "numbers": [s.astype(kind).tobytes() for s in sums.values()]})
+            for part, places, numbers in zip(batch["part"], batch["places"], batch["numbers"]):
+                sums.setdefault(part, np.zeros(size, np.int64))[np.frombuffer(places, np.uint32)] += np.frombuffer(numbers, np.int64)
+        yield pd.DataFrame({"part": list(sums), "numbers": [finish(s).tobytes() for s in sums.values()]})
 
     rows = parts.repartition("part").mapInPandas(add, "part int, numbers binary").collect()
-    return np.concatenate([np.frombuffer(r.numbers, kind) for r in sorted(rows, key=lambda r: r.part)])
-
-
-def _in_parts(vector: np.ndarray) -> pa.RecordBatch:
-    parts = np.array_split(vector, VECTOR_PARTS)
-    return pa.RecordBatch.from_pydict({"part": pa.array(range(len(parts)), pa.int32()),
-                                       "numbers": pa.array([p.tobytes() for p in parts], pa.binary())})
+    empty, found = finish(np.zeros(size, np.int64)), {r.part: r.numbers for r in rows}
+    return np.frombuffer(b"".join(found.get(part, empty.tobytes()) for part in range(VECTOR_PARTS)), empty.dtype)
 
 
 def _frequent_buckets(texts: DataFrame, shorter: list[np.ndarray], least_count: int) -> np.ndarray:
-    """Which buckets hold ``least_count`` phrases that are one word longer than the ``shorter`` ones."""
+    """A bit for each bucket: whether it has ``least_count`` phrases one word longer than the ``shorter`` ones."""
     held = texts.sparkSession.sparkContext.broadcast(shorter)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(BUCKETS, np.int32)
+        counts = np.zeros(1 << BUCKET_BITS, np.min_scalar_type(least_count))
         for lang, places, words in _by_language(batches):
             *_, (_, buckets) = possible_phrases(lang, places, words, held.value)
-            np.add.at(counts, buckets, 1)
-        yield _in_parts(np.minimum(counts, least_count).astype(np.min_scalar_type(least_count)))
+            buckets, more = np.unique(buckets, return_counts=True)
+            counts[buckets] = np.minimum(counts[buckets] + more, least_count)
+        yield from _in_parts(counts)
 
-    return _add_up(texts.mapInArrow(count, "part int, numbers binary"), least_count) >= least_count
+    return _add_up(texts.mapInArrow(count, _PARTS), 1 << BUCKET_BITS, lambda sums: np.packbits(sums >= least_count))
 
 
 def find_candidates(texts: DataFrame, least_count: int, phrase_words: int) -> DataFrame:
-    """Distinct rows (lang, phrase) with every phrase that occurs ``least_count`` times, and a few more."""
+    """Distinct rows (lang, phrase): every phrase of two words and more that occurs ``least_count`` times,
+    a few rarer ones, and the single words of them all."""
     frequent: list[np.ndarray] = []
-    for _ in range(phrase_words):
+    for _ in range(phrase_words - 1):
         frequent.append(_frequent_buckets(texts, frequent, least_count))
     held = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, places, words in _by_language(batches):
-            for size, (at, _) in zip(range(1, phrase_words + 1), possible_phrases(lang, places, words, held.value)):
+            for size, (at, _) in zip(range(2, phrase_words + 1), possible_phrases(lang, places, words, held.value)):
                 key = places[at].astype(np.int64)
-                for more in range(1, size):  # pairs are numbered anew, so that keys stay small
+                for more in range(1, size):  # shorter phrases are numbered anew, so that keys stay small
                     key = pd.factorize(key)[0] * len(words) + places[at + more]
                 at = at[~pd.Series(key).duplicated().to_numpy()]
                 phrases = pc.binary_join_element_wise(*(words.take(pa.array(places[at + i])) for i in range(size)), " ")
-                yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(at), pa.string()),
-                                                  "phrase": phrases})
+                yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(at), pa.string()), "phrase": phrases})
 
-    return texts.mapInArrow(find, "lang string, phrase string").distinct()
+    found = checkpointed(texts.mapInArrow(find, "lang string, phrase string").distinct())
+    return found.union(found.select("lang", F.explode(F.split("phrase", " "))).distinct())
 
 
 @dataclass
 class PhraseTrie:
-    """A double array: state s moves on word w to base[s] + w if check there is s.  State 0 is the root.
+    """A double array: state s moves on digit d to base[s] + d if check there is s.  State 0 is the root.
 
-    The first step of every path is the language, so a language's state counts all its words.
+    A word is a number of two digits, so a state has few next ones.  The first word of
+    every path is the language; its state counts all words of that language.
     """
     words: pa.Array
+    width: int
     base: np.ndarray
     check: np.ndarray
     languages: dict[str, int]  # their states
@@ -162,60 +176,61 @@ class PhraseTrie:
         split, langs = pc.split_pattern(phrases, " "), langs.dictionary_encode()
         sizes, words = pc.list_value_length(split).to_numpy(), split.flatten().dictionary_encode()
         phrase = np.repeat(np.arange(len(phrases)), sizes)
-        paths = np.zeros((len(phrases), 1 + max(sizes, default=0)), np.int64)
-        paths[:, 0] = langs.indices.to_numpy() + len(words.dictionary) + 1
-        paths[phrase, 1 + np.arange(len(phrase)) - (np.cumsum(sizes) - sizes)[phrase]] = words.indices.to_numpy() + 1
-        trie = cls(words.dictionary, np.zeros(1, np.int64), np.full(1, -1), {}, np.zeros(len(phrases), np.int64))
-        for steps in paths.T:
-            on = steps > 0
-            trie._add_level(trie.ends[on], steps[on], len(words.dictionary) + len(langs.dictionary) + 1)
-            trie.ends[on] = trie.base[trie.ends[on]] + steps[on]
-        first = trie.base[0] + len(words.dictionary) + 1
-        trie.languages = {lang: int(first + i) for i, lang in enumerate(langs.dictionary.to_pylist())}
+        paths = np.full((len(phrases), 1 + max(sizes, default=0)), -1)
+        paths[:, 0] = langs.indices.to_numpy() + len(words.dictionary)
+        paths[phrase, 1 + np.arange(len(phrase)) - (np.cumsum(sizes) - sizes)[phrase]] = words.indices.to_numpy()
+        width = math.isqrt(len(words.dictionary) + len(langs.dictionary)) + 1
+        trie = cls(words.dictionary, width, np.zeros(1, np.int32), np.full(1, -1, np.int32), {}, np.zeros(len(phrases), np.int64))
+        for i, numbers in enumerate(paths.T):
+            on = numbers >= 0
+            for digits in np.divmod(numbers[on], width):
+                trie._add_level(trie.ends[on], digits)
+                trie.ends[on] = trie.base[trie.ends[on]] + digits
+            if not i:
+                trie.languages = dict(zip(langs.to_pylist(), trie.ends.tolist()))
         return trie
 
-    def _add_level(self, states: np.ndarray, steps: np.ndarray, width: int) -> None:
-        """Give each state a base from which the places of all its next words are free, largest states first."""
-        edges = np.unique(states * width + steps)
-        steps = edges % width
-        parents, starts, sizes = np.unique(edges // width, return_index=True, return_counts=True)
-        order = np.argsort(-sizes, kind="stable")
-        several = np.count_nonzero(sizes > 1)
-        tried: dict[int, int] = {}  # for states of about one size: the first base not yet ruled out
-        for i in order[:several]:
-            own, about = steps[starts[i]:starts[i] + sizes[i]], int(sizes[i]).bit_length()
-            first, free = tried.get(about, 1), np.zeros(BASES_AT_ONCE, bool)
-            while not free.any():
-                self._grow(first + BASES_AT_ONCE + width)
-                free[:] = True
-                for step in own:
-                    free &= self.check[first + step:first + step + BASES_AT_ONCE] < 0
-                tried[about], first = first, first + BASES_AT_ONCE
-            self.base[parents[i]] = tried[about] + int(free.argmax())
-            self.check[self.base[parents[i]] + own] = parents[i]
-        single = order[several:]
-        self._grow(len(self.check) + len(single))
-        places = 1 + np.flatnonzero(self.check[1:-1] < 0)[:len(single)]
-        self.base[parents[single]] = places - steps[starts[single]]
-        self.check[places] = parents[single]
-
-    def _grow(self, size: int) -> None:
-        """Have at least ``size`` places; the last one stays free, so steps beyond the end find nothing."""
-        if size >= len(self.check):
-            more = max(size + 1, len(self.check) * 3 // 2) - len(self.check)
-            self.base = np.append(self.base, np.zeros(more, np.int64))
-            self.check = np.append(self.check, np.full(more, -1))
+    def _add_level(self, states: np.ndarray, digits: np.ndarray) -> None:
+        """Give each state a base from which the places of all its next digits are free.
+
+        States with many next ones get a range of their own; the others try random places.
+        """
+        steps = np.unique(states * self.width + digits)
+        parents, owner, sizes = np.unique(steps // self.width, return_inverse=True, return_counts=True)
+        digits, start, large = steps % self.width, len(self.check), sizes > FEW_STEPS
+        room = self.width * (np.count_nonzero(large) + 1) + 4 * len(steps)
+        self.base = np.append(self.base, np.zeros(room, np.int32))
+        self.check = np.append(self.check, np.full(room, -1, np.int32))
+        base, waiting, fit, rng = start + self.width * (np.cumsum(large) - 1), np.ones(len(parents), bool), large, np.random.default_rng(1)
+        while True:
+            own = fit[owner]
+            self.check[base[owner[own]] + digits[own]] = parents[owner[own]]
+            waiting &= ~fit
+            if not waiting.any():
+                break
+            base[waiting] = rng.integers(start, len(self.check) - self.width, np.count_nonzero(waiting))
+            own = np.flatnonzero(waiting[owner])
+            places = base[owner[own]] + digits[own]
+            taken = self.check[places] >= 0
+            taken |= pd.Series(places).duplicated().to_numpy()
+            fit = waiting.copy()
+            fit[owner[own[taken]]] = False
+        self.base[parents] = base
 
     def count(self, lang: str, places: np.ndarray, words: pa.Array, counts: np.ndarray) -> None:
         """Add to ``counts`` how often each state is reached, starting at every word of the text."""
-        steps = (1 + pc.fill_null(pc.index_in(words, self.words), -1).to_numpy())[places]
+        numbers = pc.fill_null(pc.index_in(words, self.words), -1).to_numpy()[places]
         at = np.flatnonzero(places) if lang in self.languages else places[:0]
         state = np.full(len(at), self.languages.get(lang, 0))
         while len(at):
             counts += np.bincount(state, minlength=len(counts))
-            following = self.base[state] + steps[at]
-            held = (steps[at] > 0) & (self.check.take(following, mode="clip") == state)
-            state, at = following[held], at[held] + 1
+            known = numbers[at] >= 0
+            state, at = state[known], at[known]
+            for place in (np.floor_divide, np.remainder):
+                after = self.base[state] + place(numbers[at], self.width)
+                held = self.check[after] == state
+                state, at = after[held], at[held]
+            at = at + 1
 
 
 def count_phrases(texts: DataFrame, candidates: DataFrame, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
@@ -233,9 +248,10 @@ def count_phrases(texts: DataFrame, candidates: DataFrame, trie_phrases: int = T
             counts = np.zeros(len(trie.check), np.int64)
             for lang, places, words in _by_language(batches):
                 trie.count(lang, places, words, counts)
-            yield _in_parts(counts[np.append(trie.ends, list(trie.languages.values())).astype(np.int64)])
+            yield from _in_parts(counts[np.append(trie.ends, list(trie.languages.values())).astype(np.int64)])
 
-        a, n = np.split(_add_up(texts.mapInArrow(count, "part int, numbers binary")), [len(own)])
+        length = len(own) + len(trie.languages)
+        a, n = np.split(_add_up(texts.mapInArrow(count, _PARTS), length, lambda sums: sums)[:length], [len(own)])
         language = pc.index_in(own["lang"], pa.array(list(trie.languages), pa.string())).to_numpy()
         rows = checkpointed(spark.createDataFrame(own.append_column("a", pa.array(a)).append_column("n", pa.array(n[language]))))
         counted = rows if counted is None else counted.union(rows)

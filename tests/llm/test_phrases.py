@@ -54,14 +54,15 @@ def test_trie_holds_each_phrase_once():
     own = sorted({(rng.choice("ab"), " ".join(f"w{int(rng.paretovariate(0.6)) % 900}" for _ in range(size)))
                   for size in (1, 2, 3) for _ in range(3_000)})
     trie = phrases.PhraseTrie.build(pa.array([l for l, _ in own]), pa.array([p for _, p in own]))
-    number = {w: i + 1 for i, w in enumerate(trie.words.to_pylist())}
+    number = {w: i for i, w in enumerate(trie.words.to_pylist())}
     assert len(set(trie.ends)) == len(own)
     for (lang, phrase), end in zip(own, trie.ends):
         state = trie.languages[lang]
         for word in phrase.split(" "):
-            after = trie.base[state] + number[word]
-            assert trie.check[after] == state
-            state = after
+            for digit in divmod(number[word], trie.width):
+                after = trie.base[state] + digit
+                assert trie.check[after] == state
+                state = after
         assert state == end
 
 
