@@ -30,7 +30,7 @@ from callgrid.llm.common import checkpointed, read_table
 LEAST_COUNT = 10
 PHRASE_WORDS = 3
 TOP_PHRASES = 2_000
-TRIE_PHRASES = 1_000_000
+TRIE_PHRASES = 500_000
 BUCKET_BITS = 26
 VECTOR_PARTS = 256
 PIECE_TEXTS = 2_000
@@ -104,20 +104,23 @@ def _part_size(length: int) -> int:
     return 8 * -(-length // (8 * VECTOR_PARTS))
 
 
-def _add_up(parts: DataFrame, length: int, finish: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of all tasks' vectors of ``length`` numbers, after ``finish``."""
+def _add_up(parts: DataFrame, length: int, finish: Callable[[int, np.ndarray], pd.DataFrame], schema: str) -> DataFrame:
+    """The rows that ``finish`` makes of each part of the sum of all tasks' vectors, and of the place where it starts.
+
+    Parts with zeros only are left out.
+    """
     size = _part_size(length)
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, places, numbers in zip(batch["part"], batch["places"], batch["numbers"]):
-                sums.setdefault(part, np.zeros(size, np.int64))[np.frombuffer(places, np.uint32)] += np.frombuffer(numbers, np.int64)
-        yield pd.DataFrame({"part": list(sums), "numbers": [finish(s).tobytes() for s in sums.values()]})
+                own = sums.setdefault(part, np.zeros(min(size, length - part * size), np.int64))
+                own[np.frombuffer(places, np.uint32)] += np.frombuffer(numbers, np.int64)
+        for part, own in sums.items():
+            yield finish(part * size, own)
 
-    rows = parts.repartition("part").mapInPandas(add, "part int, numbers binary").collect()
-    empty, found = finish(np.zeros(size, np.int64)), {r.part: r.numbers for r in rows}
-    return np.frombuffer(b"".join(found.get(part, empty.tobytes()) for part in range(VECTOR_PARTS)), empty.dtype)
+    return parts.repartition("part").mapInPandas(add, schema)
 
 
 def _frequent_buckets(texts: DataFrame, shorter: list[np.ndarray], least_count: int) -> np.ndarray:
@@ -132,7 +135,11 @@ def _frequent_buckets(texts: DataFrame, shorter: list[np.ndarray], least_count:
             counts[buckets] = np.minimum(counts[buckets] + more, least_count)
         yield from _in_parts(counts)
 
-    return _add_up(texts.mapInArrow(count, _PARTS), 1 << BUCKET_BITS, lambda sums: np.packbits(sums >= least_count))
+    bits = lambda start, sums: pd.DataFrame({"start": start // 8, "bits": [np.packbits(sums >= least_count).tobytes()]})
+    frequent = np.zeros(1 << BUCKET_BITS - 3, np.uint8)
+    for r in _add_up(texts.mapInArrow(count, _PARTS), 1 << BUCKET_BITS, bits, "start int, bits binary").collect():
+        frequent[r.start:r.start + len(r.bits)] = np.frombuffer(r.bits, np.uint8)
+    return frequent
 
 
 def find_candidates(texts: DataFrame, least_count: int, phrase_words: int) -> DataFrame:
@@ -234,28 +241,30 @@ class PhraseTrie:
 
 
 def count_phrases(texts: DataFrame, candidates: DataFrame, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
-    """``candidates`` with a, the occurrences of each phrase, and n, those of all words in its language."""
+    """Rows (lang, phrase, a): how often each of ``candidates`` occurs.
+
+    An empty phrase stands for the number of all words in its language.
+    """
     spark, counted = texts.sparkSession, None
     candidates = checkpointed(candidates)
     tries = math.ceil(candidates.count() / trie_phrases) or 1
     for i in range(tries):
-        own = candidates.where(F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries)) == i).toArrow().combine_chunks()
+        own = candidates.where(F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries)) == i).toArrow()
         trie = PhraseTrie.build(*(pa.concat_arrays(own[c].chunks or [pa.array([], pa.string())]) for c in ("lang", "phrase")))
-        held = spark.sparkContext.broadcast(trie)
+        languages = pa.table({"lang": pa.array(trie.languages, pa.string()), "phrase": pa.array([""] * len(trie.languages), pa.string())})
+        held = spark.sparkContext.broadcast((trie, pa.concat_tables([own, languages.cast(own.schema)])))
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trie = held.value
+            trie, _ = held.value
             counts = np.zeros(len(trie.check), np.int64)
             for lang, places, words in _by_language(batches):
                 trie.count(lang, places, words, counts)
-            yield from _in_parts(counts[np.append(trie.ends, list(trie.languages.values())).astype(np.int64)])
+            yield from _in_parts(counts[np.append(trie.ends, np.array([*trie.languages.values()], np.int64))])
 
-        length = len(own) + len(trie.languages)
-        a, n = np.split(_add_up(texts.mapInArrow(count, _PARTS), length, lambda sums: sums)[:length], [len(own)])
-        language = pc.index_in(own["lang"], pa.array(list(trie.languages), pa.string())).to_numpy()
-        rows = checkpointed(spark.createDataFrame(own.append_column("a", pa.array(a)).append_column("n", pa.array(n[language]))))
+        named = lambda start, sums: held.value[1].slice(start, len(sums)).to_pandas().assign(a=sums)
+        rows = checkpointed(_add_up(texts.mapInArrow(count, _PARTS), len(own) + len(languages), named, "lang string, phrase string, a long"))
         counted = rows if counted is None else counted.union(rows)
-    return counted
+    return counted.distinct()  # each trie counts the words of its languages
 
 
 def score_phrases(counted: DataFrame, least_count: int, covered_percent: int = 50) -> DataFrame:
@@ -265,22 +274,23 @@ def score_phrases(counted: DataFrame, least_count: int, covered_percent: int = 5
     surprising; the score is a million times a * a / (l * r), rounded down.  A longer
     phrase covers those within it that it makes up ``covered_percent`` of.
     """
-    counted = counted.where(F.col("a") >= least_count).withColumn("words", F.split("phrase", " "))
+    totals = counted.where("phrase = ''").select("lang", F.col("a").alias("n"))
+    counted = counted.where((F.col("a") >= least_count) & (F.col("phrase") != "")).withColumn("words", F.split("phrase", " "))
     part = lambda start, size: F.array_join(F.slice("words", start, size), " ")
     long = counted.where("size(words) > 1")
     cuts = (long.withColumn("k", F.explode(F.sequence(F.lit(1), F.size("words") - 1)))
-            .select("lang", "phrase", "a", "n", "k", part(F.lit(1), F.col("k")).alias("left"),
+            .select("lang", "phrase", "a", "k", part(F.lit(1), F.col("k")).alias("left"),
                     part(F.col("k") + 1, F.size("words") - F.col("k")).alias("right")))
     parts = counted.select("lang", "phrase", "a")
     cuts = (cuts.join(parts.toDF("lang", "left", "l"), ["lang", "left"]).join(parts.toDF("lang", "right", "r"), ["lang", "right"])
             .withColumn("score", F.expr("1000000 * cast(a as decimal(15)) * cast(a as decimal(15)) "
                                         "div (cast(l as decimal(15)) * cast(r as decimal(15)))")))
-    least = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
+    least = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
     inner = F.explode(F.flatten(F.transform(F.sequence(F.lit(2), F.size("words") - 1), lambda size: F.transform(
         F.sequence(F.lit(1), F.size("words") - size + 1), lambda start: part(start, size)))))
     covers = (long.where("size(words) > 2").select("lang", inner.alias("phrase"), F.col("a").alias("longer"))
               .groupBy("lang", "phrase").agg(F.max("longer").alias("longer")))
-    return (least.join(covers, ["lang", "phrase"], "left")
+    return (least.join(totals, "lang").join(covers, ["lang", "phrase"], "left")
             .where(F.coalesce(100 * F.col("longer") < covered_percent * F.col("a"), F.lit(True)))
             .select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
 

@@ -67,8 +67,8 @@ def test_trie_holds_each_phrase_once():
 
 
 def test_scores_are_exact_beyond_64_bits(spark):
-    rows = [("en", "a b", 3_000_000_000, 10**12), ("en", "a", 3_000_000_001, 10**12), ("en", "b", 9_000_000_000, 10**12)]
-    got = phrases.score_phrases(spark.createDataFrame(rows, "lang string, phrase string, a long, n long"), 10).first()
+    rows = [("en", "a b", 3_000_000_000), ("en", "a", 3_000_000_001), ("en", "b", 9_000_000_000), ("en", "", 10**12)]
+    got = phrases.score_phrases(spark.createDataFrame(rows, "lang string, phrase string, a long"), 10).first()
     assert got.score == 10**6 * 3_000_000_000**2 // (3_000_000_001 * 9_000_000_000)
 
 
