@@ -153,6 +153,17 @@ def transfer_source_skill(legs: DataFrame, history: DataFrame | None = None) ->
             .distinct())
 
 
+def with_transfer_source(legs: DataFrame) -> DataFrame:
+    """Add ``transferred_from``: the skill of the latest leg of the call that ended in a transfer before this leg's end.
+
+    Null where the call had no such leg; of several at the same moment, the largest skill id counts.
+    """
+    before = (Window.partitionBy(*CALL_KEY).orderBy(_micros("date_time"))
+              .rangeBetween(Window.unboundedPreceding, -1))
+    source = F.when(is_transfer() & F.col("skill_id").isNotNull(), F.struct("date_time", "skill_id"))
+    return legs.withColumn("transferred_from", F.max(source).over(before)["skill_id"])
+
+
 def with_neighbour_ends(legs: DataFrame, eligible: Column | None = None) -> DataFrame:
     """Add ``prev_end`` and ``next_eligible_end`` to every leg.
 

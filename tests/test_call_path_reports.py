@@ -105,3 +105,38 @@ def test_transfers_and_inbound_calls(spark):
     got = {(r.router_call_key, r.leg_key): (r.agent, r.skill, r.next_skill, r.queue_seconds, r.abandoned) for r in calls.collect()}
     assert got == {(7, 1): ("ann", "Sales", "Support", 20, False), (7, 3): ("bo", "Support", None, 260, False),
                    (8, 4): ("ann", "Sales", None, 20, False), (9, None): (None, None, None, 120, True)}
+
+
+def test_calls_are_followed_past_the_end_of_the_period(spark):
+    legs = _table(spark, LEGS, [  # made-up call: transferred just before the period ends
+        _leg(1, 7, 1, skill_id=5, agent_id=50, call_disposition=28),
+        _leg(2, 7, 30, skill_id=6, agent_id=51, duration=1700, talk_time=1000)])
+    routes = _table(spark, ROUTES, [
+        {"recovery_key": 10, "router_call_key_day": 1, "router_call_key": 7, "router_call_key_seq": 2,
+         "date_time": _at(3), "began_routing": _at(3), "dialed_number_string": "700"}])
+    names = spark.createDataFrame(NAMES, "kind string, code long, name string, detail string")
+    agents = spark.createDataFrame([(50, 1, "ann"), (51, 2, "bo")], "agent_id long, team_id long, enterprise_name string")
+    period, following = (datetime(2025, 3, 1), _at(2)), (_at(2), datetime(2025, 4, 1))
+
+    out = cp.transfers_from_skill_report(legs, routes, names, *period)
+    assert [tuple(r) for r in out.collect()] == [(1, _at(1), "Sales", "Support", 0, 1700)]
+    assert cp.transfers_from_skill_report(legs, routes, names, *following).count() == 0
+
+    calls = cp.inbound_call_details_report(legs, routes, agents, names, *period)
+    assert {(r.leg_key, r.skill, r.next_skill) for r in calls.collect()} == {(1, "Sales", "Support"), (2, "Support", None)}
+    assert cp.inbound_call_details_report(legs, routes, agents, names, *following).count() == 0
+
+
+def test_each_arrival_at_a_skill_has_its_own_source(spark):
+    legs = _table(spark, LEGS, [  # made-up call: back at its first skill after a transfer from the second
+        _leg(1, 7, 1, skill_id=5, agent_id=50, call_disposition=28, call_guid="g"),
+        _leg(2, 7, 5, skill_id=6, agent_id=51, call_disposition=28),
+        _leg(3, 7, 9, skill_id=5, agent_id=52),
+        _leg(4, 8, 9, skill_id=5, agent_id=52)])  # no menu and no transfer
+    names = spark.createDataFrame(NAMES, "kind string, code long, name string, detail string")
+    labels = spark.createDataFrame([("g", "Begin_Menu", "North", "shop", _at(0), 1)],
+                                   "call_guid string, event string, region string, script_name string, event_dt timestamp_ntz, element_id long")
+    out = cp.transfers_to_skill_report(legs, names, labels, datetime(2025, 3, 1), datetime(2025, 4, 1))
+    assert {r.recovery_key: (r.skill, r.came_from, r.region) for r in out.collect()} == {
+        1: ("Sales", "shop/Begin_Menu", "North"), 2: ("Support", "Sales", "North"), 3: ("Sales", "Support", "North"),
+        4: ("Sales", None, "Main line")}
