@@ -52,6 +52,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("talk_reserve_time", L), ("handled_calls_time", L), ("handled_calls_talk_time", L),
         ("incoming_calls_on_hold_time", L), ("answer_wait_time", L), ("work_ready_time", L),
         ("work_not_ready_time", L), ("agent_out_calls_time", L)),
+    "agent_intervals": _schema(
+        ("date_time", TS), ("agent_id", L), ("logged_on_time", L), ("avail_time", L),
+        ("not_ready_time", L), ("talk_other_time", L)),
     "skill_intervals": _schema(
         ("date_time", TS), ("skill_id", L), ("calls_answered", I), ("calls_handled", I),
         ("router_calls_aband_q", I), ("router_calls_aband_to_agent", I), ("abandon_ring_calls", I),
@@ -93,6 +96,7 @@ DEDUP_KEYS: dict[str, list[str] | None] = {
     "dial_log": ["contact_log_id"],
     "agent_events": None,
     "agent_skill_intervals": None,
+    "agent_intervals": ["date_time", "agent_id"],
     "skill_intervals": ["date_time", "skill_id"],
     "agent_states": None,
     "ivr_details": None,
