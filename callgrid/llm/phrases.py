@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -240,31 +241,37 @@ class PhraseTrie:
             at = at + 1
 
 
+def _count_by_trie(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``count_phrases`` for candidates that fit one trie."""
+    own = candidates.toArrow()
+    trie = PhraseTrie.build(*(pa.concat_arrays(own[c].chunks or [pa.array([], pa.string())]) for c in ("lang", "phrase")))
+    totals = pa.table({"lang": pa.array(trie.languages, pa.string()), "phrase": pa.array([""] * len(trie.languages), pa.string())})
+    named = pa.concat_tables([own, totals.cast(own.schema)])
+    held = texts.sparkSession.sparkContext.broadcast((trie, named))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie, _ = held.value
+        counts = np.zeros(len(trie.check), np.int64)
+        for lang, places, words in _by_language(batches):
+            trie.count(lang, places, words, counts)
+        yield from _in_parts(counts[np.append(trie.ends, np.array([*trie.languages.values()], np.int64))])
+
+    finish = lambda start, sums: held.value[1].slice(start, len(sums)).to_pandas().assign(a=sums)
+    rows = checkpointed(_add_up(texts.mapInArrow(count, _PARTS), len(named), finish, "lang string, phrase string, a long"))
+    held.destroy()  # the checkpoint holds what it was needed for
+    return rows
+
+
 def count_phrases(texts: DataFrame, candidates: DataFrame, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
     """Rows (lang, phrase, a): how often each of ``candidates`` occurs.
 
     An empty phrase stands for the number of all words in its language.
     """
-    spark, counted = texts.sparkSession, None
     candidates = checkpointed(candidates)
     tries = math.ceil(candidates.count() / trie_phrases) or 1
-    for i in range(tries):
-        own = candidates.where(F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries)) == i).toArrow()
-        trie = PhraseTrie.build(*(pa.concat_arrays(own[c].chunks or [pa.array([], pa.string())]) for c in ("lang", "phrase")))
-        languages = pa.table({"lang": pa.array(trie.languages, pa.string()), "phrase": pa.array([""] * len(trie.languages), pa.string())})
-        held = spark.sparkContext.broadcast((trie, pa.concat_tables([own, languages.cast(own.schema)])))
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trie, _ = held.value
-            counts = np.zeros(len(trie.check), np.int64)
-            for lang, places, words in _by_language(batches):
-                trie.count(lang, places, words, counts)
-            yield from _in_parts(counts[np.append(trie.ends, np.array([*trie.languages.values()], np.int64))])
-
-        named = lambda start, sums: held.value[1].slice(start, len(sums)).to_pandas().assign(a=sums)
-        rows = checkpointed(_add_up(texts.mapInArrow(count, _PARTS), len(own) + len(languages), named, "lang string, phrase string, a long"))
-        counted = rows if counted is None else counted.union(rows)
-    return counted.distinct()  # each trie counts the words of its languages
+    share = F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries))
+    counted = [_count_by_trie(texts, candidates.where(share == i)) for i in range(tries)]
+    return reduce(DataFrame.union, counted).distinct()  # each trie counts the words of its languages
 
 
 def score_phrases(counted: DataFrame, least_count: int, covered_percent: int = 50) -> DataFrame:
