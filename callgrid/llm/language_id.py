@@ -4,6 +4,10 @@ Each language has log frequencies of the words that its training texts use
 repeatedly.  A word that no language knows is scored by its runs of four
 letters, or of three, two or one when none of the longer ones is known.  A
 text's language is the one with the largest sum over all its words.
+
+That sum always favours some learned language, so a filter also looks at the share of
+words that the model knows: texts in other languages have far fewer than its
+training texts.
 """
 
 from __future__ import annotations
@@ -29,7 +33,8 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def split_letters(text: str | None) -> list[str]:
-    return _LETTERS.findall((text or "").lower())
+    """The lower-case words of a text.  Runs of number signs such as ``½`` are none."""
+    return [w for w in _LETTERS.findall((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
 
 
 def letter_runs(word: str, size: int) -> list[str]:
@@ -44,14 +49,15 @@ class LanguageModel:
     languages: list[str]
     words: dict[str, np.ndarray]
     grams: dict[str, np.ndarray]
+    least_known: float = 0.0  # below this share of known words, a text is in none of the languages
     places: dict[str, int] = field(default_factory=dict)
     table: np.ndarray | None = None
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"places": {}, "table": None}
 
-    def _frequencies(self, words: list[str]) -> np.ndarray:
-        """A row for each word.  Rows of unseen words are kept for later texts until ``KEPT_WORDS`` are held."""
+    def _rows(self, words: list[str]) -> np.ndarray:
+        """The words' rows in ``table``; those of known words come first.  Rows of unseen words are kept for later texts until ``KEPT_WORDS`` are held."""
         new = {w for w in words if w not in self.places}
         if self.table is None or len(self.places) + len(new) > len(self.table):
             self.places, new = {w: i for i, w in enumerate(self.words)}, set(words) - self.words.keys()
@@ -60,7 +66,7 @@ class LanguageModel:
         for word in new:
             self.table[len(self.places)] = self.back_off(word)
             self.places[word] = len(self.places)
-        return self.table[np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))]
+        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
 
     def back_off(self, word: str) -> np.ndarray:
         for size in range(GRAM_LETTERS, 0, -1):
@@ -69,14 +75,15 @@ class LanguageModel:
                 return sum(known) / len(known)
         return np.zeros(len(self.languages), np.float32)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
+    def predict(self, text: str | None) -> tuple[str, float, float]:
+        """The likeliest language, its probability and the share of known words; ``und``, 0 and 0 without letters."""
         words = split_letters(text)
         if not words or not self.languages:
-            return UNDETERMINED, 0.0
-        total = self._frequencies(words).sum(axis=0, dtype=np.float64)
+            return UNDETERMINED, 0.0, 0.0
+        rows = self._rows(words)
+        total = self.table[rows].sum(axis=0, dtype=np.float64)
         odds = np.exp(total - total.max())
-        return self.languages[int(odds.argmax())], float(odds.max() / odds.sum())
+        return self.languages[int(odds.argmax())], float(odds.max() / odds.sum()), float((rows < len(self.words)).mean())
 
 
 def _log_frequencies(counts: pd.DataFrame, key: str, languages: list[str]) -> dict[str, np.ndarray]:
@@ -110,25 +117,34 @@ def train_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE,
     grams = (counts.mapInPandas(runs, "lang string, gram string, n long")
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count))
     languages = sorted(sizes)
-    return LanguageModel(languages, _log_frequencies(counts.where(F.col("n") >= least_count).toPandas(), "word", languages),
-                         _log_frequencies(grams.toPandas(), "gram", languages))
+    model = LanguageModel(languages, _log_frequencies(counts.where(F.col("n") >= least_count).toPandas(), "word", languages),
+                          _log_frequencies(grams.toPandas(), "gram", languages))
+    known = sample.select(identify(sample, model).alias("found")).where(F.col("found.lang_pred") != UNDETERMINED)
+    # Half of what all but one in a hundred training texts reach: new texts in these languages have more unseen words.
+    model.least_known = (known.agg(F.percentile_approx("found.known", 0.01)).first()[0] or 0.0) / 2
+    return model
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text"):
-    """A column of structs (lang_pred, score), one for each text."""
+    """A column of structs (lang_pred, score, known), one for each text."""
     held = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, known double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([held.value.predict(t) for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame([held.value.predict(t) for t in texts], columns=["lang_pred", "score", "known"])
 
     return predict(text_col)
 
 
 def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose text is in one of the languages that its ``lang`` column names."""
-    found = docs.select(F.struct("*").alias("doc"), identify(docs, train_languages(docs)).alias("found"))
-    return found.where((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= least_score)).select("doc.*")
+    """The rows of ``docs`` whose text is in one of the languages that its ``lang`` column names.
+
+    Null texts and texts without letters are in none.  Repeated rows are kept or dropped alike.
+    """
+    model = train_languages(docs)
+    found = docs.select(F.struct("*").alias("doc"), identify(docs, model).alias("found"))
+    return found.where((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= least_score)
+                       & (F.col("found.known") >= model.least_known)).select("doc.*")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

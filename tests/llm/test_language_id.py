@@ -38,7 +38,7 @@ def test_unseen_words_back_off_to_shorter_runs(model):
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
-    docs = spark.createDataFrame([(1, None, None, "", 1), (2, "", "de", "", 1), (3, "12 _ 3!", "fr", "", 1),
+    docs = spark.createDataFrame([(1, None, None, "", 1), (2, "", "de", "", 1), (3, "12 _ 3! ² ½", "fr", "", 1),
                                   (3, "tion eau " * 20000, None, "", 1), (3, "tion eau " * 20000, None, "", 1)], DOCS)
     got = docs.select(languages.identify(docs, model).alias("f")).select("f.*").collect()
     assert [r.lang_pred for r in got] == ["und"] * 3 + ["fr"] * 2
@@ -52,5 +52,14 @@ def test_filter_keeps_rows_whole(spark):
     assert kept.columns == table.columns and sorted(map(tuple, kept.collect())) == sorted(docs)
 
 
+def test_filter_drops_other_languages(spark):
+    docs = example(300, 4)
+    other = [(1_000 + i, text, None, "x", 1) for i, text in enumerate([
+        "Il gatto dorme sul divano mentre la pioggia cade sulla città vecchia", "Dün akşam arkadaşlarımla birlikte güzel bir film izledik",
+        "Wczoraj wieczorem poszliśmy do kina i obejrzeliśmy bardzo ciekawy film", "Eilen illalla menimme elokuviin ystävien kanssa"])]
+    kept = languages.keep_identified(spark.createDataFrame(docs + other, DOCS))
+    assert {r.doc_id for r in kept.select("doc_id").collect()} == {d[0] for d in docs}
+
+
 def test_empty_table(spark):
     assert languages.keep_identified(spark.createDataFrame([], DOCS)).count() == 0
