@@ -27,6 +27,16 @@ def in_range(c: str, begin, end) -> Column:
     return (F.col(c) >= ts_lit(parse_ts(begin))) & (F.col(c) < ts_lit(parse_ts(end)))
 
 
+def align_to_slots(begin, end, minutes: int = 15) -> tuple[datetime, datetime]:
+    """A period widened to whole counter slots, so that counters and events cover the same time.
+
+    Counters are stored by quarter hour; a report from 10:07 starts at 10:00.
+    """
+    begin, end, day = parse_ts(begin), parse_ts(end), datetime(1970, 1, 1)
+    slot = timedelta(minutes=minutes)
+    return begin - (begin - day) % slot, end + (day - end) % slot
+
+
 def since(c: str, begin) -> Column:
     """``c >= begin`` on a stored timestamp column."""
     return F.col(c) >= ts_lit(parse_ts(begin))

@@ -23,7 +23,7 @@ from callgrid.operators.agent_time import daily_login_bounds
 from callgrid.operators.counters import TALK_COUNTERS
 from callgrid.operators.dialer import lookup_names
 from callgrid.operators.state_time import period_key, state_time_pivot
-from callgrid.plans import REPORT_BEGIN, REPORT_END, in_range, scope_agents
+from callgrid.plans import REPORT_BEGIN, REPORT_END, align_to_slots, in_range, scope_agents
 from callgrid.sources.tables import Catalog
 
 # Reason codes summed by the period scorecard: column -> code.  Code 0 counts
@@ -125,20 +125,24 @@ def agent_performance_report(events: DataFrame, slots: DataFrame, agents: DataFr
 def agent_performance(spark: SparkSession, data_dir: str, begin=REPORT_BEGIN, end=REPORT_END,
                       teams: list[int] | None = None, agent_ids: list[int] | None = None) -> DataFrame:
     """Per-agent period scorecard: state times, reason sums, per-call averages, occupancy, utilization."""
-    cat = Catalog(spark, data_dir)
+    cat, (begin, end) = Catalog(spark, data_dir), align_to_slots(begin, end)
     return agent_performance_report(cat.table("agent_events", in_range("date_time", begin, end)),
                                     cat.table("agent_skill_intervals", in_range("date_time", begin, end)),
-                                    cat.agents,
-                                    parse_ts(begin), parse_ts(end), teams, agent_ids)
+                                    cat.agents, begin, end, teams, agent_ids)
 
 
 # --- Agent x skill with agent summary rows ------------------------------------
 
 
 def _scorecard_inputs(cat: Catalog, begin: datetime, end: datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """All events (a login may be open since long before the period, and a later logout closes it),
-    counters of the period, and legs up to the repeat-call look-ahead."""
-    return (cat.agent_events,
+    """Events, counters of the period, and legs up to the repeat-call look-ahead.
+
+    Logins and logouts are read whatever their age: a login may be open since long before
+    the period, and a later logout closes it.  Not-ready rows end within a quarter hour of
+    their start, so those of the period and the day after are enough.
+    """
+    needed = (F.col("event") != rules.EVENT_NOT_READY) | in_range("date_time", begin, end + timedelta(days=1))
+    return (cat.table("agent_events", needed),
             cat.table("agent_skill_intervals", in_range("date_time", begin, end)),
             cat.table("call_legs", in_range("date_time", begin, end + timedelta(minutes=480))))
 
@@ -269,8 +273,9 @@ def report_totals(spark: SparkSession, data_dir: str, begin=REPORT_BEGIN, end=RE
                   as_of=REPORT_END) -> DataFrame:
     """Totals of the agent x skill report, per team and overall."""
     cat = Catalog(spark, data_dir)
-    events, slots, legs = _scorecard_inputs(cat, parse_ts(begin), parse_ts(end))
-    rows = agent_skill_rows(events, slots, legs, cat.agents, cat.name_lookup, parse_ts(begin), parse_ts(end),
+    begin, end = align_to_slots(begin, end)
+    events, slots, legs = _scorecard_inputs(cat, begin, end)
+    rows = agent_skill_rows(events, slots, legs, cat.agents, cat.name_lookup, begin, end,
                             parse_ts(as_of), skills, agent_ids)
     return report_totals_report(rows, cat.agents)
 
@@ -280,8 +285,9 @@ def agent_skill_performance(spark: SparkSession, data_dir: str, begin=REPORT_BEG
                             as_of=REPORT_END) -> DataFrame:
     """Agent x skill rows plus an agent summary row: state times, handling KPIs, repeat-call shares."""
     cat = Catalog(spark, data_dir)
-    events, slots, legs = _scorecard_inputs(cat, parse_ts(begin), parse_ts(end))
-    rows = agent_skill_rows(events, slots, legs, cat.agents, cat.name_lookup, parse_ts(begin), parse_ts(end),
+    begin, end = align_to_slots(begin, end)
+    events, slots, legs = _scorecard_inputs(cat, begin, end)
+    rows = agent_skill_rows(events, slots, legs, cat.agents, cat.name_lookup, begin, end,
                             parse_ts(as_of), skills, agent_ids)
     return agent_skill_report(rows, cat.agents, cat.name_lookup)
 
@@ -292,8 +298,9 @@ def team_skill_performance(spark: SparkSession, data_dir: str, begin=REPORT_BEGI
     """The agent x skill report scoped by team: default skill hidden, open sessions not counted,
     and agents without events in the period left out."""
     cat = Catalog(spark, data_dir)
-    events, slots, legs = _scorecard_inputs(cat, parse_ts(begin), parse_ts(end))
-    rows = agent_skill_rows(events, slots, legs, cat.agents, cat.name_lookup, parse_ts(begin), parse_ts(end),
+    begin, end = align_to_slots(begin, end)
+    events, slots, legs = _scorecard_inputs(cat, begin, end)
+    rows = agent_skill_rows(events, slots, legs, cat.agents, cat.name_lookup, begin, end,
                             None, skills, agent_ids, teams, hide_default=True, require_events=True)
     return agent_skill_report(rows, cat.agents, cat.name_lookup)
 
@@ -395,9 +402,10 @@ def team_intervals_by_location(spark: SparkSession, data_dir: str, begin=REPORT_
                                as_of=REPORT_END) -> DataFrame:
     """Period x agent report by location: inbound and outbound KPIs, clipped state time, login bounds."""
     cat = Catalog(spark, data_dir)
-    events, slots, legs = _scorecard_inputs(cat, parse_ts(begin), parse_ts(end))
+    begin, end = align_to_slots(begin, end)
+    events, slots, legs = _scorecard_inputs(cat, begin, end)
     return team_intervals_report(events, slots, legs, cat.agents,
-                                 cat.name_lookup, parse_ts(begin), parse_ts(end), grain, parse_ts(as_of),
+                                 cat.name_lookup, begin, end, grain, parse_ts(as_of),
                                  locations, teams, agent_ids)
 
 

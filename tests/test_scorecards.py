@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from callgrid.functions import rules
 from callgrid.operators.state_time import state_time_pivot
 from callgrid.plans import agent_reports as ar
+from callgrid.plans import align_to_slots
 from callgrid.plans import scorecards as sc
 from callgrid.sources.tables import Catalog
 from rowcompare import assert_same_rows
@@ -83,3 +84,10 @@ def test_totals_add_up_over_the_report(spark, request, which):
     assert whole[0]["login_time"] == sum(r["login_time"] for r in agent)
     assert whole[0]["handled"] == sum(r["calls_handled"] for r in skill)
     assert whole[0]["aht"] == sum(r["handled_calls_time"] for r in skill) // whole[0]["handled"]
+
+
+def test_period_is_widened_to_whole_counter_slots(spark, small_dir):
+    rows = lambda begin, end: sorted(map(tuple, sc.agent_performance(spark, small_dir, begin=begin, end=end).collect()))
+    assert align_to_slots("2025-03-05 10:00", "2025-03-05 12:15") == (datetime(2025, 3, 5, 10), datetime(2025, 3, 5, 12, 15))
+    whole = rows("2025-03-05 10:00", "2025-03-05 12:15")
+    assert whole and rows("2025-03-05 10:07", "2025-03-05 12:00:01") == whole
