@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgrid.llm.common import checkpoint_dir, read_table, remove_folder
+from callgrid.llm.common import checkpoint_dir, read_table
+from callgrid.sources.files import remove_folder
 
 CLUSTERS = 40
 ROUNDS = 5

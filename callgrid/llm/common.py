@@ -36,12 +36,6 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def remove_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a folder that the calling job has written itself in this run."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether crc32 of the id's text falls in ``fold``; a null id is in none."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
