@@ -1,9 +1,9 @@
 """Phrases whose words stand together more often than chance, mined separately for each language.
 
-Candidates are phrases that may be frequent: their hash falls in a bucket with
-enough occurrences, and so do the shorter phrases at both of their ends.  Since
-a phrase is never more frequent than its parts or its bucket, no frequent
-phrase is lost.  The candidates are put in double-array tries over words, which
+Candidates are phrases that may be frequent: both of their hashes fall in
+buckets with enough occurrences, and so do those of the shorter phrases at both
+of their ends.  Since a phrase is never more frequent than its parts or its
+buckets, no frequent phrase is lost.  The candidates are put in double-array tries over words, which
 are broadcast; every task moves the states of all its text positions one word
 ahead at a time and counts the states reached.  The tasks' counts are added up.
 
@@ -69,7 +69,7 @@ def _hashes(words: pa.Array) -> np.ndarray:
 
 def possible_phrases(lang: str, places: np.ndarray, words: pa.Array,
                      frequent: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For phrases of 2, 3, ... words: where those that may be frequent start, and their buckets.
+    """For phrases of 2, 3, ... words: where those that may be frequent start, and two buckets for each.
 
     ``frequent`` tells, a bit for each bucket, the frequent ones for each length known so far; one
     more length is given.
@@ -80,10 +80,12 @@ def possible_phrases(lang: str, places: np.ndarray, words: pa.Array,
         found = found[:-1] & found[1:]  # where both shorter phrases are possible
         value = value[:-1] * _FACTOR + own[size - 1:]
         at = np.flatnonzero(found)
-        buckets = (value[at] * _FACTOR) >> np.uint64(64 - BUCKET_BITS)
+        mixed = value[at] * _FACTOR
+        buckets = np.stack([mixed, (mixed ^ (mixed >> np.uint64(32))) * _FACTOR]) >> np.uint64(64 - BUCKET_BITS)
         if size - 2 < len(frequent):
-            held = (frequent[size - 2][buckets >> np.uint64(3)] >> (~buckets & np.uint64(7)).astype(np.uint8)) & 1 > 0
-            found[at], at, buckets = held, at[held], buckets[held]
+            bits = frequent[size - 2][buckets >> np.uint64(3)] >> (~buckets & np.uint64(7)).astype(np.uint8)
+            held = (bits & 1 > 0).all(axis=0)
+            found[at], at, buckets = held, at[held], buckets[:, held]
         yield at, buckets
 
 
