@@ -44,9 +44,21 @@ def stitch_not_ready(events: DataFrame, tolerance: int = 1) -> DataFrame:
     has the same reason (null equals null) and ends within ``tolerance``
     seconds of this piece's start.
     """
-    nr = events.where(F.col("event") == rules.EVENT_NOT_READY).select(
-        *SESSION, "reason_code", "date_time", "duration",
-        epoch_seconds("date_time").alias("_end_s"))
+    return join_pieces(not_ready_pieces(events), tolerance).drop("number")
+
+
+def not_ready_pieces(events: DataFrame) -> DataFrame:
+    """The log's not-ready rows, each one piece of a spell."""
+    return events.where(F.col("event") == rules.EVENT_NOT_READY).select(
+        *SESSION, "reason_code", "date_time", "duration", F.lit(1).cast("bigint").alias("pieces"))
+
+
+def join_pieces(parts: DataFrame, tolerance: int = 1) -> DataFrame:
+    """Spells made of ``parts``: single pieces, or runs of pieces joined before.
+
+    ``number`` counts the spells of a session; only the last one can still go on.
+    """
+    nr = parts.withColumn("_end_s", epoch_seconds("date_time"))
     w = Window.partitionBy(*SESSION).orderBy("date_time", "duration", "reason_code")
     prev_end = F.lag("_end_s").over(w)
     continues = (F.lag(on_quarter_hour("date_time")).over(w)
@@ -54,13 +66,13 @@ def stitch_not_ready(events: DataFrame, tolerance: int = 1) -> DataFrame:
                  & (F.abs(F.col("_end_s") - F.col("duration") - prev_end) <= tolerance))
     flagged = nr.withColumn("_new", F.when(F.coalesce(continues, F.lit(False)), 0).otherwise(1))
     numbered = flagged.withColumn(
-        "_spell", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    spells = numbered.groupBy(*SESSION, "_spell").agg(
+        "number", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    spells = numbered.groupBy(*SESSION, "number").agg(
         F.max("reason_code").alias("reason_code"), F.max("date_time").alias("spell_end"),
-        F.sum("duration").alias("seconds"), F.count(F.lit(1)).alias("pieces"))
+        F.sum("duration").alias("seconds"), F.sum("pieces").alias("pieces"))
     return spells.select(*SESSION, "reason_code",
                          add_seconds("spell_end", -F.col("seconds")).alias("spell_start"),
-                         "spell_end", "seconds", "pieces")
+                         "spell_end", "seconds", "pieces", "number")
 
 
 def state_events(events: DataFrame, spells: DataFrame) -> DataFrame:

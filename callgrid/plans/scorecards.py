@@ -24,6 +24,7 @@ from callgrid.operators.counters import TALK_COUNTERS
 from callgrid.operators.dialer import lookup_names
 from callgrid.operators.state_time import period_key, state_time_pivot
 from callgrid.plans import REPORT_BEGIN, REPORT_END, align_to_slots, in_range, scope_agents
+from callgrid.sources.agent_sessions import AgentSessions
 from callgrid.sources.tables import Catalog
 
 # Reason codes summed by the period scorecard: column -> code.  Code 0 counts
@@ -134,18 +135,26 @@ def agent_performance(spark: SparkSession, data_dir: str, begin=REPORT_BEGIN, en
 # --- Agent x skill with agent summary rows ------------------------------------
 
 
-def _scorecard_inputs(cat: Catalog, begin: datetime, end: datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _scorecard_inputs(cat: Catalog, begin: datetime, end: datetime,
+                      sessions: AgentSessions | None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Events, counters of the period, and legs up to the repeat-call look-ahead.
 
-    Logins and logouts are read whatever their age: a login may be open since long before
-    the period, and a later logout closes it.  Not-ready rows end within a quarter hour of
-    their start, so those of the period and the day after are enough.
+    A login may be open since long before the period, and a later logout closes it.  The
+    stored ``sessions`` know both; without them, logins and logouts of any age are read.
+    Not-ready rows end within a quarter hour of their start, so those of the period and the
+    day after are enough.
     """
-    needed = (F.col("event") != rules.EVENT_NOT_READY) | in_range("date_time", begin, end + timedelta(days=1))
-    return (cat.table("agent_events", needed),
+    near = in_range("date_time", begin, end + timedelta(days=1))
+    if sessions:
+        events = (cat.table("agent_events", near & (F.col("event") == rules.EVENT_NOT_READY))
+                  .unionByName(sessions.logins_and_logouts(begin, end), allowMissingColumns=True))
+    else:
+        events = cat.table("agent_events", near | (F.col("event") != rules.EVENT_NOT_READY))
+    return (events,
             cat.table("agent_skill_intervals", in_range("date_time", begin, end)),
             cat.table("call_legs", in_range("date_time", begin, end + timedelta(minutes=480))))
 
+
 def _handling(df: DataFrame) -> list[Column]:
     busy = (F.col("ready_time") + F.col("hold_time") + F.col("reserved_state_time") + F.col("wrap_time")
             + sum(F.col(c) for c in TALK_COUNTERS))
@@ -270,11 +279,11 @@ def report_totals_report(rows: DataFrame, agents: DataFrame) -> DataFrame:
 
 def report_totals(spark: SparkSession, data_dir: str, begin=REPORT_BEGIN, end=REPORT_END,
                   skills: list[int] | None = None, agent_ids: list[int] | None = None,
-                  as_of=REPORT_END) -> DataFrame:
+                  as_of=REPORT_END, sessions: AgentSessions | None = None) -> DataFrame:
     """Totals of the agent x skill report, per team and overall."""
     cat = Catalog(spark, data_dir)
     begin, end = align_to_slots(begin, end)
-    events, slots, legs = _scorecard_inputs(cat, begin, end)
+    events, slots, legs = _scorecard_inputs(cat, begin, end, sessions)
     rows = agent_skill_rows(events, slots, legs, cat.agents, cat.name_lookup, begin, end,
                             parse_ts(as_of), skills, agent_ids)
     return report_totals_report(rows, cat.agents)
@@ -282,11 +291,11 @@ def report_totals(spark: SparkSession, data_dir: str, begin=REPORT_BEGIN, end=RE
 
 def agent_skill_performance(spark: SparkSession, data_dir: str, begin=REPORT_BEGIN, end=REPORT_END,
                             skills: list[int] | None = None, agent_ids: list[int] | None = None,
-                            as_of=REPORT_END) -> DataFrame:
+                            as_of=REPORT_END, sessions: AgentSessions | None = None) -> DataFrame:
     """Agent x skill rows plus an agent summary row: state times, handling KPIs, repeat-call shares."""
     cat = Catalog(spark, data_dir)
     begin, end = align_to_slots(begin, end)
-    events, slots, legs = _scorecard_inputs(cat, begin, end)
+    events, slots, legs = _scorecard_inputs(cat, begin, end, sessions)
     rows = agent_skill_rows(events, slots, legs, cat.agents, cat.name_lookup, begin, end,
                             parse_ts(as_of), skills, agent_ids)
     return agent_skill_report(rows, cat.agents, cat.name_lookup)
@@ -294,12 +303,12 @@ def agent_skill_performance(spark: SparkSession, data_dir: str, begin=REPORT_BEG
 
 def team_skill_performance(spark: SparkSession, data_dir: str, begin=REPORT_BEGIN, end=REPORT_END,
                            teams: list[int] | None = None, skills: list[int] | None = None,
-                           agent_ids: list[int] | None = None) -> DataFrame:
+                           agent_ids: list[int] | None = None, sessions: AgentSessions | None = None) -> DataFrame:
     """The agent x skill report scoped by team: default skill hidden, open sessions not counted,
     and agents without events in the period left out."""
     cat = Catalog(spark, data_dir)
     begin, end = align_to_slots(begin, end)
-    events, slots, legs = _scorecard_inputs(cat, begin, end)
+    events, slots, legs = _scorecard_inputs(cat, begin, end, sessions)
     rows = agent_skill_rows(events, slots, legs, cat.agents, cat.name_lookup, begin, end,
                             None, skills, agent_ids, teams, hide_default=True, require_events=True)
     return agent_skill_report(rows, cat.agents, cat.name_lookup)
@@ -399,11 +408,11 @@ def team_intervals_report(events: DataFrame, slots: DataFrame, legs: DataFrame,
 def team_intervals_by_location(spark: SparkSession, data_dir: str, begin=REPORT_BEGIN, end=REPORT_END,
                                grain: int = 1, locations: list[int] | None = None,
                                teams: list[int] | None = None, agent_ids: list[int] | None = None,
-                               as_of=REPORT_END) -> DataFrame:
+                               as_of=REPORT_END, sessions: AgentSessions | None = None) -> DataFrame:
     """Period x agent report by location: inbound and outbound KPIs, clipped state time, login bounds."""
     cat = Catalog(spark, data_dir)
     begin, end = align_to_slots(begin, end)
-    events, slots, legs = _scorecard_inputs(cat, begin, end)
+    events, slots, legs = _scorecard_inputs(cat, begin, end, sessions)
     return team_intervals_report(events, slots, legs, cat.agents,
                                  cat.name_lookup, begin, end, grain, parse_ts(as_of),
                                  locations, teams, agent_ids)

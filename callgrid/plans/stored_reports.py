@@ -13,12 +13,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callgrid.functions.columns import add_seconds, last_chars, parse_ts, zero
+from callgrid.functions.columns import add_seconds, last_chars, parse_ts, ts_lit, zero
 from callgrid.plans import REPORT_BEGIN, REPORT_END, in_range
+from callgrid.plans.timeline_reports import STITCH_NOT_READY_SQL
 from callgrid.session import scratch_path
 from callgrid.sources.agent_sessions import AgentSessions, describe_sessions
 from callgrid.sources.export import export_in_order
 from callgrid.sources.files import staged
+from callgrid.sources.not_ready_spells import NotReadySpells
 from callgrid.sources.tables import Catalog
 
 
@@ -26,15 +28,23 @@ def _folder(spark: SparkSession, folder: str | None, job: str) -> str:
     return folder or scratch_path(spark, job, uuid4().hex)
 
 
-# --- Login sessions -----------------------------------------------------------
+# --- Login sessions and not-ready spells --------------------------------------
+
+def _add_days(catalog: Catalog, store: AgentSessions | NotReadySpells) -> None:
+    """Take each day of the event log that ``store`` lacks into it."""
+    last = store.journal.last()
+    log = catalog.raw("agent_events")
+    if last:
+        log = log.where(F.col("date_time") >= ts_lit(parse_ts(last.position) + timedelta(days=1)))
+    for r in log.select(F.to_date("date_time").alias("day")).distinct().orderBy("day").collect():  # one row a day
+        store.add_day(r.day, catalog.table("agent_events", in_range("date_time", str(r.day), str(r.day + timedelta(days=1)))))
+
 
 def maintain_agent_sessions(spark: SparkSession, data_dir: str, as_of: datetime | str = REPORT_END,
                             folder: str | None = None) -> DataFrame:
     """Take in each day of the event log that the stored sessions lack, and describe all sessions as of ``as_of``."""
     catalog, store = Catalog(spark, data_dir), AgentSessions(spark, _folder(spark, folder, "agent_sessions"))
-    days = catalog.raw("agent_events").select(F.to_date("date_time").alias("day")).distinct()
-    for r in days.orderBy("day").collect():  # one row a day
-        store.add_day(r.day, catalog.table("agent_events", in_range("date_time", str(r.day), str(r.day + timedelta(days=1)))))
+    _add_days(catalog, store)
     return describe_sessions(store.sessions(), catalog.table("agent_intervals"), parse_ts(as_of))
 
 
@@ -57,6 +67,16 @@ FROM c
 """
 
 
+def maintain_not_ready_spells(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Take in each day of the event log that the stored not-ready spells lack, and return all spells."""
+    store = NotReadySpells(spark, _folder(spark, folder, "not_ready_spells"))
+    _add_days(Catalog(spark, data_dir), store)
+    return store.spells()
+
+
+MAINTAIN_NOT_READY_SPELLS_SQL = STITCH_NOT_READY_SQL
+
+
 # --- Traffic tables -----------------------------------------------------------
 
 def build_traffic_mart(spark: SparkSession, data_dir: str, begin: datetime | str = REPORT_BEGIN, end: datetime | str = REPORT_END,

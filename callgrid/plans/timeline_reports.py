@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callgrid.functions import rules
 from callgrid.functions.columns import parse_ts, ts_lit
 from callgrid.operators import timeline
 from callgrid.operators.dialer import lookup_names
 from callgrid.operators.legs import leg_start
-from callgrid.plans import REPORT_BEGIN, REPORT_END, legs_ended_since
+from callgrid.plans import REPORT_BEGIN, REPORT_END, in_range, legs_ended_since
+from callgrid.sources.not_ready_spells import NotReadySpells
 from callgrid.sources.tables import Catalog
 
 
@@ -32,13 +34,13 @@ def scope_agents(agents: DataFrame, teams: list[int] | None = None,
 
 def activity_timeline(events: DataFrame, legs: DataFrame, agents: DataFrame, name_lookup: DataFrame,
                       begin: datetime, end: datetime, teams: list[int] | None = None,
-                      agent_ids: list[int] | None = None) -> DataFrame:
+                      agent_ids: list[int] | None = None, spells: DataFrame | None = None) -> DataFrame:
     """Per-agent timeline of state changes and calls in [begin, end).
 
-    Logins and logouts at their stamp; each not-ready spell closing in the
-    period at its rebuilt start (from all pieces of the login sessions that
-    have an event in the period, before and after it too); READY where a spell ends and nothing else happens; a start and
-    an end row for each agent leg starting in [begin, end].  ``sort_order``
+    Logins and logouts at their stamp; each whole not-ready spell that starts in
+    the period, though it may end later; READY where a spell ends in the period and
+    nothing else happens; a start and an end row for each agent leg starting in
+    [begin, end].  Spells are rebuilt from ``events``, unless given.  ``sort_order``
     ranks rows that share a second (login, call start, call end, not-ready,
     ready, logout).
     """
@@ -46,12 +48,11 @@ def activity_timeline(events: DataFrame, legs: DataFrame, agents: DataFrame, nam
     members = scope.select("agent_id")
     ev = (events.where((F.col("date_time") >= ts_lit(begin)) & (F.col("date_time") < ts_lit(end)))
           .join(members, "agent_id", "left_semi"))
-    session = ["agent_id", "login_date_time"]
-    pieces = events.join(ev.select(*session).distinct(), session, "left_semi")
-    spells = timeline.stitch_not_ready(pieces).where(
-        (F.col("spell_end") >= ts_lit(begin)) & (F.col("spell_end") < ts_lit(end)))
-    states = timeline.state_events(ev, spells)
-    ready = timeline.infer_ready(states)
+    whole = (timeline.stitch_not_ready(events) if spells is None else spells).join(members, "agent_id", "left_semi")
+    touching = whole.where((F.col("spell_end") >= ts_lit(begin)) & (F.col("spell_start") < ts_lit(end)))
+    states = timeline.state_events(ev, touching)
+    ready = timeline.infer_ready(states).where(in_range("ts", begin, end))
+    states = states.where(in_range("ts", begin, end))
     reasons = lookup_names(name_lookup, "reason", "_rc", "_reason_text")
     state_rows = (states.join(reasons, states["reason_code"] == reasons["_rc"], "left")
                   .select("agent_id", "ts", "event",
@@ -75,13 +76,19 @@ def activity_timeline(events: DataFrame, legs: DataFrame, agents: DataFrame, nam
 
 def agent_activity_timeline(spark: SparkSession, data_dir: str, begin=REPORT_BEGIN, end=REPORT_END,
                             teams: list[int] | None = None,
-                            agent_ids: list[int] | None = None) -> DataFrame:
-    """Per-agent timeline of logins, logouts, whole not-ready spells, READY moments and calls."""
+                            agent_ids: list[int] | None = None, spells: NotReadySpells | None = None) -> DataFrame:
+    """Per-agent timeline of logins, logouts, whole not-ready spells, READY moments and calls.
+
+    Stored ``spells`` are whole whatever their length.  Without them, spells are rebuilt from
+    the period's events and those of a day before and after it.
+    """
     cat = Catalog(spark, data_dir)
     b, e = parse_ts(begin), parse_ts(end)
-    return activity_timeline(cat.agent_events,
+    near = (in_range("date_time", b, e) & (F.col("event") != rules.EVENT_NOT_READY) if spells
+            else in_range("date_time", b - timedelta(days=1), e + timedelta(days=1)))
+    return activity_timeline(cat.table("agent_events", near),
                              cat.table("call_legs", legs_ended_since(b)), cat.agents, cat.name_lookup,
-                             b, e, teams, agent_ids)
+                             b, e, teams, agent_ids, spells.spells_touching(b, e) if spells else None)
 
 
 STITCH_NOT_READY_SQL = """
@@ -113,13 +120,13 @@ def _timeline_sql() -> str:
         "FROM (SELECT DISTINCT * FROM agent_events) WHERE event = 3", "FROM ev WHERE event = 3")
     return f"""
 WITH ev AS (SELECT * FROM (SELECT DISTINCT * FROM agent_events)
-            WHERE date_time >= TIMESTAMP '2025-03-01' - INTERVAL 2 DAY AND date_time < TIMESTAMP '2025-04-01'
+            WHERE date_time >= TIMESTAMP '2025-03-01' - INTERVAL 1 DAY AND date_time < TIMESTAMP '2025-04-01' + INTERVAL 1 DAY
               AND agent_id IN (SELECT agent_id FROM agents)),
 spells AS (SELECT * FROM ({stitched.strip()}) x
-           WHERE spell_end >= TIMESTAMP '2025-03-01' AND spell_end < TIMESTAMP '2025-04-01'),
+           WHERE spell_end >= TIMESTAMP '2025-03-01' AND spell_start < TIMESTAMP '2025-04-01'),
 states AS (SELECT agent_id, date_trunc('second', date_time) AS ts, date_time AS closes_at,
              CASE event WHEN 1 THEN 'LOGIN' ELSE 'LOGOUT' END AS event, reason_code
-           FROM ev WHERE event IN (1, 2) AND date_time >= TIMESTAMP '2025-03-01'
+           FROM ev WHERE event IN (1, 2) AND date_time >= TIMESTAMP '2025-03-01' AND date_time < TIMESTAMP '2025-04-01'
            UNION ALL
            SELECT agent_id, date_trunc('second', spell_start), spell_end, 'NOT_READY', reason_code FROM spells),
 ready AS (SELECT c.agent_id, date_trunc('second', c.closes_at) AS ts FROM states c
@@ -146,7 +153,9 @@ calls AS (SELECT agent_id, date_trunc('second', date_time - to_seconds(duration)
 rows AS (SELECT s.agent_id, s.ts, s.event,
            CASE WHEN coalesce(s.reason_code, 0) = 0 THEN '' ELSE rn.name END AS detail
          FROM states s LEFT JOIN name_lookup rn ON rn.kind = 'reason' AND rn.code = s.reason_code
+         WHERE s.ts >= TIMESTAMP '2025-03-01'
          UNION ALL SELECT agent_id, ts, 'READY', '' FROM ready_kept
+         WHERE ts >= TIMESTAMP '2025-03-01' AND ts < TIMESTAMP '2025-04-01'
          UNION ALL SELECT agent_id, ts, event, detail FROM calls)
 SELECT tm.name AS team, g.enterprise_name AS agent, r.agent_id, r.ts, r.event, r.detail,
   CASE r.event {order} END AS sort_order

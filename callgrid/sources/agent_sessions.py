@@ -56,7 +56,9 @@ class AgentSessions:
             parts = parts.union(self.journal.read([last.load], since=_OPEN).drop("state"))
         ended = F.col("logout_at").isNotNull() | _agent_left_later()
         sessions = _merged(parts).withColumn("state", F.when(ended, _ENDED).otherwise(_OPEN))
-        self.journal.enter(str(day), self.journal.write(sessions))
+        load = self.journal.write(sessions)
+        first = self.journal.read([load]).agg(F.min(epoch_seconds("login_date_time"))).first()[0]
+        self.journal.enter(str(day), load, **({} if first is None else {"earliest": first}))
 
     def sessions(self) -> DataFrame:
         """One row for each session: agent_id, login_date_time, logout_at and not_ready_seconds."""
@@ -64,6 +66,22 @@ class AgentSessions:
         stored = self.journal.read().where(F.col("state") == _ENDED)
         return _merged(stored.union(self.journal.read([last.load], since=_OPEN)) if last else stored)
 
+    def logins_and_logouts(self, begin: datetime, end: datetime) -> DataFrame:
+        """Login and logout rows, as in the event log, of the sessions that last into [begin, end).
+
+        Sessions whose end is unknown have none; one with several logouts ends at the last.
+        """
+        last = self.journal.last()
+        ended = self.journal.read(self.journal.loads_touching(begin, end)).where(F.col("state") == _ENDED)
+        parts = ended.union(self.journal.read([last.load], since=_OPEN)) if last else ended
+        sessions = (parts.groupBy(*SESSION).agg(F.max("logout_at").alias("logout_at"), F.bool_or(F.col("state") == _OPEN).alias("open"))
+                    .where((F.col("login_date_time") < ts_lit(end)) & ((F.col("logout_at") >= ts_lit(begin)) | F.col("open"))))
+        row = lambda event, at, duration: F.struct(F.lit(event).alias("event"), F.col(at).alias("date_time"), duration.alias("duration"))
+        length = epoch_seconds("logout_at") - epoch_seconds("login_date_time")
+        return (sessions.select(*SESSION, F.explode(F.array(row(rules.EVENT_LOGIN, "login_date_time", F.lit(0).cast("long")),
+                                                            row(rules.EVENT_LOGOUT, "logout_at", length))).alias("e"))
+                .select(*SESSION, "e.*").where(F.col("date_time").isNotNull()))
+
 
 def describe_sessions(sessions: DataFrame, counters: DataFrame, as_of: datetime) -> DataFrame:
     """Status, length, quarter-hour bounds and ready seconds of each session.

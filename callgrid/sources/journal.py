@@ -8,6 +8,7 @@ before its entry leaves rows that nobody reads, and is simply repeated.
 from __future__ import annotations
 
 import json
+from datetime import datetime
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from callgrid.functions.columns import epoch_seconds, ts_lit
 from callgrid.sources.files import list_folder, read_text, write_text
 
 
@@ -52,7 +54,7 @@ class LoadJournal:
 
     def read(self, loads: list[str] | None = None, since: str = "") -> DataFrame:
         """Rows of ``loads``, by default of all completed ones, from the partitions whose value is ``since`` or later."""
-        held = {f"load={name}" for name in loads or [r.load for r in self.entries().select("load").collect()]}
+        held = {f"load={name}" for name in ([r.load for r in self.entries().select("load").collect()] if loads is None else loads)}
         parts = [p for p in list_folder(self.spark, f"{self.folder}/rows") if p >= f"{self.partition_by}={since}"]
         paths = [f"{self.folder}/rows/{part}/{load}" for part in parts if part.startswith(f"{self.partition_by}=")
                  for load in list_folder(self.spark, f"{self.folder}/rows/{part}") if load in held]
@@ -60,6 +62,15 @@ class LoadJournal:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).option("basePath", f"{self.folder}/rows").parquet(*paths).select(*self.schema.names)
 
+    def loads_touching(self, begin: datetime, end: datetime) -> list[str]:
+        """Loads of daily journals that may hold rows lasting into [begin, end).
+
+        Each day's load has what ended by then, and its figure ``earliest`` says when the
+        first of it began, in epoch seconds.
+        """
+        began = F.element_at("figures", "earliest") < epoch_seconds(ts_lit(end))
+        return [r.load for r in self.entries().where((F.col("position") >= str(begin.date())) & began).collect()]
+
     def enter(self, position: str, load: str, **figures: int) -> None:
         """Complete ``load``."""
         write_text(self.spark, f"{self.folder}/entries/{position}.json", json.dumps(Entry(position, load, figures)._asdict()))

@@ -120,7 +120,7 @@ def test_timeline_matches_sql(spark, small_dir, odd_dir):
         assert_same_rows(tr.agent_activity_timeline(spark, data_dir), tr.AGENT_ACTIVITY_TIMELINE_SQL, data_dir)
 
 
-def test_spell_that_outlasts_the_period_is_not_ready_yet(spark):
+def test_spell_that_outlasts_the_period_is_shown_without_its_end(spark):
     login, day = datetime(2025, 3, 3, 9), datetime(2025, 3, 3)
     piece = lambda h, m, s, secs: (day.replace(hour=h, minute=m, second=s), login, 1, 3, 20, secs)
     events = spark.createDataFrame([(login, login, 1, 1, None, 0), piece(9, 15, 0, 488), piece(9, 30, 0, 900),
@@ -130,5 +130,5 @@ def test_spell_that_outlasts_the_period_is_not_ready_yet(spark):
     agents = spark.createDataFrame([(1, "op1", 2)], "agent_id long, enterprise_name string, team_id long")
     names = spark.createDataFrame([("reason", 20, "Lunch")], "kind string, code long, name string")
     rows = lambda end: [r["event"] for r in tr.activity_timeline(events, legs, agents, names, day, end).orderBy("ts").collect()]
-    assert rows(day.replace(hour=9, minute=20)) == ["LOGIN"]
+    assert rows(day.replace(hour=9, minute=20)) == ["LOGIN", "NOT_READY"]
     assert rows(day.replace(hour=10)) == ["LOGIN", "NOT_READY", "READY"]
