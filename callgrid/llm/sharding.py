@@ -3,15 +3,18 @@
 Records are hashed into thousands of slots.  A small map says which shard owns
 each slot; it is made from the slots' bytes, largest first, each to the shard
 with the fewest bytes so far.  Rebalancing edits the map and leaves records in
-all other slots where they are.  Maps are stored by version.
+all other slots where they are.  Maps are stored by version, and records are placed
+by a stored map.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from callgrid.llm.common import checkpointed, read_table
+from callgrid.llm.common import checkpoint_dir, checkpointed, read_table
 
 VIRTUAL_SLOTS = 8192
 SHARDS = 24
@@ -70,17 +73,23 @@ def place_records(records: DataFrame, owned: DataFrame) -> DataFrame:
 def size_records(docs: DataFrame, virtual_slots: int = VIRTUAL_SLOTS) -> DataFrame:
     """Rows (doc_id, size, text_crc32, virtual_slot); a record is its text's UTF-8 bytes and 8 for its id.
 
-    Null texts count as empty.  The text takes part in the hash, so rows without an id spread too.
+    Null texts count as empty.  The row's number takes part in the hash, so repeated rows spread
+    over all slots too.  A record's slot is therefore kept with it: write or checkpoint the rows
+    before using them.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
     crc = F.crc32(text)
     return docs.select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), crc.alias("text_crc32"),
-                       F.pmod(F.xxhash64("doc_id", crc), F.lit(virtual_slots)).cast("int").alias("virtual_slot"))
+                       F.pmod(F.xxhash64("doc_id", F.monotonically_increasing_id()), F.lit(virtual_slots)).cast("int").alias("virtual_slot"))
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's shard and place, with shards of nearly equal bytes."""
+    """Every document's shard and place, with shards of nearly equal bytes.
+
+    The slot map is stored as version 1 in a new folder under the checkpoint folder.
+    """
     records = checkpointed(size_records(read_table(spark, data_dir, "documents")))
-    owned = checkpointed(assign_slots(weigh_slots(records)))
-    return place_records(records, owned).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+    maps = f"{checkpoint_dir(spark)}/shard-maps-{uuid4().hex}"
+    store_map(assign_slots(weigh_slots(records)), maps, 1)
+    return place_records(records, load_map(spark, maps, 1)).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                                                 F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")

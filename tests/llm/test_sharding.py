@@ -28,3 +28,12 @@ def test_new_shard_takes_slots_only_into_itself(spark, tmp_path):
 def test_empty_table(spark):
     records = sharding.size_records(spark.createDataFrame([], "doc_id long, text string"))
     assert sharding.place_records(records, sharding.assign_slots(sharding.weigh_slots(records))).count() == 0
+
+
+def test_repeated_rows_and_long_texts_spread(spark, tmp_path):
+    docs = [(7, "same") for _ in range(4000)] + [(i, "x" * 300_000) for i in range(24)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sharding.sharded_documents(spark, str(tmp_path)).collect()
+    copies = [sum(r.doc_id == 7 and r.size == 12 for r in rows if r.shard == s) for s in range(24)]
+    assert len(rows) == len(docs) and max(sum(r.size for r in rows if r.shard == s) for s in range(24)) < 610_000
+    assert len({r.virtual_slot for r in rows if r.size == 12}) > 2000 and sum(copies) == 4000
