@@ -119,7 +119,8 @@ def train_languages(docs: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE,
     languages = sorted(sizes)
     model = LanguageModel(languages, _log_frequencies(counts.where(F.col("n") >= least_count).toPandas(), "word", languages),
                           _log_frequencies(grams.toPandas(), "gram", languages))
-    known = sample.select(identify(sample, model).alias("found")).where(F.col("found.lang_pred") != UNDETERMINED)
+    # The filter is on the text: one on the prediction would run the model a second time, in further Python workers.
+    known = sample.where(F.col("text").rlike(r"\p{L}")).select(identify(sample, model).alias("found"))
     # Half of what all but one in a hundred training texts reach: new texts in these languages have more unseen words.
     model.least_known = (known.agg(F.percentile_approx("found.known", 0.01)).first()[0] or 0.0) / 2
     return model
