@@ -8,8 +8,9 @@ label, and ``LabelTable`` keeps a stored copy partitioned by event date:
 
 * ``upsert``: merge labels of recent calls (a three-day lookback) into the
   store, completing calls that were unfinished at the last run and adding
-  new ones, never deleting.  Only the event-date partitions the merge
-  touches are rewritten.
+  new ones, never deleting.  A small index says on which dates each call has
+  labels, so a merge reads only the event-date partitions of its own calls,
+  and rewrites only those it changes.
 * ``apply_retention``: purge labels older than a number of months; whole
   older partitions are dropped and only the partition holding the cutoff
   is rewritten.
@@ -154,11 +155,36 @@ def store_database(spark: SparkSession, name: str = "callgrid_store") -> str:
 
 
 class LabelTable:
-    """A stored label table: a managed Spark table partitioned by event date."""
+    """A stored label table: a managed Spark table partitioned by event date.
+
+    The index, a table of its own, is made by the first merge.  It is added to before
+    labels are written and only shrinks with retention, so it may name a date too many
+    after a failed merge, but never one too few.
+    """
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
+        self.index = f"{name}_calls"
+
+    def _index_calls(self, labels: DataFrame) -> None:
+        """Add the calls and dates of ``labels`` that the index lacks."""
+        calls = labels.select("call_guid", PARTITION).distinct()
+        if self.spark.catalog.tableExists(self.index):
+            held = self.spark.table(self.index).select(F.col("call_guid").alias("_g"), F.col(PARTITION).alias("_d"))
+            calls = calls.join(held, F.col("call_guid").eqNullSafe(F.col("_g")) & F.col(PARTITION).eqNullSafe(F.col("_d")), "left_anti")
+        calls.hint("rebalance", PARTITION).write.format("parquet").partitionBy(PARTITION).mode("append").saveAsTable(self.index)
+
+    def _read_days_of(self, source: DataFrame) -> DataFrame:
+        """The stored labels of every date on which a call of ``source`` has labels, stored or new."""
+        if not self.spark.catalog.tableExists(self.index):
+            self._index_calls(self.spark.table(self.name))
+        calls = source.select(F.col("call_guid").alias("_g")).distinct()
+        known = self.spark.table(self.index).join(calls, F.col("call_guid").eqNullSafe(F.col("_g")), "left_semi")
+        days = known.select(PARTITION).union(with_partition(source).select(PARTITION)).distinct().collect()  # one row a day
+        part = F.col(PARTITION)
+        return (self.spark.table(self.name).where(part.isin([d[0] for d in days if d[0] is not None]) | part.isNull())
+                .select(*LABEL_COLUMNS))
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -167,6 +193,8 @@ class LabelTable:
         """Write ``labels`` as a new table (fails if the table exists)."""
         (with_partition(labels.select(*LABEL_COLUMNS)).write.format("parquet").partitionBy(PARTITION)
          .mode("errorifexists").saveAsTable(self.name))
+        if self.spark.catalog.tableExists(self.index):
+            self._index_calls(self.spark.table(self.name))
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(*LABEL_COLUMNS)
@@ -187,6 +215,8 @@ class LabelTable:
         staged = self._stage(rows)
         mode = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         try:
+            if self.spark.catalog.tableExists(self.index):
+                self._index_calls(self.spark.table(staged))
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
             cols = ", ".join(LABEL_COLUMNS + [PARTITION])
             self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({PARTITION}) "
@@ -198,10 +228,10 @@ class LabelTable:
     def upsert(self, source: DataFrame, since: datetime) -> None:
         """Merge ``source`` into the table, rewriting only the touched date partitions.
 
-        The whole table is matched: a source row may fall in any stored
-        partition, and a partition that is rewritten must keep all its rows.
+        A source row is matched with its call's labels in all partitions that hold any, and
+        a partition that is rewritten keeps all its rows.
         """
-        merged = with_partition(_merge(self.read(), source, since))
+        merged = with_partition(_merge(self._read_days_of(source), source, since))
         changed = merged.where("_changed")
         touched = (changed.select(PARTITION)
                    .unionByName(changed.where("_stored").select(F.col("_old_part").alias(PARTITION)))
@@ -251,6 +281,8 @@ class LabelTable:
         if older:
             specs = ", ".join(f"PARTITION ({PARTITION}='{_partition_day(p).isoformat()}')" for p in older)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {specs}")
+            if self.spark.catalog.tableExists(self.index):
+                self.spark.sql(f"ALTER TABLE {self.index} DROP IF EXISTS {specs}")
 
 
 def _partition_day(spec: str):

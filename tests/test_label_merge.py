@@ -1,3 +1,4 @@
+import uuid
 from datetime import datetime
 
 from callgrid.sources.ivr_labels import LABEL_COLUMNS, LabelTable, store_database
@@ -16,3 +17,21 @@ def test_merge_keeps_stored_rows_of_an_old_event_date(spark):
     store.create(_label(spark, "a", old, old).union(_label(spark, "b", old, old)))
     store.upsert(_label(spark, "c", datetime(2025, 3, 28), old), datetime(2025, 3, 28))
     assert sorted(r.call_guid for r in store.read().collect()) == ["a", "b", "c"]
+
+
+def test_merge_finds_a_call_on_any_date_and_reads_no_others(spark):
+    def labels(*rows):  # made-up labels: call, event day, whether the call has ended
+        return spark.createDataFrame(
+            [(call, "el", "menu", datetime(2025, 3, 1), datetime(2025, 3, 9) if ended else None, datetime(2025, 3, day), *[None] * 6)
+             for call, day, ended in rows],
+            "call_guid string, element_id string, event string, start_dt timestamp_ntz, end_dt timestamp_ntz, event_dt timestamp_ntz, "
+            "region_id string, region string, script_name string, ani string, dnis string, session_id string")
+
+    store = LabelTable(spark, f"{store_database(spark)}.labels_by_call_{uuid.uuid4().hex[:8]}")
+    store.create(labels(("a", 1, False), ("b", 2, True), ("c", 3, True)))
+    late = labels(("a", 5, True), ("d", 6, True))
+    assert {r.call_guid for r in store._read_days_of(late).collect()} == {"a"}
+    for _ in range(2):
+        store.upsert(late, datetime(2025, 3, 1))
+    assert sorted((r.call_guid, r.event_dt.day) for r in store.read().where("call_guid <> 'a'").collect()) == [("b", 2), ("c", 3), ("d", 6)]
+    assert {r.call_guid for r in store._read_days_of(labels(("d", 9, True))).collect()} == {"d"}
