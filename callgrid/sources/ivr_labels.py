@@ -210,7 +210,8 @@ class LabelTable:
 
         The stored table is read by the plan that produced ``rows``, so the
         new content is staged first; dynamic partition overwrite then
-        replaces only the partitions it contains.
+        replaces only the partitions it contains.  Partitions whose last rows moved to
+        another date (``_old_part`` is where stored rows were) are dropped.
         """
         staged = self._stage(rows)
         mode = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -221,6 +222,12 @@ class LabelTable:
             cols = ", ".join(LABEL_COLUMNS + [PARTITION])
             self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({PARTITION}) "
                            f"SELECT {cols} FROM {staged}")
+            if "_old_part" in rows.columns:
+                moved = self.spark.table(staged)
+                emptied = moved.where("_stored").select("_old_part").subtract(moved.select(PARTITION)).collect()  # at most one row a day
+                for r in emptied:
+                    day = "null" if r[0] is None else f"'{r[0].isoformat()}'"
+                    self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({PARTITION}={day})")
         finally:
             self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
             self.spark.sql(f"DROP TABLE IF EXISTS {staged}")
@@ -237,7 +244,7 @@ class LabelTable:
                    .unionByName(changed.where("_stored").select(F.col("_old_part").alias(PARTITION)))
                    .distinct().withColumnRenamed(PARTITION, "_touched"))
         rows = merged.join(touched, merged[PARTITION].eqNullSafe(touched["_touched"]), "left_semi")
-        self._replace_partitions(rows.select(*LABEL_COLUMNS, PARTITION))
+        self._replace_partitions(rows.select(*LABEL_COLUMNS, "_old_part", "_stored", PARTITION))
 
     def replace_labels(self, labels: DataFrame) -> None:
         """Store rebuilt ``labels``; each takes the place of the stored rows of the same label.

@@ -1,6 +1,8 @@
 import uuid
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from callgrid.sources.ivr_labels import LABEL_COLUMNS, LabelTable, store_database
 
 SCHEMA = ", ".join(f"{c} {'timestamp_ntz' if c.endswith('_dt') else 'long' if c in ('element_id', 'session_id') else 'string'}"
@@ -33,5 +35,13 @@ def test_merge_finds_a_call_on_any_date_and_reads_no_others(spark):
     assert {r.call_guid for r in store._read_days_of(late).collect()} == {"a"}
     for _ in range(2):
         store.upsert(late, datetime(2025, 3, 1))
-    assert sorted((r.call_guid, r.event_dt.day) for r in store.read().where("call_guid <> 'a'").collect()) == [("b", 2), ("c", 3), ("d", 6)]
+    assert sorted((r.call_guid, r.event_dt.day) for r in store.read().collect()) == [("a", 5), ("b", 2), ("c", 3), ("d", 6)]
     assert {r.call_guid for r in store._read_days_of(labels(("d", 9, True))).collect()} == {"d"}
+
+
+def test_label_without_a_time_moves_to_its_date(spark):
+    store = LabelTable(spark, f"{store_database(spark)}.labels_moved_{uuid.uuid4().hex[:8]}")
+    start, event = datetime(2025, 3, 28), datetime(2025, 3, 28, 1)
+    store.create(_label(spark, "a", start, event).withColumns({c: F.lit(None).cast("timestamp_ntz") for c in ("end_dt", "event_dt")}))
+    store.upsert(_label(spark, "a", start, event), start)
+    assert [r.event_dt for r in store.read().collect()] == [event]
