@@ -6,6 +6,7 @@ the JVM.
 """
 
 import inspect
+import re
 
 import pytest
 
@@ -70,12 +71,13 @@ def _scans(plan: str, table: str) -> list[tuple[str, str]]:
     (scorecards.agent_skill_performance, "agent_skill_intervals", "date_time"),
     (agent_reports.skill_interval_kpis, "skill_intervals", "date_time"),
     (timeline_reports.agent_activity_timeline, "agent_events", "date_time"),
-    (ivr_reports.ivr_funnel_by_region, "ivr_elements", "call_start_date"),
-    (call_path_reports.transfers_to_skill, "ivr_details", "var_name"),
+    (ivr_reports.ivr_funnel_by_region, "ivr_details", "event_ts"),
+    (call_path_reports.transfers_to_skill, "ivr_details", "call_start_date"),
 ])
 def test_period_filters_reach_the_scan(spark, small_dir, fn, table, column):
     scans = _scans(_plan(fn(spark, small_dir)), table)
-    assert scans and all(column in pushed for pushed, _ in scans), scans
+    compared = re.compile(rf"(GreaterThan|LessThan|EqualTo|In)\w*\({column}\b")
+    assert scans and all(compared.search(pushed) for pushed, _ in scans), scans
 
 
 def test_scans_read_only_needed_columns(spark, small_dir):
