@@ -1,15 +1,14 @@
 """Phrases whose words stand together more often than chance, mined separately for each language.
 
-Candidates are phrases that may be frequent: both of their hashes fall in
-buckets with enough occurrences, and so do those of the shorter phrases at both
-of their ends.  Since a phrase is never more frequent than its parts or its
-buckets, no frequent phrase is lost.  The candidates are put in double-array tries over words, which
-are broadcast; every task moves the states of all its text positions one word
-ahead at a time and counts the states reached.  The tasks' counts are added up.
-
-A trie holds a bounded number of candidates; more candidates take more tries,
-each with a pass over the texts.  In a corpus of terabytes, ``least_count``
-should grow with the texts, which keeps the number of candidates as it is.
+Phrases are counted by length, the shortest first: every task counts those in its
+texts, and a shuffle adds the counts up.  A phrase is never more frequent than the
+shorter ones at both of its ends, so only phrases whose ends are frequent are
+counted; a table of bits tells which may be.  The texts are read once for each length,
+however many phrases are frequent.
+
+The single words of frequent phrases are put in double-array tries, which are broadcast;
+every task moves the states of all its text positions one word ahead at a time and counts
+the states reached.  A trie holds half a million words, more than most languages need.
 """
 
 from __future__ import annotations
@@ -32,9 +31,10 @@ LEAST_COUNT = 10
 PHRASE_WORDS = 3
 TOP_PHRASES = 2_000
 TRIE_PHRASES = 500_000
-BUCKET_BITS = 26
+BITS_PER_PHRASE = 16
+MOST_BITS = 30
 VECTOR_PARTS = 256
-PIECE_TEXTS = 2_000
+PIECE_TEXTS = 1_000
 FEW_STEPS = 16
 
 # A-Z count as a-z.  Marks that end a piece of text become full stops, which no word can hold.
@@ -67,26 +67,30 @@ def _hashes(words: pa.Array) -> np.ndarray:
     return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
 
 
-def possible_phrases(lang: str, places: np.ndarray, words: pa.Array,
-                     frequent: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For phrases of 2, 3, ... words: where those that may be frequent start, and two buckets for each.
+def _longer(value: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The hashes of phrases that go on with one more of ``words``."""
+    return value * _FACTOR + words
 
-    ``frequent`` tells, a bit for each bucket, the frequent ones for each length known so far; one
-    more length is given.
+
+def _bit_places(value: np.ndarray, bits: int) -> np.ndarray:
+    return ((value ^ (value >> np.uint64(32))) * _FACTOR >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def possible_phrases(lang: str, places: np.ndarray, words: pa.Array, size: int, frequent: np.ndarray | None) -> np.ndarray:
+    """Where phrases of ``size`` words start that may be frequent.
+
+    ``frequent`` tells, a bit for each hash, which phrases one word shorter may be.
     """
     own, found = _hashes(words)[places], places != 0
     value = own + _hashes(pa.array([lang]))[0]
-    for size in range(2, len(frequent) + 3):
-        found = found[:-1] & found[1:]  # where both shorter phrases are possible
-        value = value[:-1] * _FACTOR + own[size - 1:]
-        at = np.flatnonzero(found)
-        mixed = value[at] * _FACTOR
-        buckets = np.stack([mixed, (mixed ^ (mixed >> np.uint64(32))) * _FACTOR]) >> np.uint64(64 - BUCKET_BITS)
-        if size - 2 < len(frequent):
-            bits = frequent[size - 2][buckets >> np.uint64(3)] >> (~buckets & np.uint64(7)).astype(np.uint8)
-            held = (bits & 1 > 0).all(axis=0)
-            found[at], at, buckets = held, at[held], buckets[:, held]
-        yield at, buckets
+    for length in range(2, size + 1):
+        if length == size and frequent is not None:
+            at = np.flatnonzero(found)
+            bit = _bit_places(value[at], 3 + (len(frequent) - 1).bit_length())
+            found[at] = frequent[bit >> 3] >> (7 - (bit & 7)).astype(np.uint8) & 1
+        found = found[:-1] & found[1:]
+        value = _longer(value[:-1], own[length - 1:])
+    return np.flatnonzero(found)
 
 
 _PARTS = "part int, places binary, numbers binary"
@@ -126,45 +130,61 @@ def _add_up(parts: DataFrame, length: int, finish: Callable[[int, np.ndarray], p
     return parts.repartition("part").mapInPandas(add, schema)
 
 
-def _frequent_buckets(texts: DataFrame, shorter: list[np.ndarray], least_count: int) -> np.ndarray:
-    """A bit for each bucket: whether it has ``least_count`` phrases one word longer than the ``shorter`` ones."""
+def _frequent_bits(phrases: DataFrame, size: int) -> np.ndarray:
+    """A bit for each hash: whether one of ``phrases``, all of ``size`` words, has it."""
+    bits = min(max((BITS_PER_PHRASE * phrases.count()).bit_length(), 16), MOST_BITS)
+    part_size = _part_size(1 << bits)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = _hashes(pc.split_pattern(batch["phrase"], " ").flatten()).reshape(-1, size)
+            value = words[:, 0] + _hashes(batch["lang"])
+            for i in range(1, size):
+                value = _longer(value, words[:, i])
+            part, at = np.divmod(_bit_places(value, bits), part_size)
+            yield pa.RecordBatch.from_pydict({"part": pa.array(part, pa.int32()), "place": pa.array(at, pa.int32())})
+
+    def mark(key: tuple[pa.Scalar], places: pa.Table) -> pa.Table:
+        held = np.zeros(part_size, bool)
+        held[places["place"].to_numpy()] = True
+        return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "bits": [np.packbits(held).tobytes()]})
+
+    frequent = np.zeros((VECTOR_PARTS, part_size // 8), np.uint8)
+    marked = phrases.mapInArrow(place, "part int, place int").groupBy("part").applyInArrow(mark, "part int, bits binary")
+    for r in marked.toLocalIterator():
+        frequent[r.part] = np.frombuffer(r.bits, np.uint8)
+    return frequent.reshape(-1)
+
+
+def _count_by_length(texts: DataFrame, size: int, least_count: int, shorter: np.ndarray | None) -> DataFrame:
+    """Rows (lang, phrase, a): the phrases of ``size`` words that occur ``least_count`` times, and how often."""
     held = texts.sparkSession.sparkContext.broadcast(shorter)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << BUCKET_BITS, np.min_scalar_type(least_count))
-        for lang, places, words in _by_language(batches):
-            *_, (_, buckets) = possible_phrases(lang, places, words, held.value)
-            buckets, more = np.unique(buckets, return_counts=True)
-            counts[buckets] = np.minimum(counts[buckets] + more, least_count)
-        yield from _in_parts(counts)
-
-    bits = lambda start, sums: pd.DataFrame({"start": start // 8, "bits": [np.packbits(sums >= least_count).tobytes()]})
-    frequent = np.zeros(1 << BUCKET_BITS - 3, np.uint8)
-    for r in _add_up(texts.mapInArrow(count, _PARTS), 1 << BUCKET_BITS, bits, "start int, bits binary").collect():
-        frequent[r.start:r.start + len(r.bits)] = np.frombuffer(r.bits, np.uint8)
-    return frequent
-
-
-def find_candidates(texts: DataFrame, least_count: int, phrase_words: int) -> DataFrame:
-    """Distinct rows (lang, phrase): every phrase of two words and more that occurs ``least_count`` times,
-    a few rarer ones, and the single words of them all."""
-    frequent: list[np.ndarray] = []
-    for _ in range(phrase_words - 1):
-        frequent.append(_frequent_buckets(texts, frequent, least_count))
-    held = texts.sparkSession.sparkContext.broadcast(frequent)
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, places, words in _by_language(batches):
-            for size, (at, _) in zip(range(2, phrase_words + 1), possible_phrases(lang, places, words, held.value)):
-                key = places[at].astype(np.int64)
-                for more in range(1, size):  # shorter phrases are numbered anew, so that keys stay small
-                    key = pd.factorize(key)[0] * len(words) + places[at + more]
-                at = at[~pd.Series(key).duplicated().to_numpy()]
-                phrases = pc.binary_join_element_wise(*(words.take(pa.array(places[at + i])) for i in range(size)), " ")
-                yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(at), pa.string()), "phrase": phrases})
+            at = possible_phrases(lang, places, words, size, held.value)
+            key = places[at].astype(np.int64)
+            for more in range(1, size):  # shorter phrases are numbered anew, so that keys stay small
+                key = pd.factorize(key)[0] * len(words) + places[at + more]
+            number, distinct = pd.factorize(key)
+            first = np.zeros(len(distinct), np.int64)
+            first[number] = at
+            phrases = pc.binary_join_element_wise(*(words.take(pa.array(places[first + i])) for i in range(size)), " ")
+            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(first), pa.string()), "phrase": phrases,
+                                              "a": pa.array(np.bincount(number, minlength=len(first)), pa.int64())})
+
+    rows = checkpointed(texts.mapInArrow(count, "lang string, phrase string, a long").groupBy("lang", "phrase")
+                        .agg(F.sum("a").alias("a")).where(F.col("a") >= least_count))
+    held.destroy()  # the checkpoint holds what it was needed for
+    return rows
+
 
-    found = checkpointed(texts.mapInArrow(find, "lang string, phrase string").distinct())
-    return found.union(found.select("lang", F.explode(F.split("phrase", " "))).distinct())
+def frequent_phrases(texts: DataFrame, least_count: int, phrase_words: int) -> DataFrame:
+    """Rows (lang, phrase, a): every phrase of two words and more that occurs ``least_count`` times, and how often."""
+    found = [_count_by_length(texts, 2, least_count, None)]
+    for size in range(3, phrase_words + 1):
+        found.append(_count_by_length(texts, size, least_count, _frequent_bits(found[-1], size - 1)))
+    return reduce(DataFrame.union, found)
 
 
 @dataclass
@@ -312,7 +332,9 @@ def mine_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     own, ``und``.  Repeated rows count each time.
     """
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    counted = count_phrases(texts, find_candidates(texts, least_count, phrase_words), trie_phrases)
+    frequent = frequent_phrases(texts, least_count, phrase_words)
+    words = frequent.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct()
+    counted = frequent.union(count_phrases(texts, words, trie_phrases))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (score_phrases(counted, least_count).withColumn("rank", F.row_number().over(order).cast("long"))
             .where(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))

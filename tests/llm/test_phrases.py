@@ -49,6 +49,23 @@ def test_phrases_equal_brute_force(spark, trie_phrases, longest):
     assert sorted(map(tuple, got.collect())) == sorted(plain_phrases(docs, 4, longest, 60))
 
 
+def test_more_phrases_take_no_more_passes_over_the_texts(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    def passes(n_phrases):
+        docs = spark.createDataFrame([(i, f"a{i} b{i % 7}. " * 5, "en", "", 1) for i in range(n_phrases)], DOCS)
+        before = reads.value
+        assert phrases.mine_phrases(docs.mapInArrow(read, DOCS), least_count=5, trie_phrases=400).count() == n_phrases
+        return (reads.value - before) / n_phrases
+
+    assert passes(300) == passes(30)
+
+
 def test_trie_holds_each_phrase_once():
     rng = random.Random(2)
     own = sorted({(rng.choice("ab"), " ".join(f"w{int(rng.paretovariate(0.6)) % 900}" for _ in range(size)))
