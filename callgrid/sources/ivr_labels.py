@@ -255,9 +255,10 @@ class LabelTable:
         """
         if not self.exists():
             self.create(labels.limit(0))
-        fresh = with_partition(labels.where(F.col("call_guid").isNotNull()))
+        fresh = with_partition(labels.where(F.col("call_guid").isNotNull())).persist()
         days = [r[0] for r in fresh.select(PARTITION).distinct().collect()]
         if not days:
+            fresh.unpersist()
             return
         part = F.col(PARTITION)
         stored = self.spark.table(self.name).where(part.isin([d for d in days if d is not None]) | part.isNull())
@@ -266,6 +267,7 @@ class LabelTable:
         kept = stored.join(rebuilt, _null_safe(stored, rebuilt, key, "_f_"), "left_anti")
         columns = [*LABEL_COLUMNS, PARTITION]
         self._replace_partitions(kept.select(*columns).unionByName(fresh.select(*columns)))
+        fresh.unpersist()
 
     def apply_retention(self, as_of: datetime, months: int = 6) -> None:
         """Remove labels with event time at or before ``as_of`` minus ``months``.

@@ -190,9 +190,10 @@ def start_ivr_labels(spark: SparkSession, elements_dir: str, details_dir: str, l
         days = days_of(touched, "call_start_date")
         elements, details = [landed(spark, f"{landing}/{feed}", SCHEMAS[feed], days, "call_start_date").drop("epoch")
                              for feed in feeds]
-        elements = _latest_export(elements)
+        elements = _latest_export(elements).persist()
         calls = elements.join(touched, key, "left_semi").select("call_guid").distinct()
-        store.replace_labels(flatten_ivr_labels(elements.join(calls, "call_guid", "left_semi"), details.distinct()))
+        store.replace_labels(flatten_ivr_labels(elements.join(calls, "call_guid", "left_semi"), details))
+        elements.unpersist()
         batch.unpersist()
 
     stream = tagged_union({feed: read_stream(spark, feed, path, files_per_batch) for feed, path in feeds.items()})

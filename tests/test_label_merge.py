@@ -45,3 +45,18 @@ def test_label_without_a_time_moves_to_its_date(spark):
     store.create(_label(spark, "a", start, event).withColumns({c: F.lit(None).cast("timestamp_ntz") for c in ("end_dt", "event_dt")}))
     store.upsert(_label(spark, "a", start, event), start)
     assert [r.event_dt for r in store.read().collect()] == [event]
+
+
+def test_rebuilt_labels_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def compute(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    times = {c: "timestamp_ntz '2025-03-01 10:00:00'" for c in ("start_dt", "end_dt", "event_dt")}
+    labels = spark.range(5).selectExpr(*[f"{times.get(c, 'cast(id as string)')} as {c}" for c in LABEL_COLUMNS])
+    store = LabelTable(spark, f"{store_database(spark)}.labels_once_{uuid.uuid4().hex[:8]}")
+    store.replace_labels(labels.mapInArrow(compute, labels.schema))
+    assert store.read().count() == 5 and computed.value == 5
