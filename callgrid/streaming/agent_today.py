@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from callgrid.plans.campaign_reports import daily_agent_scorecard_report, leg_local_start
 from callgrid.sources.tables import SCHEMAS, drop_repeats
 from callgrid.streaming.jobs import _run, read_stream
-from callgrid.streaming.landing import days_of, land, landed, overwrite_partitions, rows_of_feed, tagged_union
+from callgrid.streaming.landing import (days_of, land, landed, landed_in, overwrite_partitions, rows_of_feed,
+                                        tagged_union)
 
 FEEDS = ["call_legs", "dial_log", "agent_events", "agent_skill_intervals"]
 
@@ -48,14 +49,12 @@ def start_agent_today(spark: SparkSession, source_dirs: dict[str, str], out_dir:
                       available_now: bool = True) -> StreamingQuery:
     """Start the scorecard over all feeds; ``source_dirs`` maps each of ``FEEDS`` to its folder."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
         days = set()
         for feed in FEEDS:
-            rows = rows_of_feed(batch, feed).withColumn("day", feed_day(feed))
-            land(rows, f"{out_dir}/landing/{feed}", epoch)
-            days.update(days_of(rows, "day"))
+            landing = f"{out_dir}/landing/{feed}"
+            land(rows_of_feed(batch, feed).withColumn("day", feed_day(feed)), landing, epoch)
+            days.update(days_of(landed_in(spark, landing, SCHEMAS[feed], epoch), "day"))
         recompute_days(spark, out_dir, sorted(days), agents, name_lookup)
-        batch.unpersist()
 
     stream = tagged_union({feed: read_stream(spark, feed, source_dirs[feed], files_per_batch) for feed in FEEDS})
     return _run(stream, handle, checkpoint, available_now)

@@ -31,8 +31,8 @@ from callgrid.operators import dialer, states
 from callgrid.sources import ingest
 from callgrid.sources.ivr_labels import LabelTable, flatten_ivr_labels
 from callgrid.sources.tables import SCHEMAS
-from callgrid.streaming.landing import (days_of, exists, land, landed, overwrite_partitions, rows_of_feed,
-                                        tagged_union)
+from callgrid.streaming.landing import (days_of, exists, land, landed, landed_in, overwrite_partitions,
+                                        rows_of_feed, tagged_union)
 
 LOADED = T.StructType([T.StructField("campaign_id", T.LongType()), T.StructField("contact_id", T.LongType())])
 
@@ -181,12 +181,12 @@ def start_ivr_labels(spark: SparkSession, elements_dir: str, details_dir: str, l
     feeds = {"ivr_elements": elements_dir, "ivr_details": details_dir}
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
-        rows = {feed: rows_of_feed(batch, feed) for feed in feeds}
         for feed in feeds:
-            land(rows[feed], f"{landing}/{feed}", epoch, "call_start_date")
+            land(rows_of_feed(batch, feed), f"{landing}/{feed}", epoch, "call_start_date")
         key = ["element_id", "call_start_date"]
-        touched = rows["ivr_elements"].select(*key).unionByName(rows["ivr_details"].select(*key)).distinct()
+        arrived = [landed_in(spark, f"{landing}/{feed}", SCHEMAS[feed], epoch, "call_start_date").select(*key)
+                   for feed in feeds]
+        touched = arrived[0].unionByName(arrived[1]).distinct()
         days = days_of(touched, "call_start_date")
         elements, details = [landed(spark, f"{landing}/{feed}", SCHEMAS[feed], days, "call_start_date").drop("epoch")
                              for feed in feeds]
@@ -194,7 +194,6 @@ def start_ivr_labels(spark: SparkSession, elements_dir: str, details_dir: str, l
         calls = elements.join(touched, key, "left_semi").select("call_guid").distinct()
         store.replace_labels(flatten_ivr_labels(elements.join(calls, "call_guid", "left_semi"), details))
         elements.unpersist()
-        batch.unpersist()
 
     stream = tagged_union({feed: read_stream(spark, feed, path, files_per_batch) for feed, path in feeds.items()})
     return _run(stream, handle, checkpoint, available_now)

@@ -34,20 +34,31 @@ def land(rows: DataFrame, path: str, epoch: int, day: str = "day") -> None:
     overwrite_partitions(rows.withColumn("epoch", F.lit(epoch).cast("bigint")), path, day, "epoch")
 
 
-def landed(spark: SparkSession, path: str, schema: T.StructType, days: list[date], day: str = "day") -> DataFrame:
-    """Everything landed for ``days``, with its ``epoch``; no other day's files are read."""
+def _stored(spark: SparkSession, path: str, schema: T.StructType, day: str) -> DataFrame:
     fields = [f for f in schema.fields if f.name != day]
     stored = T.StructType([*fields, T.StructField(day, T.DateType()), T.StructField("epoch", T.LongType())])
     if not exists(spark, path):
         return spark.createDataFrame([], stored)
-    return spark.read.schema(stored).parquet(path).where(F.col(day).isin(days))
+    return spark.read.schema(stored).parquet(path)
+
+
+def landed(spark: SparkSession, path: str, schema: T.StructType, days: list[date], day: str = "day") -> DataFrame:
+    """Everything landed for ``days``, with its ``epoch``; no other day's files are read."""
+    return _stored(spark, path, schema, day).where(F.col(day).isin(days))
+
+
+def landed_in(spark: SparkSession, path: str, schema: T.StructType, epoch: int, day: str = "day") -> DataFrame:
+    """What the micro-batch ``epoch`` landed; no other batch's files are read."""
+    return _stored(spark, path, schema, day).where(F.col("epoch") == epoch)
 
 
 def tagged_union(feeds: dict[str, DataFrame]) -> DataFrame:
     """One stream of several feeds: a row holds its feed's columns as a struct named after the feed.
 
     The feeds then share one query and one checkpoint, so their batches
-    never rewrite the same stored partition at once.
+    never rewrite the same stored partition at once.  Such a batch should be
+    landed, not cached: Spark caches structs uncompressed, at several times
+    the size of the arrived files.
     """
     kinds = {name: df.schema for name, df in feeds.items()}
     out = None
